@@ -1,0 +1,45 @@
+"""Every job that has reference SQL matches it, on sf0.01 and on the odd-rows tables."""
+
+import pytest
+
+from certwatch.plans import audit, rules
+from certwatch.plans import sql as ref
+from tests.compare import assert_same
+
+CASES = [
+    ("scan_hosts", audit.scan_hosts, ref.SCAN_HOSTS),
+    ("read_snapshot", audit.read_snapshot, ref.READ_SNAPSHOT),
+    ("write_snapshot", audit.write_snapshot, ref.WRITE_SNAPSHOT),
+    ("validate_hostname", rules.validate_hostname, ref.VALIDATE_HOSTNAME),
+    ("classify_error", rules.classify_error, ref.CLASSIFY_ERROR),
+    ("normalize_status", rules.normalize_status, ref.NORMALIZE_STATUS),
+    ("parse_validity", rules.parse_validity, ref.PARSE_VALIDITY),
+    ("days_to_expiry", rules.days_to_expiry, ref.DAYS_TO_EXPIRY),
+    ("expiry_status", rules.expiry_status, ref.EXPIRY_STATUS),
+    ("extract_issuer", rules.extract_issuer, ref.EXTRACT_ISSUER),
+    ("extract_subject", rules.extract_subject, ref.EXTRACT_SUBJECT),
+    ("format_validity", rules.format_validity, ref.FORMAT_VALIDITY),
+    ("lowercase_status", rules.lowercase_status, ref.LOWERCASE_STATUS),
+    ("latest_run_date", rules.latest_run_date, ref.LATEST_RUN_DATE),
+    ("filter_latest_run", rules.filter_latest_run, ref.FILTER_LATEST_RUN),
+    ("filter_expired", rules.filter_expired, ref.FILTER_EXPIRED),
+    ("filter_expiring", rules.filter_expiring, ref.FILTER_EXPIRING),
+    ("filter_invalid", rules.filter_invalid, ref.FILTER_INVALID),
+    ("report_summary", audit.report_summary, ref.REPORT_SUMMARY),
+    ("report_sections", audit.report_sections, ref.REPORT_SECTIONS),
+    ("report_expired", audit.report_expired, ref.REPORT_EXPIRED),
+    ("report_expiring", audit.report_expiring, ref.REPORT_EXPIRING),
+    ("report_invalid", audit.report_invalid, ref.REPORT_INVALID),
+    ("audit_report", audit.audit_report, ref.AUDIT_REPORT),
+    ("assess_probe_log", audit.assess_probe_log, ref.ASSESS_PROBE_LOG),
+    ("probe_endpoints", audit.probe_endpoints, ref.PROBE_ENDPOINTS),
+    ("probe_retry", audit.probe_retry, ref.PROBE_RETRY),
+    ("certificate_audit_run", audit.certificate_audit_run, ref.CERTIFICATE_AUDIT_RUN),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, tables, name, job, sql):
+    data_dir = request.getfixturevalue(tables)
+    assert_same(job(spark, data_dir), sql, data_dir)
