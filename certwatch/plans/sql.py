@@ -242,3 +242,186 @@ RESUME_PROBE_AFTER_STOP = PROBE_ENDPOINTS
 CERTIFICATE_AUDIT_RUN = _assess(
     f"SELECT * FROM ({PROBE_ENDPOINTS})", "TIMESTAMP '2024-02-01 12:00:00'"
 )
+
+_NEWEST = "ORDER BY observed_at DESC, received_at DESC"
+_OBS_COLS = (
+    "hostname, port, observed_at, received_at, attempts, peer_address, serial_number, "
+    "not_before, not_after, issuer, subject, error"
+)
+_DEDUPED = (
+    "SELECT hostname, port, observed_at, min(received_at) AS received_at, attempts, peer_address, "
+    "serial_number, not_before, not_after, issuer, subject, error FROM observations "
+    "GROUP BY ALL"
+)
+
+LATEST_OBSERVATION_PER_ENDPOINT = f"""
+SELECT hostname, port, observed_at, received_at, attempts, error, not_after, probe_count
+FROM (SELECT *, count(*) OVER (PARTITION BY hostname, port) AS probe_count,
+             row_number() OVER (PARTITION BY hostname, port {_NEWEST}) AS rn FROM observations)
+WHERE rn = 1
+"""
+
+DEDUPE_OBSERVATIONS = f"SELECT {_OBS_COLS} FROM ({_DEDUPED})"
+
+EXPIRY_CALENDAR = f"""
+WITH ok AS (
+  SELECT *, {_parse('not_after')} AS na FROM observations WHERE error IS NULL
+), latest AS (
+  SELECT *, row_number() OVER (PARTITION BY hostname, port {_NEWEST}) AS rn FROM ok WHERE na IS NOT NULL
+)
+SELECT CAST(na AS DATE) AS expiry_date, count(*) AS endpoints FROM latest
+WHERE rn = 1 AND CAST(na AS DATE) BETWEEN DATE '2024-02-01' AND DATE '2024-03-02'
+GROUP BY 1
+"""
+
+ISSUER_SHARE = f"""
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY hostname, port {_NEWEST}) AS rn
+  FROM observations WHERE error IS NULL
+), per AS (
+  SELECT {_dn('issuer', 'organizationName')} AS cert_issuer, count(*) AS endpoints FROM latest WHERE rn = 1 GROUP BY 1
+)
+SELECT cert_issuer, endpoints, endpoints / sum(endpoints) OVER () AS share FROM per
+"""
+
+FAILURE_BREAKDOWN = f"""
+SELECT {_CAT} AS issue_category, {_LAB} AS error_label, count(*) AS probes,
+       count(DISTINCT {{'h': hostname, 'p': port}}) AS endpoints
+FROM observations WHERE error IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_FAILING_ENDPOINTS = """
+SELECT hostname, port, failures, rank FROM (
+  SELECT hostname, port, count(*) AS failures, CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
+  FROM observations WHERE error IS NOT NULL GROUP BY hostname, port)
+WHERE rank <= 20
+"""
+
+PROBE_SUCCESS_RATE = f"""
+SELECT hostname, port, count(*) AS probes, count(*) FILTER (WHERE error IS NULL) AS successes,
+       count(*) FILTER (WHERE error IS NULL) / count(*) AS success_rate
+FROM ({_DEDUPED}) GROUP BY hostname, port
+"""
+
+_ORDER = "observed_at, received_at, error NULLS FIRST, not_before NULLS FIRST, not_after NULLS FIRST"
+_SEQ = f"PARTITION BY hostname, port ORDER BY {_ORDER}"
+
+STATUS_TRANSITIONS = f"""
+WITH a AS ({_assess(f"SELECT *, timezone('UTC', observed_at) AS obs_utc FROM ({_DEDUPED})", "obs_utc", keep=", observed_at, received_at, error, not_before, not_after")}),
+s AS (SELECT *, lag(cert_status) OVER ({_SEQ}) AS prev FROM a)
+SELECT hostname, port, observed_at, prev AS from_status, cert_status AS to_status
+FROM s WHERE prev IS NOT NULL AND prev <> cert_status
+"""
+
+RENEWAL_EVENTS = f"""
+WITH ok AS (
+  SELECT hostname, port, observed_at, received_at, error, not_before, not_after,
+         timezone('UTC', observed_at) AS obs_utc,
+         {_parse('not_after')} AS na FROM ({_DEDUPED}) WHERE error IS NULL
+), s AS (SELECT *, lag(na) OVER ({_SEQ}) AS prev FROM ok WHERE na IS NOT NULL)
+SELECT hostname, port, observed_at, timezone('UTC', prev) AS old_not_after, timezone('UTC', na) AS new_not_after,
+       {_days('prev', 'obs_utc')} AS days_left
+FROM s WHERE prev IS NOT NULL AND na > prev
+"""
+
+ISSUER_CHANGES = f"""
+WITH ok AS (
+  SELECT hostname, port, observed_at, received_at, error, not_before, not_after,
+         {_dn('issuer', 'organizationName')} AS cert_issuer
+  FROM ({_DEDUPED}) WHERE error IS NULL
+), s AS (SELECT *, lag(cert_issuer) OVER ({_SEQ}, cert_issuer NULLS FIRST) AS prev,
+                row_number() OVER ({_SEQ}, cert_issuer NULLS FIRST) AS rn FROM ok)
+SELECT hostname, port, observed_at, prev AS old_issuer, cert_issuer AS new_issuer
+FROM s WHERE rn > 1 AND prev IS DISTINCT FROM cert_issuer
+"""
+
+FAILURE_EPISODES = f"""
+WITH d AS (
+  SELECT *, error IS NOT NULL AS fail,
+         sum(CASE WHEN error IS NULL THEN 1 ELSE 0 END) OVER ({_SEQ} ROWS UNBOUNDED PRECEDING) AS succ,
+         lead(observed_at) OVER ({_SEQ}) AS next_at,
+         lead(error IS NOT NULL) OVER ({_SEQ}) AS next_fail,
+         {_LAB} AS label
+  FROM ({_DEDUPED})
+)
+SELECT hostname, port, min(observed_at) AS started_at, max(observed_at) AS last_failed_at, count(*) AS probes,
+       max(CASE WHEN next_fail = false THEN next_at END) AS recovered_at,
+       arg_max(label, (CASE WHEN next_fail IS DISTINCT FROM true THEN 1 ELSE 0 END, observed_at, received_at,
+                       coalesce(error, ''), coalesce(not_before, ''), coalesce(not_after, ''))) AS last_label
+FROM d WHERE fail GROUP BY hostname, port, succ
+"""
+
+DUPLICATE_INVENTORY_ENTRIES = """
+SELECT hostname, port, count(*) AS listings, count(DISTINCT owner) AS owners,
+       count(*) - count(DISTINCT {'h': hostname, 'p': port, 'o': owner, 'e': environment, 'a': added_at}) AS exact_copies
+FROM endpoints GROUP BY hostname, port HAVING count(*) >= 2
+"""
+
+INVENTORY_QUARANTINE = f"""
+SELECT hostname, port, owner, environment, added_at,
+  CASE WHEN r IS NULL THEN 'accepted' ELSE 'quarantined' END AS status, r AS reason
+FROM (SELECT *, CASE WHEN hostname IS NULL OR hostname = '' THEN 'null_hostname'
+                     WHEN NOT {_host_ok('hostname')} THEN 'invalid_hostname'
+                     WHEN port IS NULL THEN 'null_port'
+                     WHEN port < 1 OR port > 65535 THEN 'port_out_of_range' END AS r FROM endpoints)
+"""
+
+ENDPOINTS_NEVER_OBSERVED = """
+SELECT DISTINCT hostname, port FROM endpoints e
+WHERE NOT EXISTS (SELECT 1 FROM observations o
+                  WHERE o.hostname IS NOT DISTINCT FROM e.hostname AND o.port IS NOT DISTINCT FROM e.port)
+"""
+
+UNLISTED_OBSERVED_ENDPOINTS = """
+SELECT hostname, port, count(*) AS probes FROM observations o
+WHERE NOT EXISTS (SELECT 1 FROM endpoints e
+                  WHERE o.hostname IS NOT DISTINCT FROM e.hostname AND o.port IS NOT DISTINCT FROM e.port)
+GROUP BY hostname, port
+"""
+
+_BUCKET_COUNTS = (
+    f"count(*) FILTER (WHERE {_EXPIRED}) AS expired, count(*) FILTER (WHERE {_EXPIRING}) AS expiring_soon, "
+    f"count(*) FILTER (WHERE {_INVALID}) AS invalid"
+)
+
+RUN_SUMMARY_HISTORY = f"SELECT run_date, count(*) AS rows, {_BUCKET_COUNTS} FROM audit_results GROUP BY run_date"
+
+_RUN_FINDINGS = f"""
+SELECT DISTINCT run_date, hostname, port, 'expired' AS bucket FROM audit_results WHERE {_EXPIRED}
+UNION SELECT DISTINCT run_date, hostname, port, 'expiring' FROM audit_results WHERE {_EXPIRING}
+UNION SELECT DISTINCT run_date, hostname, port, 'invalid' FROM audit_results WHERE {_INVALID}
+"""
+_LP = """
+L AS (SELECT max(run_date) AS d FROM audit_results),
+P AS (SELECT max(run_date) AS d FROM audit_results WHERE run_date < (SELECT d FROM L))
+"""
+
+NEW_FINDINGS_SINCE_PREVIOUS_RUN = f"""
+WITH f AS ({_RUN_FINDINGS}), {_LP}
+SELECT hostname, port, bucket FROM f a WHERE run_date = (SELECT d FROM L)
+AND NOT EXISTS (SELECT 1 FROM f b WHERE b.run_date = (SELECT d FROM P) AND b.bucket = a.bucket
+                AND b.hostname IS NOT DISTINCT FROM a.hostname AND b.port IS NOT DISTINCT FROM a.port)
+"""
+
+RESOLVED_FINDINGS_SINCE_PREVIOUS_RUN = f"""
+WITH f AS ({_RUN_FINDINGS}), {_LP}
+SELECT hostname, port, bucket FROM f a WHERE run_date = (SELECT d FROM P)
+AND NOT EXISTS (SELECT 1 FROM f b WHERE b.run_date = (SELECT d FROM L) AND b.bucket = a.bucket
+                AND b.hostname IS NOT DISTINCT FROM a.hostname AND b.port IS NOT DISTINCT FROM a.port)
+"""
+
+FINDINGS_BY_OWNER = f"""
+WITH o AS (SELECT DISTINCT hostname, port, coalesce(owner, 'unowned') AS owner FROM endpoints),
+r AS (
+  SELECT coalesce(o.owner, 'unlisted') AS owner, l.cert_status, l.issue_category
+  FROM ({_LATEST}) l LEFT JOIN o
+  ON o.hostname IS NOT DISTINCT FROM l.hostname AND o.port IS NOT DISTINCT FROM l.port
+)
+SELECT owner, {_BUCKET_COUNTS} FROM r GROUP BY owner
+HAVING count(*) FILTER (WHERE {_EXPIRED} OR {_EXPIRING} OR {_INVALID}) > 0
+"""
+
+AUDIT_RUN_FROM_PROBE_LOG = _assess(
+    f"SELECT *, timezone('UTC', observed_at) AS obs_utc FROM ({LATEST_OBSERVATION_PER_ENDPOINT.replace('SELECT hostname, port, observed_at, received_at, attempts, error, not_after, probe_count', 'SELECT *', 1)})",
+    "obs_utc",
+)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from certwatch.plans import audit, rules
+from certwatch.plans import audit, history, inventory, probe_log, rules
 from certwatch.plans import sql as ref
 from tests.compare import assert_same
 
@@ -35,6 +35,26 @@ CASES = [
     ("probe_endpoints", audit.probe_endpoints, ref.PROBE_ENDPOINTS),
     ("probe_retry", audit.probe_retry, ref.PROBE_RETRY),
     ("certificate_audit_run", audit.certificate_audit_run, ref.CERTIFICATE_AUDIT_RUN),
+    ("audit_run_from_probe_log", audit.audit_run_from_probe_log, ref.AUDIT_RUN_FROM_PROBE_LOG),
+    ("latest_observation_per_endpoint", probe_log.latest_observation_per_endpoint, ref.LATEST_OBSERVATION_PER_ENDPOINT),
+    ("dedupe_observations", probe_log.dedupe_observations, ref.DEDUPE_OBSERVATIONS),
+    ("expiry_calendar", probe_log.expiry_calendar, ref.EXPIRY_CALENDAR),
+    ("issuer_share", probe_log.issuer_share, ref.ISSUER_SHARE),
+    ("failure_breakdown", probe_log.failure_breakdown, ref.FAILURE_BREAKDOWN),
+    ("top_failing_endpoints", probe_log.top_failing_endpoints, ref.TOP_FAILING_ENDPOINTS),
+    ("probe_success_rate", probe_log.probe_success_rate, ref.PROBE_SUCCESS_RATE),
+    ("status_transitions", probe_log.status_transitions, ref.STATUS_TRANSITIONS),
+    ("renewal_events", probe_log.renewal_events, ref.RENEWAL_EVENTS),
+    ("issuer_changes", probe_log.issuer_changes, ref.ISSUER_CHANGES),
+    ("failure_episodes", probe_log.failure_episodes, ref.FAILURE_EPISODES),
+    ("duplicate_inventory_entries", inventory.duplicate_inventory_entries, ref.DUPLICATE_INVENTORY_ENTRIES),
+    ("inventory_quarantine", inventory.inventory_quarantine, ref.INVENTORY_QUARANTINE),
+    ("endpoints_never_observed", inventory.endpoints_never_observed, ref.ENDPOINTS_NEVER_OBSERVED),
+    ("unlisted_observed_endpoints", inventory.unlisted_observed_endpoints, ref.UNLISTED_OBSERVED_ENDPOINTS),
+    ("run_summary_history", history.run_summary_history, ref.RUN_SUMMARY_HISTORY),
+    ("new_findings_since_previous_run", history.new_findings_since_previous_run, ref.NEW_FINDINGS_SINCE_PREVIOUS_RUN),
+    ("resolved_findings_since_previous_run", history.resolved_findings_since_previous_run, ref.RESOLVED_FINDINGS_SINCE_PREVIOUS_RUN),
+    ("findings_by_owner", history.findings_by_owner, ref.FINDINGS_BY_OWNER),
 ]
 
 
