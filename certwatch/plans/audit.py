@@ -15,6 +15,7 @@ from certwatch.operators.keys import ENDPOINT, with_endpoint
 from certwatch.operators.pipeline import AuditRun, findings_of, run_audit, store_and_split, write_report
 from certwatch.operators.sequence import latest_per_key
 from certwatch.sources.store import RunHistory, SnapshotTable, work_root
+from certwatch.streaming.resumable_probe import ResumableProbe
 from certwatch.sources.tables import AUDIT_RESULTS, ENDPOINTS, HANDSHAKES, OBSERVATIONS, read_table
 
 # The audit's reference clock and run stamp for runs over recorded data.
@@ -44,6 +45,12 @@ def probe_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.write(observed)
 
 
+def resume_probe_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probe every inventory row in slices that survive a stop; a finished run is reused."""
+    run = ResumableProbe(spark, job_folder(spark, "resume_probe_after_stop", data_dir))
+    return run.run(data_dir, _transport(spark, data_dir), pattern=f"{ENDPOINTS}.parquet")
+
+
 def probe_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     hosts = probing.scan_hosts(read_table(spark, data_dir, ENDPOINTS))
     return probing.probe_retry(hosts, _transport(spark, data_dir))

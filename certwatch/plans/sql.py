@@ -425,3 +425,50 @@ AUDIT_RUN_FROM_PROBE_LOG = _assess(
     f"SELECT *, timezone('UTC', observed_at) AS obs_utc FROM ({LATEST_OBSERVATION_PER_ENDPOINT.replace('SELECT hostname, port, observed_at, received_at, attempts, error, not_after, probe_count', 'SELECT *', 1)})",
     "obs_utc",
 )
+
+_LATEST_OBS = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY hostname, port "
+    f"{_NEWEST}) AS rn FROM observations) WHERE rn = 1"
+)
+_LATEST_ASSESSED = _assess(
+    f"SELECT *, timezone('UTC', observed_at) AS obs_utc FROM ({_LATEST_OBS})",
+    "obs_utc",
+    keep=", observed_at, received_at",
+)
+
+UPSERT_ENDPOINT_STATE = (
+    "SELECT hostname, port, observed_at, received_at, cert_status, issue_category, days_to_expiry, valid_to "
+    f"FROM ({_LATEST_ASSESSED})"
+)
+STREAMING_ENDPOINT_STATUS = (
+    f"SELECT hostname, port, observed_at, cert_status, issue_category, days_to_expiry FROM ({_LATEST_ASSESSED})"
+)
+
+STREAMING_HOURLY_FAILURE_COUNTS = f"""
+SELECT to_timestamp(floor(epoch(observed_at) / 3600) * 3600) AS window_start, {_CAT} AS issue_category,
+       count(*) AS failures
+FROM observations
+WHERE error IS NOT NULL AND epoch_us(received_at) - epoch_us(observed_at) <= 21600000000
+GROUP BY 1, 2
+"""
+
+STREAMING_DEDUPE_OBSERVATIONS = DEDUPE_OBSERVATIONS
+
+STREAMING_EXPIRY_ALERTS = f"""
+WITH ok AS (
+  SELECT *, timezone('UTC', observed_at) AS obs_utc, {_parse('not_after')} AS na
+  FROM observations WHERE error IS NULL
+), cert AS (
+  SELECT 'certificate' AS alert_kind, hostname, port, not_after, received_at, observed_at AS alert_at,
+         {_status('na', 'obs_utc', _days('na', 'obs_utc'))} AS status, {_days('na', 'obs_utc')} AS days_to_expiry
+  FROM ok WHERE na IS NOT NULL
+), c AS (
+  SELECT * FROM cert WHERE status IN ('expiring soon', 'expired')
+  UNION ALL
+  SELECT 'expired_failure', hostname, port, NULL, received_at, observed_at, 'expired', NULL
+  FROM observations WHERE error IS NOT NULL AND {_LAB} = 'Expired'
+)
+SELECT DISTINCT ON (alert_kind, hostname, port, not_after)
+       alert_kind, hostname, port, not_after, alert_at, status, days_to_expiry
+FROM c ORDER BY alert_kind, hostname, port, not_after, received_at, alert_at
+"""

@@ -1,0 +1,47 @@
+"""Keep the first arrival per key of a stream, for the whole life of the stream.
+
+Rows are grouped by key in each micro-batch; Spark's state store remembers which
+keys were already emitted, so a key is emitted once, from its earliest row in
+the batch where it first appears, and never again, even across restarts.
+
+Timestamps cross into pandas as epoch microseconds: naive local times would
+make the repeated hour at a daylight-saving change ambiguous.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+
+def first_arrival(stream: DataFrame, keys: list[str], order: list[str], payload: list[str]) -> DataFrame:
+    """Emit, once per key, the key and ``payload`` of its first row by ``order``."""
+    columns = [*keys, *payload]
+    used = list(dict.fromkeys([*columns, *order]))
+    fields = {f.name: f for f in stream.schema.fields}
+    stamps = {c for c in used if isinstance(fields[c].dataType, T.TimestampType)}
+
+    def as_long(c: str):
+        return F.unix_micros(c).alias(c) if c in stamps else F.col(c)
+
+    out_schema = T.StructType(
+        [T.StructField(c, T.LongType()) if c in stamps else fields[c] for c in columns]
+    )
+
+    def pick(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            return
+        batch = pd.concat(list(frames), ignore_index=True)
+        first = batch.sort_values(order, kind="mergesort").head(1)
+        state.update((True,))
+        yield first[columns]
+
+    firsts = stream.select(*[as_long(c) for c in used]).groupBy(*keys).applyInPandasWithState(
+        pick, out_schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+    return firsts.select(*[F.timestamp_micros(c).alias(c) if c in stamps else F.col(c) for c in columns])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from certwatch.plans import audit, history, inventory, probe_log, rules
+from certwatch.plans import audit, history, inventory, probe_log, rules, streams
 from certwatch.plans import sql as ref
 from tests.compare import assert_same
 
@@ -55,6 +55,12 @@ CASES = [
     ("new_findings_since_previous_run", history.new_findings_since_previous_run, ref.NEW_FINDINGS_SINCE_PREVIOUS_RUN),
     ("resolved_findings_since_previous_run", history.resolved_findings_since_previous_run, ref.RESOLVED_FINDINGS_SINCE_PREVIOUS_RUN),
     ("findings_by_owner", history.findings_by_owner, ref.FINDINGS_BY_OWNER),
+    ("resume_probe_after_stop", audit.resume_probe_after_stop, ref.RESUME_PROBE_AFTER_STOP),
+    ("upsert_endpoint_state", streams.upsert_endpoint_state, ref.UPSERT_ENDPOINT_STATE),
+    ("streaming_endpoint_status", streams.streaming_endpoint_status, ref.STREAMING_ENDPOINT_STATUS),
+    ("streaming_hourly_failure_counts", streams.streaming_hourly_failure_counts, ref.STREAMING_HOURLY_FAILURE_COUNTS),
+    ("streaming_dedupe_observations", streams.streaming_dedupe_observations, ref.STREAMING_DEDUPE_OBSERVATIONS),
+    ("streaming_expiry_alerts", streams.streaming_expiry_alerts, ref.STREAMING_EXPIRY_ALERTS),
 ]
 
 
