@@ -66,7 +66,10 @@ def run_audit(
     return store_and_split(assess(probed, settings), results_table)
 
 
-def write_report(run: AuditRun, sections_table: SnapshotTable, rows_table: SnapshotTable) -> None:
-    """Store the report: section counts (with empty-section lines) and every finding."""
-    sections_table.write(run.sections)
-    rows_table.write(run.report)
+def write_report(run: AuditRun, sections_table: SnapshotTable) -> DataFrame:
+    """Store the report's summary: the three sections with their counts and empty-section lines.
+
+    The sections are one aggregate over the stored run; the finding rows stay
+    lazy views (``run.report`` and the buckets) that read the stored table.
+    """
+    return sections_table.write(run.sections)

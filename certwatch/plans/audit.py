@@ -85,7 +85,7 @@ def certificate_audit(spark: SparkSession, data_dir: str, *, write_report_tables
         SnapshotTable(spark, folder + "/results"),
     )
     if write_report_tables:
-        write_report(run, SnapshotTable(spark, folder + "/report_sections"), SnapshotTable(spark, folder + "/report_rows"))
+        write_report(run, SnapshotTable(spark, folder + "/report_sections"))
     return run
 
 
@@ -101,7 +101,7 @@ def audit_from_probe_log(spark: SparkSession, data_dir: str) -> AuditRun:
     )
     results = assess(latest, AuditSettings(run_date=AUDIT_RUN_DATE))
     run = store_and_split(results, SnapshotTable(spark, folder + "/results"))
-    write_report(run, SnapshotTable(spark, folder + "/report_sections"), SnapshotTable(spark, folder + "/report_rows"))
+    write_report(run, SnapshotTable(spark, folder + "/report_sections"))
     return run
 
 

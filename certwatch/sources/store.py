@@ -1,7 +1,7 @@
 """Results tables that change only by atomic commits.
 
 A table is a folder holding data folders written by ordinary Spark jobs and a
-commit log under ``_log``. A data folder becomes part of the table only when a
+commit log under ``_log``. One job writes to a table at a time. A data folder becomes part of the table only when a
 log entry naming it is appended, and the entry is itself written by a Spark job,
 so a job stopped half way leaves nothing visible. Nothing is ever deleted:
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import tempfile
+import time
 import uuid
 from datetime import datetime, timezone
 
@@ -58,17 +59,16 @@ class CommitLog:
             rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
         except AnalysisException:
             return []
-        return sorted(rows, key=lambda r: r.seq)
+        return sorted(rows, key=lambda r: (r.seq, r.path))
 
     def new_data_path(self) -> str:
         return f"{self.root}/data-{uuid.uuid4().hex}"
 
     def append(self, path: str, kind: str, tag: str | None = None) -> None:
-        entries = self.entries()
-        seq = (entries[-1].seq + 1) if entries else 0
-        entry = self.spark.createDataFrame(
-            [(seq, path, kind, tag, datetime.now(timezone.utc))], LOG_SCHEMA
-        )
+        """Commit one entry; entries are ordered by their commit time in microseconds."""
+        now = datetime.now(timezone.utc)
+        seq = time.time_ns() // 1000
+        entry = self.spark.createDataFrame([(seq, path, kind, tag, now)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self.log_path)
 
 
