@@ -5,14 +5,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from certwatch.config import RESULT_COLUMNS, AuditSettings, utc
 from certwatch.operators import findings, report
 from certwatch.operators import probe as probing
 from certwatch.operators.assess import assess
 from certwatch.operators.keys import ENDPOINT, with_endpoint
-from certwatch.operators.pipeline import AuditRun, findings_of, run_audit, store_and_split, write_report
+from certwatch.operators.pipeline import AuditRun, run_audit, store_and_split, write_report
 from certwatch.operators.sequence import latest_per_key
 from certwatch.sources.store import RunHistory, SnapshotTable, work_root
 from certwatch.streaming.resumable_probe import ResumableProbe
