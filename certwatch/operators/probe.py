@@ -41,12 +41,20 @@ class RecordedResponses:
     ``no response recorded``.
     """
 
-    def __init__(self, handshakes: DataFrame, attempts: int = DEFAULT_ATTEMPTS):
+    def __init__(self, handshakes: DataFrame | None, attempts: int = DEFAULT_ATTEMPTS, folded: DataFrame | None = None):
         self.handshakes = handshakes
         self.attempts = attempts
+        self.folded = folded
+
+    @classmethod
+    def from_folded(cls, folded: DataFrame, attempts: int = DEFAULT_ATTEMPTS) -> "RecordedResponses":
+        """A transport over responses already folded by :meth:`responses` (e.g. stored once)."""
+        return cls(None, attempts, folded)
 
     def responses(self) -> DataFrame:
         """One row per endpoint with a struct column ``_a<i>`` per attempt."""
+        if self.folded is not None:
+            return self.folded
         response = F.struct(*[F.col(c) for c in _RESPONSE_FIELDS])
         per_attempt = [
             F.first(F.when(F.col("attempt") == i, response), ignorenulls=True).alias(f"_a{i}")

@@ -472,3 +472,9 @@ SELECT DISTINCT ON (alert_kind, hostname, port, not_after)
        alert_kind, hostname, port, not_after, alert_at, status, days_to_expiry
 FROM c ORDER BY alert_kind, hostname, port, not_after, received_at, alert_at
 """
+
+APPEND_RUN_TO_HISTORY = f"""
+SELECT {RESULT_COLS} FROM audit_results WHERE run_date <> '2024-02-01 12:00:00'
+UNION ALL
+SELECT {RESULT_COLS} FROM ({CERTIFICATE_AUDIT_RUN})
+"""

@@ -3,7 +3,9 @@
 The run is two exactly-once streaming queries that share one folder:
 
 1. *Stage*: the inventory is copied once into ``slices`` files (a file sink,
-   so a stop during staging leaves no visible partial copy).
+   so a stop during staging leaves no visible partial copy). Recorded
+   responses are folded to one row per endpoint and stored once as well, so
+   each slice joins against that table instead of re-reading all responses.
 2. *Probe*: the staged files are read one per micro-batch, probed and written
    by a file sink. The sink's log is the durable record of finished slices; a
    restart skips committed slices and redoes only the one that was running.
@@ -19,8 +21,8 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from certwatch.operators.probe import probe_endpoints
-from certwatch.sources.store import CommitLog
+from certwatch.operators.probe import RecordedResponses, probe_endpoints
+from certwatch.sources.store import CommitLog, SnapshotTable
 
 COMPLETE = "complete"
 
@@ -55,6 +57,13 @@ class ResumableProbe:
         )
         query.awaitTermination()
 
+    def _stored_transport(self, transport):
+        if not isinstance(transport, RecordedResponses):
+            return transport
+        table = SnapshotTable(self.spark, f"{self.folder}/responses")
+        folded = table.read() if table.exists() else table.write(transport.responses())
+        return RecordedResponses.from_folded(folded, transport.attempts)
+
     def _probe(self, transport, slice_budget: int | None) -> bool:
         schema = self.spark.read.parquet(self.staged).schema
         staged = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(self.staged)
@@ -83,7 +92,7 @@ class ResumableProbe:
         early because ``slice_budget`` slices were done in this call."""
         if not self.is_complete():
             self._stage(inventory_folder, pattern)
-            if not self._probe(transport, slice_budget):
+            if not self._probe(self._stored_transport(transport), slice_budget):
                 return None
             self.log.append(self.output, COMPLETE)
         return self.spark.read.parquet(self.output)

@@ -36,6 +36,7 @@ CASES = [
     ("probe_retry", audit.probe_retry, ref.PROBE_RETRY),
     ("certificate_audit_run", audit.certificate_audit_run, ref.CERTIFICATE_AUDIT_RUN),
     ("audit_run_from_probe_log", audit.audit_run_from_probe_log, ref.AUDIT_RUN_FROM_PROBE_LOG),
+    ("append_run_to_history", audit.append_run_to_history, ref.APPEND_RUN_TO_HISTORY),
     ("latest_observation_per_endpoint", probe_log.latest_observation_per_endpoint, ref.LATEST_OBSERVATION_PER_ENDPOINT),
     ("dedupe_observations", probe_log.dedupe_observations, ref.DEDUPE_OBSERVATIONS),
     ("expiry_calendar", probe_log.expiry_calendar, ref.EXPIRY_CALENDAR),

@@ -73,3 +73,13 @@ def test_streaming_in_many_small_batches(spark, sf0001, scratch_dir):
     target = jobs.StreamTarget(checkpoint=f"{scratch_dir}/ck", output=f"{scratch_dir}/out")
     result = jobs.dedupe(spark, probe_log_stream(spark, folder, files_per_batch=1), target)
     assert_same(result, ref.STREAMING_DEDUPE_OBSERVATIONS, sf0001)
+
+
+def test_appending_the_same_run_twice_keeps_one_copy(spark, sf0001):
+    from certwatch.plans import audit
+
+    first = audit.append_run_to_history(spark, sf0001)
+    rows = sorted(map(repr, first.collect()))
+    second = audit.append_run_to_history(spark, sf0001)
+    assert sorted(map(repr, second.collect())) == rows
+    assert_same(second, ref.APPEND_RUN_TO_HISTORY, sf0001)
