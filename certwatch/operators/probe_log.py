@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from certwatch.config import DEFAULT_THRESHOLD_DAYS, AuditSettings
 from certwatch.functions.errors import classify_error
 from certwatch.functions.names import issuer_organization
-from certwatch.functions.validity import days_until, parse_cert_time, utc_date
+from certwatch.functions.validity import days_until, parse_cert_time, timestamp_literal, utc_date
 from certwatch.operators.assess import assess_columns
 from certwatch.operators.keys import ENDPOINT, endpoint_key, with_endpoint
 from certwatch.operators.sequence import dedupe_probes, latest_per_key, ordered_scan
@@ -222,3 +222,47 @@ def failure_episodes(observations: DataFrame) -> DataFrame:
     return episodes.select(
         *_endpoint_columns(), "started_at", "last_failed_at", "probes", "recovered_at", "last_label"
     )
+
+
+# Longest certificate validity, in days, that public TLS certificates may have.
+MAX_PUBLIC_LIFETIME_DAYS = 398
+
+
+def certificate_lifetimes(observations: DataFrame, max_days: int = MAX_PUBLIC_LIFETIME_DAYS) -> DataFrame:
+    """Per issuer organization: distinct certificates seen, endpoints presenting them,
+    their shortest and longest validity in whole days, and how many exceed ``max_days``.
+
+    A certificate is identified by issuer, serial number and both validity bounds.
+    """
+    ok = observations.where(F.col("error").isNull()).select(
+        "hostname",
+        "port",
+        "serial_number",
+        issuer_organization("issuer").alias("cert_issuer"),
+        parse_cert_time("not_before").alias("_nb"),
+        parse_cert_time("not_after").alias("_na"),
+    )
+    ok = ok.where(F.col("_nb").isNotNull() & F.col("_na").isNotNull())
+    certs = ok.select(
+        "cert_issuer", "serial_number", "_nb", "_na", days_until("_na", "_nb").alias("_days")
+    ).distinct()
+    per_cert = certs.groupBy("cert_issuer").agg(
+        F.count(F.lit(1)).alias("certificates"),
+        F.min("_days").alias("min_lifetime_days"),
+        F.max("_days").alias("max_lifetime_days"),
+        F.count_if(F.col("_days") > max_days).alias("long_lived"),
+    )
+    per_endpoint = ok.groupBy("cert_issuer").agg(F.count_distinct(endpoint_key()).alias("endpoints"))
+    return per_cert.join(per_endpoint, "cert_issuer").select(
+        "cert_issuer", "certificates", "endpoints", "min_lifetime_days", "max_lifetime_days", "long_lived"
+    )
+
+
+def stale_endpoints(observations: DataFrame, clock: datetime, max_age_hours: int = 24) -> DataFrame:
+    """Endpoints whose newest probe is more than ``max_age_hours`` before the clock."""
+    latest = observations.groupBy("hostname", "port").agg(F.max("observed_at").alias("last_observed_at"))
+    age = F.unix_micros(timestamp_literal(clock)) - F.unix_micros("last_observed_at")
+    hours = F.floor(age / F.lit(3_600_000_000)).cast("long")
+    return latest.where(age > F.lit(max_age_hours * 3_600_000_000)).select(
+        "hostname", "port", "last_observed_at", hours.alias("hours_since")
+    )

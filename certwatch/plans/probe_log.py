@@ -64,3 +64,11 @@ def approx_days_to_expiry_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return probe_log.failure_episodes(_observations(spark, data_dir))
+
+
+def certificate_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return probe_log.certificate_lifetimes(_observations(spark, data_dir))
+
+
+def stale_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return probe_log.stale_endpoints(_observations(spark, data_dir), AUDIT_CLOCK)

@@ -478,3 +478,28 @@ SELECT {RESULT_COLS} FROM audit_results WHERE run_date <> '2024-02-01 12:00:00'
 UNION ALL
 SELECT {RESULT_COLS} FROM ({CERTIFICATE_AUDIT_RUN})
 """
+
+CERTIFICATE_LIFETIMES = f"""
+WITH ok AS (
+  SELECT hostname, port, serial_number, {_dn('issuer', 'organizationName')} AS cert_issuer,
+         {_parse('not_before')} AS nb, {_parse('not_after')} AS na
+  FROM observations WHERE error IS NULL
+), good AS (SELECT * FROM ok WHERE nb IS NOT NULL AND na IS NOT NULL),
+certs AS (SELECT DISTINCT cert_issuer, serial_number, nb, na, {_days('na', 'nb')} AS days FROM good),
+per_cert AS (
+  SELECT cert_issuer, count(*) AS certificates, min(days) AS min_lifetime_days, max(days) AS max_lifetime_days,
+         count(*) FILTER (WHERE days > 398) AS long_lived
+  FROM certs GROUP BY cert_issuer
+), per_endpoint AS (
+  SELECT cert_issuer, count(DISTINCT {{'h': hostname, 'p': port}}) AS endpoints FROM good GROUP BY cert_issuer
+)
+SELECT c.cert_issuer, certificates, endpoints, min_lifetime_days, max_lifetime_days, long_lived
+FROM per_cert c JOIN per_endpoint e ON c.cert_issuer IS NOT DISTINCT FROM e.cert_issuer
+"""
+
+STALE_ENDPOINTS = """
+SELECT hostname, port, last_observed_at,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2024-02-01 12:00:00+00') - epoch_us(last_observed_at)) / 3600000000) AS BIGINT) AS hours_since
+FROM (SELECT hostname, port, max(observed_at) AS last_observed_at FROM observations GROUP BY hostname, port)
+WHERE epoch_us(TIMESTAMPTZ '2024-02-01 12:00:00+00') - epoch_us(last_observed_at) > 86400000000
+"""

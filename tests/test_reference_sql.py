@@ -48,6 +48,8 @@ CASES = [
     ("renewal_events", probe_log.renewal_events, ref.RENEWAL_EVENTS),
     ("issuer_changes", probe_log.issuer_changes, ref.ISSUER_CHANGES),
     ("failure_episodes", probe_log.failure_episodes, ref.FAILURE_EPISODES),
+    ("certificate_lifetimes", probe_log.certificate_lifetimes, ref.CERTIFICATE_LIFETIMES),
+    ("stale_endpoints", probe_log.stale_endpoints, ref.STALE_ENDPOINTS),
     ("duplicate_inventory_entries", inventory.duplicate_inventory_entries, ref.DUPLICATE_INVENTORY_ENTRIES),
     ("inventory_quarantine", inventory.inventory_quarantine, ref.INVENTORY_QUARANTINE),
     ("endpoints_never_observed", inventory.endpoints_never_observed, ref.ENDPOINTS_NEVER_OBSERVED),
