@@ -55,6 +55,21 @@ def test_ordered_scan_matches_brute_force(spark):
     assert got == _brute(rows)
 
 
+def test_busy_keys_get_narrower_buckets_with_the_same_result(spark):
+    rows = _rows(seed=11)
+    df = spark.createDataFrame(
+        [(h, p, t, fail, i) for i, (h, p, t, fail) in enumerate(rows)],
+        "hostname string, port int, observed_at timestamp, fail boolean, id int",
+    )
+    scanned = ordered_scan(
+        with_endpoint(df), ENDPOINT, ["observed_at", "id"], ["id"], bucket_seconds=86400, target_rows=20,
+        running={"succ": ~F.col("fail")},
+    )
+    got = {r.id: (r._prev.id if r._prev else None, r._next.id if r._next else None, r.succ)
+           for r in scanned.select("id", "_prev", "_next", "succ").collect()}
+    assert got == _brute(rows)
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf0001):
     from certwatch.plans import probe_log
 
