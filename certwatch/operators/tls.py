@@ -23,10 +23,16 @@ from pyspark.sql import DataFrame
 from certwatch.config import DEFAULT_ATTEMPTS, DEFAULT_TIMEOUT_SECONDS, OBSERVATION_SCHEMA
 
 
-def tls_handshake(hostname, port, timeout):
+def client_context() -> ssl.SSLContext:
+    """The probe's TLS settings: default trust store, chain and hostname verified."""
     context = ssl.create_default_context()
     context.check_hostname = True
     context.verify_mode = ssl.CERT_REQUIRED
+    return context
+
+
+def tls_handshake(hostname, port, timeout):
+    context = client_context()
     with socket.create_connection((hostname, port), timeout=timeout) as sock:
         with context.wrap_socket(sock, server_hostname=hostname) as tls:
             return tls.getpeercert(), sock.getpeername()[0]
