@@ -36,6 +36,11 @@ def run_stamp(run_date: str | None) -> Column:
     return F.date_format(F.current_timestamp(), RUN_DATE_FORMAT)
 
 
+def stamp_run(results: DataFrame, run_date: str | None = None) -> DataFrame:
+    """Put one run stamp on every row (a fixed text, or now in the session zone)."""
+    return results.withColumn("run_date", run_stamp(run_date))
+
+
 def assess_columns(observations: DataFrame, settings: AuditSettings = AuditSettings()) -> DataFrame:
     """Add the assessed result columns (and ``error_label``) to every observation row.
 
@@ -81,10 +86,10 @@ def assess_columns(observations: DataFrame, settings: AuditSettings = AuditSetti
             "error_label": F.col("_class.error_label"),
             "error_message": F.when(ok_col, F.lit("")).otherwise(F.col("_message")),
             "alert_type": F.when(ok_col, F.lit(NO_ALERT)).otherwise(F.lit(INVALID_ALERT)),
-            "run_date": run_stamp(settings.run_date),
         }
     )
-    return assessed.drop("_now", "_not_before_ts", "_not_after_ts", "_ok", "_days", "_class", "_message")
+    helpers = ["_now", "_not_before_ts", "_not_after_ts", "_ok", "_days", "_class", "_message"]
+    return stamp_run(assessed.drop(*helpers), settings.run_date)
 
 
 def assess(observations: DataFrame, settings: AuditSettings = AuditSettings()) -> DataFrame:

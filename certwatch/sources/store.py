@@ -73,13 +73,28 @@ class CommitLog:
 
 
 class SnapshotTable:
-    """A table whose every write replaces rows and schema."""
+    """A table whose every write replaces rows and schema.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``format="parquet"`` (the default) keeps committed versions as described
+    above. ``format="delta"`` hands the overwrite to Delta Lake, which is atomic
+    on its own, for sessions that have it installed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, format: str = "parquet"):
         self.spark = spark
         self.log = CommitLog(spark, root)
+        self.format = format
+
+    def _delta_write(self, df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+        writer = df.write.format("delta").mode("overwrite").option("overwriteSchema", "true")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(self.log.root)
+        return self.spark.read.format("delta").load(self.log.root)
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        if self.format == "delta":
+            return self._delta_write(df, partition_by)
         path = self.log.new_data_path()
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -93,12 +108,20 @@ class SnapshotTable:
         return entries[-1].path if entries else None
 
     def read(self) -> DataFrame:
+        if self.format == "delta":
+            return self.spark.read.format("delta").load(self.log.root)
         path = self.latest_path()
         if path is None:
             raise FileNotFoundError(f"no committed version under {self.log.root}")
         return self.spark.read.parquet(path)
 
     def exists(self) -> bool:
+        if self.format == "delta":
+            try:
+                self.read().schema
+                return True
+            except AnalysisException:
+                return False
         return self.latest_path() is not None
 
 
