@@ -18,9 +18,9 @@ from certwatch.functions._util import as_col, floor_div
 
 # English month abbreviations, January first; a month's number is its position.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-# Whole text: month, day (a run of spaces before it counts as one), HH:MM:SS, year, GMT.
+# Whole text: month, day, HH:MM:SS, year and GMT, separated by runs of spaces.
 CERT_TIME_PATTERN = (
-    r"(?i)\A[a-z]{3} +[0-9]{1,2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [0-9]{4} GMT\z"
+    r"(?i)\A[a-z]{3} +[0-9]{1,2} +(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] +[0-9]{4} +GMT\z"
 )
 MICROS_PER_DAY = 86_400_000_000
 

@@ -35,7 +35,7 @@ def _category_label(h: str, e: str) -> tuple[str, str]:
 
 
 def _parse(t: str) -> str:
-    pattern = r"(?i)[a-z]{3} +[0-9]{1,2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [0-9]{4} GMT"
+    pattern = r"(?i)[a-z]{3} +[0-9]{1,2} +([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] +[0-9]{4} +GMT"
     return (
         f"(CASE WHEN regexp_full_match({t}, '{pattern}') "
         f"THEN try_strptime(regexp_replace({t}, ' +', ' ', 'g'), '%b %d %H:%M:%S %Y GMT') END)"
