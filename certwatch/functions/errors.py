@@ -43,10 +43,23 @@ def _pair(category: str, label: str) -> Column:
     return F.struct(F.lit(category).alias("issue_category"), F.lit(label).alias("error_label"))
 
 
+def error_text(error: Column | str) -> Column:
+    """The text the rules test: the error lowercased, NULL as empty."""
+    return F.lower(F.coalesce(as_col(error), F.lit("")))
+
+
 def classify_error(hostname: Column | str, error: Column | str) -> Column:
     """Struct ``(issue_category, error_label)`` for a failed probe."""
-    text = F.lower(F.coalesce(as_col(error), F.lit("")))
-    chain = F.when(~is_valid_hostname(hostname), _pair(*INVALID_HOSTNAME))
+    return classify_text(is_valid_hostname(hostname), error_text(error))
+
+
+def classify_text(hostname_ok: Column, text: Column) -> Column:
+    """The ordered rules over a precomputed hostname check and :func:`error_text`.
+
+    Callers that stage both inputs in an earlier projection lowercase a long
+    error text once per row instead of once per rule.
+    """
+    chain = F.when(~hostname_ok, _pair(*INVALID_HOSTNAME))
     for needles, category, label in ERROR_RULES:
         hit = None
         for needle in needles:
@@ -73,3 +86,13 @@ def normalize_status(status: Column | str) -> Column:
     for needle, result in STATUS_RULES:
         chain = chain.when(s.contains(needle), F.lit(result))
     return chain.otherwise(F.lit("invalid"))
+
+
+def with_error_class(df, hostname: str = "hostname", error: str = "error", name: str = "_class"):
+    """Add the struct ``(issue_category, error_label)`` as column ``name``.
+
+    The hostname check and the lowercased text are staged in their own
+    projection, so each is computed once per row.
+    """
+    staged = df.withColumns({"_host_ok": is_valid_hostname(hostname), "_text": error_text(error)})
+    return staged.withColumn(name, classify_text(F.col("_host_ok"), F.col("_text"))).drop("_host_ok", "_text")

@@ -21,15 +21,17 @@ COMMON_NAME = "commonName"
 def dn_attribute(dn: Column | str, key: str) -> Column:
     """Value of the last first-pair with ``key`` (case-sensitive), or ``N/A``.
 
-    The matches are appended to a one-element ``N/A`` array and the last
-    element is taken, so the lambdas run once per row and a stored NULL value
+    One fold over the relative names: each whose first pair has ``key``
+    replaces the running value, so the last one wins and a stored NULL value
     stays NULL.
     """
     d = as_col(dn)
-    firsts = F.transform(d, lambda rdn: F.get(rdn, 0))
-    hits = F.filter(firsts, lambda pair: pair["key"] == F.lit(key))
-    fallback = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(NOT_AVAILABLE).alias("value")))
-    return F.when(d.isNull(), F.lit(NOT_AVAILABLE)).otherwise(F.element_at(F.concat(fallback, hits), -1)["value"])
+    folded = F.aggregate(
+        d,
+        F.lit(NOT_AVAILABLE),
+        lambda found, rdn: F.when(F.get(rdn, 0)["key"] == F.lit(key), F.get(rdn, 0)["value"]).otherwise(found),
+    )
+    return F.when(d.isNull(), F.lit(NOT_AVAILABLE)).otherwise(folded)
 
 
 def issuer_organization(issuer: Column | str) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certwatch.config import RESULT_COLUMNS, RUN_DATE_FORMAT, AuditSettings
-from certwatch.functions.errors import classify_error, failure_status
+from certwatch.functions.errors import classify_text, error_text, failure_status
+from certwatch.functions.hostname import is_valid_hostname
 from certwatch.functions.names import NOT_AVAILABLE, issuer_organization, subject_common_name
 from certwatch.functions.validity import (
     days_until,
@@ -62,13 +63,23 @@ def assess_columns(observations: DataFrame, settings: AuditSettings = AuditSetti
         {
             "_ok": ok,
             "_days": days_until("_not_after_ts", "_now"),
-            "_class": F.when(~ok, classify_error("hostname", message)),
             "_message": message,
         }
     )
+    # Inputs of the error rules, computed once and only for failed probes.
+    failed = ~F.col("_ok")
+    staged = graded.withColumns(
+        {
+            "_host_ok": F.when(failed, is_valid_hostname("hostname")),
+            "_text": F.when(failed, error_text("_message")),
+        }
+    )
+    classified = staged.withColumn(
+        "_class", F.when(failed, classify_text(F.col("_host_ok"), F.col("_text")))
+    )
     ok_col = F.col("_ok")
     na = F.lit(NOT_AVAILABLE)
-    assessed = graded.withColumns(
+    assessed = classified.withColumns(
         {
             "is_valid": ok_col,
             "cert_issuer": F.when(ok_col, issuer_organization("issuer")).otherwise(na),
@@ -88,7 +99,7 @@ def assess_columns(observations: DataFrame, settings: AuditSettings = AuditSetti
             "alert_type": F.when(ok_col, F.lit(NO_ALERT)).otherwise(F.lit(INVALID_ALERT)),
         }
     )
-    helpers = ["_now", "_not_before_ts", "_not_after_ts", "_ok", "_days", "_class", "_message"]
+    helpers = ["_now", "_not_before_ts", "_not_after_ts", "_ok", "_days", "_class", "_message", "_host_ok", "_text"]
     return stamp_run(assessed.drop(*helpers), settings.run_date)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from certwatch.config import DEFAULT_THRESHOLD_DAYS, AuditSettings
-from certwatch.functions.errors import classify_error
+from certwatch.functions.errors import with_error_class
 from certwatch.functions.names import issuer_organization
 from certwatch.functions.validity import days_until, parse_cert_time, timestamp_literal, utc_date
 from certwatch.operators.assess import assess_columns
@@ -78,9 +78,9 @@ def issuer_share(observations: DataFrame) -> DataFrame:
 
 def failure_breakdown(observations: DataFrame) -> DataFrame:
     """Failed probes and distinct endpoints per (issue category, error label)."""
-    failed = observations.where(F.col("error").isNotNull()).select(
-        endpoint_key().alias(ENDPOINT), classify_error("hostname", "error").alias("_c")
-    )
+    failed = with_error_class(
+        observations.where(F.col("error").isNotNull()).select("hostname", "port", "error"), name="_c"
+    ).select(endpoint_key().alias(ENDPOINT), "_c")
     return failed.groupBy(
         F.col("_c.issue_category").alias("issue_category"), F.col("_c.error_label").alias("error_label")
     ).agg(F.count(F.lit(1)).alias("probes"), F.count_distinct(ENDPOINT).alias("endpoints"))
@@ -206,9 +206,9 @@ def failure_episodes(observations: DataFrame) -> DataFrame:
     scanned = ordered_scan(
         rows, ENDPOINT, PROBE_ORDER, ["observed_at", "_fail"], running={"_succ": ~F.col("_fail")}
     )
-    failures = scanned.where(F.col("_fail")).withColumns(
+    failures = with_error_class(scanned.where(F.col("_fail")), name="_c").withColumns(
         {
-            "_label": classify_error("hostname", "error")["error_label"],
+            "_label": F.col("_c.error_label"),
             "_ends": F.col("_next").isNull() | ~F.col("_next._fail"),
         }
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certwatch.config import DEFAULT_THRESHOLD_DAYS
-from certwatch.functions.errors import classify_error as error_rule
+from certwatch.functions.errors import with_error_class
 from certwatch.functions.errors import normalize_status as status_rule
 from certwatch.functions.hostname import is_valid_hostname
 from certwatch.functions.names import issuer_organization, subject_common_name
@@ -33,14 +33,14 @@ def validate_hostname(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue category and detailed label of every failed probe."""
     failed = read_table(spark, data_dir, OBSERVATIONS).where(F.col("error").isNotNull())
-    cls = error_rule("hostname", "error")
-    return failed.select(
+    classified = with_error_class(failed.select("hostname", "port", "observed_at", "error"), name="_c")
+    return classified.select(
         "hostname",
         "port",
         "observed_at",
         "error",
-        cls["issue_category"].alias("issue_category"),
-        cls["error_label"].alias("error_label"),
+        F.col("_c.issue_category").alias("issue_category"),
+        F.col("_c.error_label").alias("error_label"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certwatch.config import DEFAULT_THRESHOLD_DAYS, AuditSettings
-from certwatch.functions.errors import EXPIRED_LABEL, classify_error
+from certwatch.functions.errors import EXPIRED_LABEL, with_error_class
 from certwatch.functions.validity import days_until, expiry_status, parse_cert_time
 from certwatch.operators.keys import ENDPOINT, with_endpoint
 from certwatch.operators.state import assessed_state_rows, merge_into
@@ -89,11 +89,8 @@ def hourly_failure_counts(spark: SparkSession, stream: DataFrame, target: Stream
     lag = F.unix_micros("received_at") - F.unix_micros("observed_at")
     failures = stream.where(F.col("error").isNotNull() & (lag <= F.lit(LATENESS_MICROS)))
     counts = (
-        failures.withWatermark("observed_at", watermark_delay)
-        .groupBy(
-            F.window("observed_at", "1 hour").alias("w"),
-            classify_error("hostname", "error")["issue_category"].alias("issue_category"),
-        )
+        with_error_class(failures.withWatermark("observed_at", watermark_delay), name="_c")
+        .groupBy(F.window("observed_at", "1 hour").alias("w"), F.col("_c.issue_category").alias("issue_category"))
         .agg(F.count(F.lit(1)).alias("failures"))
         .select(F.col("w.start").alias("window_start"), "issue_category", "failures")
     )
@@ -157,8 +154,8 @@ def expiry_alerts(spark: SparkSession, stream: DataFrame, target: StreamTarget,
         status.alias("status"),
         days.alias("days_to_expiry"),
     ).where(F.col("status").isin("expiring soon", "expired"))
-    failures = stream.where(
-        F.col("error").isNotNull() & (classify_error("hostname", "error")["error_label"] == EXPIRED_LABEL)
+    failures = with_error_class(stream.where(F.col("error").isNotNull()), name="_c").where(
+        F.col("_c.error_label") == EXPIRED_LABEL
     ).select(
         F.lit("expired_failure").alias("alert_kind"),
         "hostname",
