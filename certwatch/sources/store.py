@@ -163,3 +163,31 @@ class RunHistory:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+class BatchLog:
+    """An append-only table where each micro-batch commits at most once.
+
+    A batch that is run again after a failure finds its commit and writes
+    nothing, so its rows are never doubled.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.log = CommitLog(spark, root)
+
+    def committed(self) -> list:
+        return [e for e in self.log.entries() if e.kind == "batch"]
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        if any(e.tag == str(batch_id) for e in self.committed()):
+            return
+        path = self.log.new_data_path()
+        df.write.mode("errorifexists").parquet(path)
+        self.log.append(path, "batch", str(batch_id))
+
+    def read(self, schema) -> DataFrame:
+        paths = [e.path for e in self.committed()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)

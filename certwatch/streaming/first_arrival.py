@@ -2,7 +2,8 @@
 
 Rows are grouped by key in each micro-batch; Spark's state store remembers which
 keys were already emitted, so a key is emitted once, from its earliest row in
-the batch where it first appears, and never again, even across restarts.
+the batch where it first appears, and never again, even across restarts. Suited
+to keys whose groups are small, such as the copies of one probe.
 
 Timestamps cross into pandas as epoch microseconds: naive local times would
 make the repeated hour at a daylight-saving change ambiguous.
@@ -36,8 +37,13 @@ def first_arrival(stream: DataFrame, keys: list[str], order: list[str], payload:
     def pick(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
             return
-        batch = pd.concat(list(frames), ignore_index=True)
-        first = batch.sort_values(order, kind="mergesort").head(1)
+        # Fold chunk by chunk, so a large group never sits in memory whole.
+        first = None
+        for chunk in frames:
+            candidates = chunk if first is None else pd.concat([first, chunk], ignore_index=True)
+            first = candidates.sort_values(order, kind="mergesort").head(1)
+        if first is None:
+            return
         state.update((True,))
         yield first[columns]
 

@@ -18,7 +18,7 @@ from certwatch.functions.errors import EXPIRED_LABEL, with_error_class
 from certwatch.functions.validity import days_until, expiry_status, parse_cert_time
 from certwatch.operators.keys import ENDPOINT, with_endpoint
 from certwatch.operators.state import assessed_state_rows, merge_into
-from certwatch.sources.store import SnapshotTable
+from certwatch.sources.store import BatchLog, SnapshotTable
 from certwatch.streaming.first_arrival import first_arrival
 
 OBSERVATION_COLUMNS = [
@@ -140,7 +140,14 @@ def dedupe(spark: SparkSession, stream: DataFrame, target: StreamTarget) -> Data
 def expiry_alerts(spark: SparkSession, stream: DataFrame, target: StreamTarget,
                   threshold_days: int = DEFAULT_THRESHOLD_DAYS) -> DataFrame:
     """One alert per certificate found expiring or expired, and one per endpoint failing
-    on an expired certificate; the first qualifying arrival raises it, once."""
+    on an expired certificate; the first qualifying arrival raises it, once.
+
+    Each micro-batch is reduced to its first row per alert key with a ``min_by``
+    aggregate that Spark combines on the map side (one busy certificate never
+    lands whole in one task), keys alerted before are removed with an anti
+    join against the alerts table, and the batch's new alerts are committed
+    once under its batch id.
+    """
     na = parse_cert_time("not_after")
     days = days_until(na, "observed_at")
     status = expiry_status(na, "observed_at", days, threshold_days)
@@ -166,10 +173,20 @@ def expiry_alerts(spark: SparkSession, stream: DataFrame, target: StreamTarget,
         F.lit("expired").alias("status"),
         F.lit(None).cast("int").alias("days_to_expiry"),
     )
+    candidates = certificates.unionByName(failures)
     keys = ["alert_kind", "hostname", "port", "not_after"]
-    alerts = first_arrival(
-        certificates.unionByName(failures), keys, ["received_at", "alert_at"], ["alert_at", "status", "days_to_expiry"]
-    )
-    _run(alerts.writeStream.format("parquet").option("path", target.output), target.checkpoint)
-    return spark.read.parquet(target.output).select(*keys, "alert_at", "status", "days_to_expiry")
-
+    columns = [*keys, "alert_at", "status", "days_to_expiry"]
+    alerts = BatchLog(spark, target.output)
+    schema = candidates.select(*columns).schema
+
+    def raise_new(batch: DataFrame, batch_id: int) -> None:
+        key = F.struct(*keys).alias("_key")
+        firsts = batch.groupBy(key).agg(
+            F.min_by(F.struct(*columns), F.struct("received_at", "alert_at")).alias("_a")
+        )
+        raised = alerts.read(schema).select(F.struct(*keys).alias("_key"))
+        fresh = firsts.join(raised, "_key", "left_anti").select("_a.*")
+        alerts.append(fresh, batch_id)
+
+    _run(candidates.writeStream.foreachBatch(raise_new), target.checkpoint)
+    return alerts.read(schema)
