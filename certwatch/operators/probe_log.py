@@ -20,7 +20,14 @@ from certwatch.functions.names import issuer_organization
 from certwatch.functions.validity import days_until, parse_cert_time, timestamp_literal, utc_date
 from certwatch.operators.assess import assess_columns
 from certwatch.operators.keys import ENDPOINT, endpoint_key, with_endpoint
-from certwatch.operators.sequence import dedupe_probes, latest_per_key, ordered_scan
+from certwatch.operators.sequence import (
+    DEFAULT_BUCKET_SECONDS,
+    DEFAULT_TARGET_BUCKET_ROWS,
+    dedupe_probes,
+    hot_key_widths,
+    latest_per_key,
+    ordered_scan,
+)
 
 NEWEST_FIRST = ["observed_at", "received_at"]
 # Time order of one endpoint's probes. Probes tied on both times are ordered by
@@ -147,11 +154,17 @@ def _history(observations: DataFrame) -> DataFrame:
     return with_endpoint(dedupe_probes(observations))
 
 
+def _widths(observations: DataFrame) -> DataFrame:
+    """Bucket widths for busy endpoints, from a three-column scan of the raw log."""
+    narrow = with_endpoint(observations.select("hostname", "port", "observed_at"))
+    return hot_key_widths(narrow, ENDPOINT, "observed_at", DEFAULT_BUCKET_SECONDS, DEFAULT_TARGET_BUCKET_ROWS)
+
+
 def status_transitions(observations: DataFrame, threshold_days: int = DEFAULT_THRESHOLD_DAYS) -> DataFrame:
     """Each change of an endpoint's assessed status between consecutive probes."""
     assessed = assess_columns(_history(observations), AuditSettings(threshold_days=threshold_days))
     rows = assessed.select(ENDPOINT, *PROBE_ORDER, "cert_status")
-    scanned = ordered_scan(rows, ENDPOINT, PROBE_ORDER, ["cert_status"])
+    scanned = ordered_scan(rows, ENDPOINT, PROBE_ORDER, ["cert_status"], widths=_widths(observations))
     changed = scanned.where(F.col("_prev").isNotNull() & (F.col("_prev.cert_status") != F.col("cert_status")))
     return changed.select(
         *_endpoint_columns(),
@@ -166,7 +179,7 @@ def renewal_events(observations: DataFrame) -> DataFrame:
     ok = _history(observations).where(F.col("error").isNull())
     ok = ok.select(ENDPOINT, *PROBE_ORDER, parse_cert_time("not_after").alias("_na"))
     ok = ok.where(F.col("_na").isNotNull())
-    scanned = ordered_scan(ok, ENDPOINT, PROBE_ORDER, ["_na"])
+    scanned = ordered_scan(ok, ENDPOINT, PROBE_ORDER, ["_na"], widths=_widths(observations))
     renewed = scanned.where(F.col("_prev").isNotNull() & (F.col("_na") > F.col("_prev._na")))
     return renewed.select(
         *_endpoint_columns(),
@@ -181,7 +194,9 @@ def issuer_changes(observations: DataFrame) -> DataFrame:
     """Each change of issuer organization between an endpoint's consecutive good probes."""
     ok = _history(observations).where(F.col("error").isNull())
     ok = ok.select(ENDPOINT, *PROBE_ORDER, issuer_organization("issuer").alias("cert_issuer"))
-    scanned = ordered_scan(ok, ENDPOINT, [*PROBE_ORDER, "cert_issuer"], ["cert_issuer"])
+    scanned = ordered_scan(
+        ok, ENDPOINT, [*PROBE_ORDER, "cert_issuer"], ["cert_issuer"], widths=_widths(observations)
+    )
     changed = scanned.where(
         F.col("_prev").isNotNull() & ~F.col("cert_issuer").eqNullSafe(F.col("_prev.cert_issuer"))
     )
@@ -204,7 +219,12 @@ def failure_episodes(observations: DataFrame) -> DataFrame:
         ENDPOINT, "hostname", *PROBE_ORDER, F.col("error").isNotNull().alias("_fail")
     )
     scanned = ordered_scan(
-        rows, ENDPOINT, PROBE_ORDER, ["observed_at", "_fail"], running={"_succ": ~F.col("_fail")}
+        rows,
+        ENDPOINT,
+        PROBE_ORDER,
+        ["observed_at", "_fail"],
+        widths=_widths(observations),
+        running={"_succ": ~F.col("_fail")},
     )
     failures = with_error_class(scanned.where(F.col("_fail")), name="_c").withColumns(
         {
