@@ -17,7 +17,7 @@ from certwatch.sources.store import RunHistory, SnapshotTable, work_root
 from certwatch.streaming.resumable_probe import ResumableProbe
 from certwatch.sources.tables import AUDIT_RESULTS, ENDPOINTS, HANDSHAKES, OBSERVATIONS, read_table
 
-# The audit's reference clock and run stamp for runs over recorded data.
+# The audit's fixed clock and run stamp for runs over recorded data.
 AUDIT_CLOCK = utc(2024, 2, 1, 12, 0, 0)
 AUDIT_RUN_DATE = "2024-02-01 12:00:00"
 

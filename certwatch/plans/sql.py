@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""Expected results as SQL (DuckDB dialect): what each job returns.
 
 Each constant is a standalone query over the input tables registered as views
 under their names (endpoints, handshakes, observations, audit_results). The

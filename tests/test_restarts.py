@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from certwatch.operators.probe import RecordedResponses
-from certwatch.plans import sql as ref
+from certwatch.plans import sql as expected
 from certwatch.sources.tables import ENDPOINTS, HANDSHAKES, read_table
 from certwatch.streaming import jobs
 from certwatch.streaming.resumable_probe import ResumableProbe
@@ -21,9 +21,9 @@ def test_probe_stops_and_resumes_without_loss_or_repeats(spark, sf001, scratch_d
     assert not run.is_complete()
     done = run.run(sf001, transport, pattern=f"{ENDPOINTS}.parquet")
     assert run.is_complete()
-    assert_same(done, ref.PROBE_ENDPOINTS, sf001)
+    assert_same(done, expected.PROBE_ENDPOINTS, sf001)
     again = ResumableProbe(spark, f"{scratch_dir}/probe", slices=6).run(sf001, transport, pattern=f"{ENDPOINTS}.parquet")
-    assert_same(again, ref.PROBE_ENDPOINTS, sf001)
+    assert_same(again, expected.PROBE_ENDPOINTS, sf001)
 
 
 def _feed(data_dir: str, folder: str, parts: int):
@@ -48,22 +48,22 @@ def _restart_each_file(spark, data_dir, scratch_dir, job):
 
 def test_streaming_endpoint_status_across_restarts(spark, sf0001, scratch_dir):
     result = _restart_each_file(spark, sf0001, scratch_dir, jobs.endpoint_status)
-    assert_same(result, ref.STREAMING_ENDPOINT_STATUS, sf0001)
+    assert_same(result, expected.STREAMING_ENDPOINT_STATUS, sf0001)
 
 
 def test_streaming_dedupe_across_restarts(spark, sf0001, scratch_dir):
     result = _restart_each_file(spark, sf0001, scratch_dir, jobs.dedupe)
-    assert_same(result, ref.STREAMING_DEDUPE_OBSERVATIONS, sf0001)
+    assert_same(result, expected.STREAMING_DEDUPE_OBSERVATIONS, sf0001)
 
 
 def test_streaming_alerts_across_restarts(spark, sf0001, scratch_dir):
     result = _restart_each_file(spark, sf0001, scratch_dir, jobs.expiry_alerts)
-    assert_same(result, ref.STREAMING_EXPIRY_ALERTS, sf0001)
+    assert_same(result, expected.STREAMING_EXPIRY_ALERTS, sf0001)
 
 
 def test_streaming_hourly_counts_across_restarts(spark, sf0001, scratch_dir):
     result = _restart_each_file(spark, sf0001, scratch_dir, jobs.hourly_failure_counts)
-    assert_same(result, ref.STREAMING_HOURLY_FAILURE_COUNTS, sf0001)
+    assert_same(result, expected.STREAMING_HOURLY_FAILURE_COUNTS, sf0001)
 
 
 def test_streaming_in_many_small_batches(spark, sf0001, scratch_dir):
@@ -72,7 +72,7 @@ def test_streaming_in_many_small_batches(spark, sf0001, scratch_dir):
         pass
     target = jobs.StreamTarget(checkpoint=f"{scratch_dir}/ck", output=f"{scratch_dir}/out")
     result = jobs.dedupe(spark, probe_log_stream(spark, folder, files_per_batch=1), target)
-    assert_same(result, ref.STREAMING_DEDUPE_OBSERVATIONS, sf0001)
+    assert_same(result, expected.STREAMING_DEDUPE_OBSERVATIONS, sf0001)
 
 
 def test_appending_the_same_run_twice_keeps_one_copy(spark, sf0001):
@@ -82,4 +82,4 @@ def test_appending_the_same_run_twice_keeps_one_copy(spark, sf0001):
     rows = sorted(map(repr, first.collect()))
     second = audit.append_run_to_history(spark, sf0001)
     assert sorted(map(repr, second.collect())) == rows
-    assert_same(second, ref.APPEND_RUN_TO_HISTORY, sf0001)
+    assert_same(second, expected.APPEND_RUN_TO_HISTORY, sf0001)
