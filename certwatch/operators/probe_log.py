@@ -19,6 +19,7 @@ from certwatch.functions.errors import with_error_class
 from certwatch.functions.names import issuer_organization
 from certwatch.functions.validity import days_until, parse_cert_time, timestamp_literal, utc_date
 from certwatch.operators.assess import assess_columns
+from certwatch.operators.columns import evaluate_once
 from certwatch.operators.keys import ENDPOINT, endpoint_key, with_endpoint
 from certwatch.operators.sequence import (
     DEFAULT_BUCKET_SECONDS,
@@ -52,9 +53,15 @@ def latest_successes(observations: DataFrame, *columns: str, parsable_not_after:
     """Each endpoint's newest observation with a NULL error (optionally a parsable not_after)."""
     ok = observations.where(F.col("error").isNull())
     ok = ok.select("hostname", "port", "observed_at", "received_at", *columns)
-    if parsable_not_after:
-        ok = ok.withColumn("_not_after", parse_cert_time("not_after")).where(F.col("_not_after").isNotNull())
-    return latest_per_key(with_endpoint(ok), ENDPOINT, NEWEST_FIRST)
+    if not parsable_not_after:
+        return latest_per_key(with_endpoint(ok), ENDPOINT, NEWEST_FIRST)
+    # Rows whose not_after does not parse get no position, so max_by skips them.
+    # Filtering them out first would make the optimizer parse every text twice.
+    parsed = with_endpoint(ok.withColumn("_not_after", parse_cert_time("not_after")))
+    payload = [c for c in parsed.columns if c != ENDPOINT]
+    position = F.when(F.col("_not_after").isNotNull(), F.struct(*[F.col(c) for c in NEWEST_FIRST]))
+    picked = parsed.groupBy(ENDPOINT).agg(F.max_by(F.struct(*payload), position).alias("_row"))
+    return picked.where(F.col("_row").isNotNull()).select("_row.*")
 
 
 def expiry_calendar(observations: DataFrame, clock: datetime, window_days: int = DEFAULT_THRESHOLD_DAYS) -> DataFrame:
@@ -135,7 +142,7 @@ def approx_distinct_endpoints_per_issuer(observations: DataFrame, relative_sd: f
 
 def approx_days_to_expiry_quantiles(observations: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of days left per issuer, over all good probes."""
-    ok = observations.where(F.col("error").isNull()).withColumn("_na", parse_cert_time("not_after"))
+    ok = evaluate_once(observations.where(F.col("error").isNull()), {"_na": parse_cert_time("not_after")})
     days = ok.where(F.col("_na").isNotNull()).select(
         issuer_organization("issuer").alias("cert_issuer"), days_until("_na", "observed_at").alias("_days")
     )
@@ -177,7 +184,7 @@ def status_transitions(observations: DataFrame, threshold_days: int = DEFAULT_TH
 def renewal_events(observations: DataFrame) -> DataFrame:
     """Probes whose certificate expires later than the endpoint's previous good certificate."""
     ok = _history(observations).where(F.col("error").isNull())
-    ok = ok.select(ENDPOINT, *PROBE_ORDER, parse_cert_time("not_after").alias("_na"))
+    ok = evaluate_once(ok.select(ENDPOINT, *PROBE_ORDER), {"_na": parse_cert_time("not_after")})
     ok = ok.where(F.col("_na").isNotNull())
     scanned = ordered_scan(ok, ENDPOINT, PROBE_ORDER, ["_na"], widths=_widths(observations))
     renewed = scanned.where(F.col("_prev").isNotNull() & (F.col("_na") > F.col("_prev._na")))
@@ -254,27 +261,29 @@ def certificate_lifetimes(observations: DataFrame, max_days: int = MAX_PUBLIC_LI
 
     A certificate is identified by issuer, serial number and both validity bounds.
     """
-    ok = observations.where(F.col("error").isNull()).select(
-        "hostname",
-        "port",
-        "serial_number",
-        issuer_organization("issuer").alias("cert_issuer"),
-        parse_cert_time("not_before").alias("_nb"),
-        parse_cert_time("not_after").alias("_na"),
+    ok = evaluate_once(
+        observations.where(F.col("error").isNull()).select("hostname", "port", "serial_number", "issuer", "not_before", "not_after"),
+        {
+            "cert_issuer": issuer_organization("issuer"),
+            "_nb": parse_cert_time("not_before"),
+            "_na": parse_cert_time("not_after"),
+        },
     )
     ok = ok.where(F.col("_nb").isNotNull() & F.col("_na").isNotNull())
-    certs = ok.select(
-        "cert_issuer", "serial_number", "_nb", "_na", days_until("_na", "_nb").alias("_days")
-    ).distinct()
-    per_cert = certs.groupBy("cert_issuer").agg(
-        F.count(F.lit(1)).alias("certificates"),
+    rows = ok.select(
+        "cert_issuer",
+        F.struct("serial_number", "_nb", "_na").alias("_cert"),
+        endpoint_key().alias(ENDPOINT),
+        days_until("_na", "_nb").alias("_days"),
+    )
+    # One aggregate: the lifetime is a function of the certificate, so its
+    # extremes over rows equal those over distinct certificates.
+    return rows.groupBy("cert_issuer").agg(
+        F.count_distinct("_cert").alias("certificates"),
+        F.count_distinct(ENDPOINT).alias("endpoints"),
         F.min("_days").alias("min_lifetime_days"),
         F.max("_days").alias("max_lifetime_days"),
-        F.count_if(F.col("_days") > max_days).alias("long_lived"),
-    )
-    per_endpoint = ok.groupBy("cert_issuer").agg(F.count_distinct(endpoint_key()).alias("endpoints"))
-    return per_cert.join(per_endpoint, "cert_issuer").select(
-        "cert_issuer", "certificates", "endpoints", "min_lifetime_days", "max_lifetime_days", "long_lived"
+        F.count_distinct(F.when(F.col("_days") > F.lit(max_days), F.col("_cert"))).alias("long_lived"),
     )
 
 

@@ -17,6 +17,7 @@ from certwatch.functions.validity import (
     utc_date_text,
 )
 from certwatch.operators import findings
+from certwatch.operators.columns import evaluate_once
 from certwatch.sources.tables import AUDIT_RESULTS, ENDPOINTS, OBSERVATIONS, read_table
 
 
@@ -64,7 +65,7 @@ def parse_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_not_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = _successes(spark, data_dir).withColumn("_not_after", parse_cert_time("not_after"))
+    parsed = evaluate_once(_successes(spark, data_dir), {"_not_after": parse_cert_time("not_after")})
     return parsed.where(F.col("_not_after").isNotNull())
 
 
@@ -105,8 +106,8 @@ def extract_subject(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC calendar dates of both bounds, for probes where both parse."""
-    parsed = _successes(spark, data_dir).withColumns(
-        {"_nb": parse_cert_time("not_before"), "_na": parse_cert_time("not_after")}
+    parsed = evaluate_once(
+        _successes(spark, data_dir), {"_nb": parse_cert_time("not_before"), "_na": parse_cert_time("not_after")}
     )
     return parsed.where(F.col("_nb").isNotNull() & F.col("_na").isNotNull()).select(
         "hostname",

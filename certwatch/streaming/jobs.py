@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from certwatch.config import DEFAULT_THRESHOLD_DAYS, AuditSettings
 from certwatch.functions.errors import EXPIRED_LABEL, with_error_class
 from certwatch.functions.validity import days_until, expiry_status, parse_cert_time
+from certwatch.operators.columns import evaluate_once
 from certwatch.operators.keys import ENDPOINT, with_endpoint
 from certwatch.operators.state import assessed_state_rows, merge_into
 from certwatch.sources.store import BatchLog, SnapshotTable
@@ -148,10 +149,11 @@ def expiry_alerts(spark: SparkSession, stream: DataFrame, target: StreamTarget,
     join against the alerts table, and the batch's new alerts are committed
     once under its batch id.
     """
-    na = parse_cert_time("not_after")
+    parsed = evaluate_once(stream.where(F.col("error").isNull()), {"_na": parse_cert_time("not_after")})
+    na = F.col("_na")
     days = days_until(na, "observed_at")
     status = expiry_status(na, "observed_at", days, threshold_days)
-    certificates = stream.where(F.col("error").isNull() & na.isNotNull()).select(
+    certificates = parsed.where(na.isNotNull()).select(
         F.lit("certificate").alias("alert_kind"),
         "hostname",
         "port",
