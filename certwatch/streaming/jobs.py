@@ -85,25 +85,44 @@ def hourly_failure_counts(spark: SparkSession, stream: DataFrame, target: Stream
     allowed lateness plus an allowance for rows stamped slightly before they
     were observed, so no included row is dropped while state for old hours is
     released.
+
+    Two tables are kept. ``target.output`` holds every window's current count
+    (updated by an idempotent merge) and is returned. ``<output>/final`` gets
+    each window once, when it is final: arrivals come in received_at order, so
+    once the latest arrival is seven hours past a window's start (one hour of
+    window, six of lateness) no included row can still reach it.
     """
     table = SnapshotTable(spark, target.output)
+    final = BatchLog(spark, f"{target.output}/final")
     lag = F.unix_micros("received_at") - F.unix_micros("observed_at")
     failures = stream.where(F.col("error").isNotNull() & (lag <= F.lit(LATENESS_MICROS)))
     counts = (
         with_error_class(failures.withWatermark("observed_at", watermark_delay), name="_c")
         .groupBy(F.window("observed_at", "1 hour").alias("w"), F.col("_c.issue_category").alias("issue_category"))
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .select(F.col("w.start").alias("window_start"), "issue_category", "failures")
+        .agg(F.count(F.lit(1)).alias("failures"), F.max("received_at").alias("_arrived"))
+        .select(F.col("w.start").alias("window_start"), "issue_category", "failures", "_arrived")
     )
+    keys = ["window_start", "issue_category"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.exists():
             batch = table.read().unionByName(batch)
         # Counts only grow, so the greatest count per window and category is the current one.
-        table.write(batch.groupBy("window_start", "issue_category").agg(F.max("failures").alias("failures")))
+        merged = table.write(batch.groupBy(*keys).agg(F.max("failures").alias("failures"), F.max("_arrived").alias("_arrived")))
+        frontier = merged.select(F.max("_arrived")).scalar()
+        done = F.unix_micros("window_start") + F.lit(LATENESS_MICROS + 3600 * 1_000_000) <= F.unix_micros(frontier)
+        closed = merged.where(done).select(*keys, "failures")
+        written = final.read(closed.schema).select(*keys)
+        final.append(closed.join(written, keys, "left_anti"), batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(merge), target.checkpoint)
-    return table.read()
+    return table.read().select(*keys, "failures")
+
+
+def final_hourly_failure_counts(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """The windows :func:`hourly_failure_counts` has written as final, each once."""
+    schema = "window_start timestamp, issue_category string, failures bigint"
+    return BatchLog(spark, f"{target.output}/final").read(schema)
 
 
 def _probe_json(df: DataFrame) -> F.Column:

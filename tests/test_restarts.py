@@ -83,3 +83,15 @@ def test_appending_the_same_run_twice_keeps_one_copy(spark, sf0001):
     second = audit.append_run_to_history(spark, sf0001)
     assert sorted(map(repr, second.collect())) == rows
     assert_same(second, expected.APPEND_RUN_TO_HISTORY, sf0001)
+
+
+def test_hourly_windows_are_written_once_when_final(spark, sf0001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    result = _restart_each_file(spark, sf0001, scratch_dir, jobs.hourly_failure_counts)
+    target = jobs.StreamTarget(checkpoint=f"{scratch_dir}/ck", output=f"{scratch_dir}/out")
+    final = jobs.final_hourly_failure_counts(spark, target)
+    keys = ["window_start", "issue_category"]
+    assert final.groupBy(*keys).count().where(F.col("count") > 1).count() == 0
+    assert final.join(result, [*keys, "failures"], "left_anti").count() == 0
+    assert final.count() > 0
