@@ -1,16 +1,19 @@
 """Results tables that change only by atomic commits.
 
 A table is a folder holding data folders written by ordinary Spark jobs and a
-commit log under ``_log``. One job writes to a table at a time. A data folder becomes part of the table only when a
-log entry naming it is appended, and the entry is itself written by a Spark job,
-so a job stopped half way leaves nothing visible. Nothing is ever deleted:
+commit log under ``_log``. One job writes to a table at a time. A data folder
+becomes part of the table only when a log entry naming it is appended, and the
+entry is itself written by a Spark job, so a job stopped half way leaves
+nothing visible. Nothing is ever deleted:
 
 * :class:`SnapshotTable` - each write replaces the table's rows and schema
   (the latest committed version is the table).
 * :class:`RunHistory` - each write adds one or more whole runs; a run written
   again replaces its earlier rows as a whole.
+* :class:`BatchLog` - each streaming micro-batch appends its rows at most once.
 
-The log is tiny (one row per commit), so reading it to the driver is cheap.
+The log holds one small row per commit, so reading it to the driver is cheap;
+it grows by one file per commit.
 """
 
 from __future__ import annotations
