@@ -32,7 +32,8 @@ def parse_cert_time(text: Column | str) -> Column:
     month = F.array_position(
         F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(F.get(parts, 0))
     ).cast("int")
-    year = F.get(parts, 5).cast("int")
+    # try_cast: these also feed the guard below, which must not raise on junk text.
+    year = F.get(parts, 5).try_cast("int")
     stamp = F.try_make_timestamp(
         year,
         month,

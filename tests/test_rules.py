@@ -79,13 +79,15 @@ def test_dates_do_not_depend_on_session_zone(spark, zone):
         texts = ["Jun 15 12:00:00 2025 GMT", "Jun  5 01:02:03 2025 GMT", "Dec 31 23:59:59 9999 GMT",
                  "jun  5 01:02:03 2025 gmt", "Feb 30 00:00:00 2025 GMT", "junk", None,
                  "2025-06-15T12:00:00Z", "Jun 15 24:00:00 2025 GMT", "Jun 15 12:00:60 2025 GMT",
-                 "Jun  5 01:02:03  2025   GMT", " Jun 15 12:00:00 2025 GMT", "Jun 15 1:00:00 2025 GMT"]
+                 "Jun  5 01:02:03  2025   GMT", " Jun 15 12:00:00 2025 GMT", "Jun 15 1:00:00 2025 GMT",
+                 "Jun 15 12:00:00 abcd GMT", "a b c d e f g", "Jun 00 12:00:00 2025 GMT", "Feb 29 12:00:00 2024 GMT"]
         df = spark.createDataFrame([(t,) for t in texts], "t string")
         rows = df.select(
             utc_date_text(parse_cert_time("t")).alias("d"), F.unix_seconds(parse_cert_time("t")).alias("s")
         ).collect()
         assert [r.d for r in rows] == ["2025-06-15", "2025-06-05", "9999-12-31", "2025-06-05",
-                                       None, None, None, None, None, None, "2025-06-05", None, None]
+                                       None, None, None, None, None, None, "2025-06-05", None, None,
+                                       None, None, None, "2024-02-29"]
         assert rows[1].s == int(datetime(2025, 6, 5, 1, 2, 3, tzinfo=timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
