@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from certwatch.config import DEFAULT_THRESHOLD_DAYS, AuditSettings
 from certwatch.functions.errors import with_error_class
-from certwatch.functions.names import issuer_organization
+from certwatch.functions.names import issuer_organization, subject_common_name
 from certwatch.functions.validity import days_until, parse_cert_time, timestamp_literal, utc_date
 from certwatch.operators.assess import assess_columns
 from certwatch.operators.columns import evaluate_once
@@ -295,3 +295,25 @@ def stale_endpoints(observations: DataFrame, clock: datetime, max_age_hours: int
     return latest.where(age > F.lit(max_age_hours * 3_600_000_000)).select(
         "hostname", "port", "last_observed_at", hours.alias("hours_since")
     )
+
+
+def hostname_mismatches(observations: DataFrame) -> DataFrame:
+    """Endpoints whose latest successful probe shows a subject common name that does
+    not cover the probed hostname.
+
+    The handshake verifies names against the alternative names too, so these
+    probes succeeded; the report finds certificates whose main name no longer
+    describes the endpoint. Names compare case-insensitively; ``*.rest`` covers
+    exactly one extra leading label of ``rest``; a subject without a common
+    name is listed with ``N/A``.
+    """
+    latest = latest_successes(observations, "subject")
+    named = latest.select(
+        "hostname", "port", "observed_at", subject_common_name("subject").alias("cert_subject")
+    )
+    host, name = F.lower(F.col("hostname")), F.lower(F.col("cert_subject"))
+    # Everything after the hostname's first label; empty when it has only one label.
+    parent = F.regexp_extract(host, r"(?s)\A[^.]+\.(.+)\z", 1)
+    wildcard = name.startswith("*.") & (parent != "") & (parent == F.substring(name, 3, 1 << 20))
+    covered = (host == name) | wildcard
+    return named.where(~F.coalesce(covered, F.lit(False)))

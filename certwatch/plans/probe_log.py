@@ -72,3 +72,7 @@ def certificate_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return probe_log.stale_endpoints(_observations(spark, data_dir), AUDIT_CLOCK)
+
+
+def endpoint_hostname_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return probe_log.hostname_mismatches(_observations(spark, data_dir))

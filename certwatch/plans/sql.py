@@ -503,3 +503,16 @@ SELECT hostname, port, last_observed_at,
 FROM (SELECT hostname, port, max(observed_at) AS last_observed_at FROM observations GROUP BY hostname, port)
 WHERE epoch_us(TIMESTAMPTZ '2024-02-01 12:00:00+00') - epoch_us(last_observed_at) > 86400000000
 """
+
+ENDPOINT_HOSTNAME_MISMATCH = f"""
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY hostname, port {_NEWEST}) AS rn FROM observations WHERE error IS NULL
+), named AS (
+  SELECT hostname, port, observed_at, {_dn('subject', 'commonName')} AS cert_subject,
+         regexp_extract(lower(hostname), '(?s)\\A[^.]+\\.(.+)\\z', 1) AS parent
+  FROM latest WHERE rn = 1
+)
+SELECT hostname, port, observed_at, cert_subject FROM named
+WHERE NOT coalesce(lower(hostname) = lower(cert_subject)
+   OR (starts_with(lower(cert_subject), '*.') AND parent <> '' AND parent = substr(lower(cert_subject), 3)), false)
+"""

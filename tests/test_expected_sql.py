@@ -50,6 +50,7 @@ CASES = [
     ("failure_episodes", probe_log.failure_episodes, expected.FAILURE_EPISODES),
     ("certificate_lifetimes", probe_log.certificate_lifetimes, expected.CERTIFICATE_LIFETIMES),
     ("stale_endpoints", probe_log.stale_endpoints, expected.STALE_ENDPOINTS),
+    ("endpoint_hostname_mismatch", probe_log.endpoint_hostname_mismatch, expected.ENDPOINT_HOSTNAME_MISMATCH),
     ("duplicate_inventory_entries", inventory.duplicate_inventory_entries, expected.DUPLICATE_INVENTORY_ENTRIES),
     ("inventory_quarantine", inventory.inventory_quarantine, expected.INVENTORY_QUARANTINE),
     ("endpoints_never_observed", inventory.endpoints_never_observed, expected.ENDPOINTS_NEVER_OBSERVED),
