@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certwatch.config import AuditSettings
+from certwatch.config import DN_TYPE, AuditSettings
 from certwatch.operators.assess import assess_columns
 from certwatch.operators.keys import ENDPOINT, with_endpoint
 from certwatch.operators.sequence import latest_per_key
@@ -29,9 +29,20 @@ STATE_COLUMNS = [
 ]
 
 
+# The observation columns a state row depends on; names of issuer and subject are not kept.
+STATE_INPUTS = ["hostname", "port", "observed_at", "received_at", "not_before", "not_after", "error"]
+
+
 def assessed_state_rows(observations: DataFrame, settings: AuditSettings = AuditSettings()) -> DataFrame:
-    """Observations reduced to state rows, each judged at its own observed_at."""
-    return assess_columns(observations, settings).select(*STATE_COLUMNS)
+    """Observations reduced to state rows, each judged at its own observed_at.
+
+    Only :data:`STATE_INPUTS` are read; the distinguished names, which no state
+    column uses, enter the assessment as typed NULLs so they are never shuffled.
+    """
+    narrow = observations.select(*STATE_INPUTS).withColumns(
+        {"issuer": F.lit(None).cast(DN_TYPE), "subject": F.lit(None).cast(DN_TYPE)}
+    )
+    return assess_columns(narrow, settings).select(*STATE_COLUMNS)
 
 
 def newest(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from certwatch.functions.errors import EXPIRED_LABEL, with_error_class
 from certwatch.functions.validity import days_until, expiry_status, parse_cert_time
 from certwatch.operators.columns import evaluate_once
 from certwatch.operators.keys import ENDPOINT, with_endpoint
-from certwatch.operators.state import assessed_state_rows, merge_into
+from certwatch.operators.state import STATE_INPUTS, assessed_state_rows, merge_into
 from certwatch.sources.store import BatchLog, SnapshotTable
 from certwatch.streaming.first_arrival import first_arrival
 
@@ -59,13 +59,14 @@ def endpoint_status(spark: SparkSession, stream: DataFrame, target: StreamTarget
     """Maintain one status row per endpoint; a late row never replaces a newer one.
 
     A streaming aggregation keeps, per endpoint, the newest observation (by
-    observed_at, then received_at) in the state store; each micro-batch's
-    updated endpoints are assessed and merged into the status table.
+    observed_at, then received_at; only the columns the status depends on) in
+    the state store; each micro-batch's updated endpoints are assessed and
+    merged into the status table.
     """
     table = SnapshotTable(spark, target.output)
-    keyed = with_endpoint(stream.select(*OBSERVATION_COLUMNS))
+    keyed = with_endpoint(stream.select(*STATE_INPUTS))
     newest = keyed.groupBy(ENDPOINT).agg(
-        F.max_by(F.struct(*OBSERVATION_COLUMNS), F.struct("observed_at", "received_at")).alias("_row")
+        F.max_by(F.struct(*STATE_INPUTS), F.struct("observed_at", "received_at")).alias("_row")
     )
     settings = AuditSettings(threshold_days=threshold_days)
 
