@@ -13,6 +13,7 @@ SCHEMA = (
 
 
 def _row(host, common_name, port=443, error=None):
+    """A made-up successful (or failed) probe row."""
     subject = None if common_name is None else [[{"key": "commonName", "value": common_name}]]
     return (host, port, T, T, 1, None, None, "x", "y", None, subject, error)
 

@@ -10,6 +10,7 @@ HS_SCHEMA = (
     "issuer array<array<struct<key:string,value:string>>>, subject array<array<struct<key:string,value:string>>>, "
     "error string"
 )
+# Recorded responses and certificates below are made up for the test.
 T0 = datetime(2024, 2, 1, 11, 0, tzinfo=timezone.utc)
 T1 = datetime(2024, 2, 1, 11, 1, tzinfo=timezone.utc)
 ISSUER = [[{"key": "organizationName", "value": "Made-up CA"}]]

@@ -5,6 +5,7 @@ from certwatch.operators import findings, report
 
 
 def _row(host, status, category, run, port=443, message=""):
+    """A made-up stored result row."""
     return (host, port, status is not None and category == "SSL_CERT_OK", "N/A", "N/A", "N/A", "N/A", None,
             status, category, message, "NO_ALERT", run)
 

@@ -12,6 +12,7 @@ from certwatch.functions.hostname import is_valid_hostname
 from certwatch.functions.names import issuer_organization, subject_common_name
 from certwatch.functions.validity import days_until, expiry_status, parse_cert_time, utc_date_text
 
+# Host names made up for the test, some malformed on purpose.
 LABEL63 = "a" * 63
 NAME253 = ".".join(["a" * 63, "b" * 63, "c" * 63, "d" * 61])
 
@@ -33,6 +34,7 @@ def test_validate_hostname(spark, name, expected):
     assert df.select(is_valid_hostname("h")).first()[0] is expected
 
 
+# Error texts made up for the test, shaped like the messages a TLS client raises.
 V = "[SSL: CERTIFICATE_VERIFY_FAILED] certificate verify failed: "
 ERRORS = [
     ("[Errno -2] Name or service not known", "DATA_INPUT_ERROR", "Nonexistent Domain"),
