@@ -13,7 +13,7 @@ from certwatch.streaming import jobs
 from certwatch.streaming.source import probe_log_stream
 
 # Width of the arrival batches merged one after another into the state table.
-STATE_BATCH_SECONDS = 7 * 86400
+STATE_BATCH_SECONDS = 30 * 86400
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
