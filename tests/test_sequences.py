@@ -3,6 +3,8 @@
 import random
 from datetime import datetime, timedelta, timezone
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from certwatch.operators.keys import ENDPOINT, with_endpoint
@@ -83,3 +85,26 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         assert snapshot() == before
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+KEYS = [("k.example", 443), (None, 443), ("k.example", None), ("other.example", 8443)]
+events = st.lists(
+    st.tuples(st.integers(0, len(KEYS) - 1), st.integers(0, 20_000), st.booleans()), min_size=1, max_size=60
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(events, st.sampled_from([None, 3, 10]))
+def test_ordered_scan_property(spark, generated, target):
+    rows = [(KEYS[k][0], KEYS[k][1], START + timedelta(seconds=s), fail) for k, s, fail in generated]
+    df = spark.createDataFrame(
+        [(h, p, t, fail, i) for i, (h, p, t, fail) in enumerate(rows)],
+        "hostname string, port int, observed_at timestamp, fail boolean, id int",
+    )
+    scanned = ordered_scan(
+        with_endpoint(df), ENDPOINT, ["observed_at", "id"], ["id"], bucket_seconds=3600, target_rows=target,
+        running={"succ": ~F.col("fail")},
+    )
+    got = {r.id: (r._prev.id if r._prev else None, r._next.id if r._next else None, r.succ)
+           for r in scanned.select("id", "_prev", "_next", "succ").collect()}
+    assert got == _brute(rows)
