@@ -32,7 +32,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--threshold-days", type=int, default=DEFAULT_THRESHOLD_DAYS)
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("certwatch").getOrCreate()
+    # A batch job: no web UI unless the submitting configuration turns it on.
+    spark = SparkSession.builder.appName("certwatch").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "audit":
         folder = job_folder(spark, "cli_audit", args.data_dir)
         run = run_audit(
