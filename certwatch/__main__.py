@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--threshold-days", type=int, default=DEFAULT_THRESHOLD_DAYS)
     args = parser.parse_args(argv)
 
-    # A batch job: no web UI unless the submitting configuration turns it on.
+    # A batch job: it starts its own session without the web UI.
     spark = SparkSession.builder.appName("certwatch").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "audit":
         folder = job_folder(spark, "cli_audit", args.data_dir)
