@@ -38,3 +38,12 @@ def test_run_history_replaces_whole_runs(spark, scratch_dir):
     history.add_runs(redo, ["r2"])
     rows = sorted(tuple(r) for r in history.read().orderBy(F.col("hostname")).collect())
     assert rows == [("a", "r1"), ("a", "r1"), ("c", "r3"), ("d", "r2")]
+
+
+def test_a_stopped_history_append_leaves_no_partial_run(spark, scratch_dir):
+    history = RunHistory(spark, f"{scratch_dir}/h")
+    history.add_runs(spark.createDataFrame([("a", "r1")], "hostname string, run_date string"), ["r1"])
+    # An append that stopped after writing its data but before its commit entry.
+    partial = spark.createDataFrame([("b", "r2"), ("c", "r1")], "hostname string, run_date string")
+    partial.write.parquet(CommitLog(spark, f"{scratch_dir}/h").new_data_path())
+    assert [tuple(r) for r in history.read().collect()] == [("a", "r1")]
