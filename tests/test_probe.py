@@ -133,3 +133,36 @@ def test_live_transport_runs_in_executors_and_never_fails(spark):
                       ("good.example", ""), ("good.example", ""), ("good.example", "no address")]
     good = [r for r in got if r.error is None][0]
     assert good.issuer[1][0]["value"] == "Made-up CA" and good.attempts == 1
+
+
+def test_live_transport_through_the_whole_audit(spark, scratch_dir):
+    from certwatch.config import AuditSettings, utc
+    from certwatch.operators.pipeline import run_audit
+    from certwatch.sources.store import SnapshotTable
+
+    # A made-up fleet: one good endpoint, one refusing, one expired, one malformed name.
+    def connect(hostname, port, timeout):
+        if hostname == "good.example":
+            return CERT, "192.0.2.10"
+        if hostname == "expired.example":
+            raise OSError("[SSL: CERTIFICATE_VERIFY_FAILED] certificate verify failed: certificate has expired")
+        raise OSError("[Errno 111] Connection refused")
+
+    hosts = spark.createDataFrame(
+        [("good.example", 443), ("down.example", 443), ("expired.example", 443), ("bad_name.example", 443)],
+        "hostname string, port int",
+    )
+    run = run_audit(
+        hosts,
+        LiveTls(connect=connect, partitions=2, concurrency=2),
+        AuditSettings(clock=utc(2025, 5, 20), run_date="2025-05-20 00:00:00"),
+        SnapshotTable(spark, f"{scratch_dir}/observations"),
+        SnapshotTable(spark, f"{scratch_dir}/results"),
+    )
+    results = {r.hostname: r for r in run.results.collect()}
+    assert results["good.example"].cert_status == "expiring soon" and results["good.example"].days_to_expiry == 16
+    assert results["down.example"].issue_category == "NETWORK_ERROR"
+    assert results["expired.example"].cert_status == "expired"
+    assert results["bad_name.example"].issue_category == "DATA_INPUT_ERROR"
+    summary = run.summary.first()
+    assert (summary.expired, summary.expiring_soon, summary.invalid) == (1, 1, 2)
