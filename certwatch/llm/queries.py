@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certwatch.llm import near_duplicates, personal_data, quality, sharding, url_rules
+from certwatch.llm import near_duplicates, personal_data, quality, sharding, subwords, token_files, url_rules
+from certwatch.llm.staging import new_folder
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +59,16 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one to keep."""
     groups = near_duplicates.near_duplicate_groups(documents(spark, folder))
     return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def token_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the token ids of all documents and reports on each from the files."""
+    path = new_folder(spark, "tokens")
+    token_files.write_tokens(documents(spark, folder), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    return token_files.with_checksum(token_files.read_tokens(spark, path))
+
+
+def subword_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodes all documents, decodes their ids, and gives digests of both."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return subwords.with_digests(subwords.decode_corpus(subwords.encode_corpus(documents(spark, folder), ranks), ranks))

@@ -106,6 +106,22 @@ class Texts:
         first = np.flatnonzero(starts)
         return first, np.flatnonzero(ends) + 1, np.searchsorted(first, self.offsets)
 
+    def units(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cuts the texts before white space; returns starts, ends, and the number of units before each text.
+
+        A unit is a run of white space and the word after it. A split into tokens that never
+        lets one reach from a word into the white space behind it gives the same tokens for each unit alone.
+        There is no cut after control characters or code points that may be white space beyond ASCII.
+        """
+        data = self.data
+        inside = IS_WORD[data]
+        cuts = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
+        last, second, third = data[cuts - 1], data[np.maximum(cuts - 2, 0)], data[np.maximum(cuts - 3, 0)]
+        wide = (third >= 0xE1) & (third <= 0xE3) & ((second == 0x9A) | (second == 0x80) | (second == 0x81) | (second == 0xA0))
+        cuts = cuts[(last >= 0x20) & (second != 0xC2) & ~wide]
+        starts = np.union1d(cuts, self.offsets[:-1][np.diff(self.offsets) > 0])
+        return starts, np.append(starts[1:], len(data)) if len(starts) else starts, np.searchsorted(starts, self.offsets)
+
 
 def per_group(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(flags) + 1, np.int64)
@@ -133,3 +149,9 @@ def whole_windows(word_offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.n
     rows = np.repeat(np.arange(len(counts)), counts)
     before = np.cumsum(counts) - counts
     return np.arange(counts.sum()) - before[rows] + word_offsets[:-1][rows], rows
+
+
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indexes start, start + 1, ... of each range, one range after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
