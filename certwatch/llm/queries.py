@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certwatch.llm import near_duplicates, personal_data, quality, sharding, subwords, token_files, url_rules
+from certwatch.llm import archives, contamination, near_duplicates, personal_data, quality, sharding, subwords, token_files, url_rules
 from certwatch.llm.staging import new_folder
 
 
@@ -72,3 +72,15 @@ def subword_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes all documents, decodes their ids, and gives digests of both."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return subwords.with_digests(subwords.decode_corpus(subwords.encode_corpus(documents(spark, folder), ranks), ranks))
+
+
+def page_archive_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives all crawled pages and reports on each record read back."""
+    crawled = pages(spark, folder).select("page_id", "url", F.col("html").cast("string").cast("binary").alias("payload"))
+    written = archives.write_archives(crawled, new_folder(spark, "warc"))
+    return archives.read_archives(written).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, whole or slightly changed."""
+    return contamination.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
