@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certwatch.llm import archives, contamination, near_duplicates, personal_data, quality, sharding, subwords, token_files, url_rules
+from certwatch.llm import archives, contamination, near_duplicates, personal_data, quality, repeats, sharding, subwords, token_files, url_rules
 from certwatch.llm.staging import new_folder
 
 
@@ -84,3 +84,12 @@ def page_archive_report(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, whole or slightly changed."""
     return contamination.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when passages that stand earlier in the corpus are removed."""
+    cleaned = repeats.remove_repeats(documents(spark, folder))
+    return cleaned.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("remaining")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("remaining", 256).alias("kept_sha256"),
+    )
