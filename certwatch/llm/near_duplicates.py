@@ -10,8 +10,10 @@ their union. The steps:
    without one of its symbols, so sets meet if any chunk differs in at most one symbol.
    By the pigeonhole principle that finds every pair whose signatures differ in at most 27 places;
    a pair at 75 % similarity is missed with a probability below one in a million.
-3. Sets that meet are compared in full. First each is compared with one other, the smallest it
-   meets; that joins most copies. Then only pairs in different groups are compared, so a large
+3. Sets that meet are compared in full. First each is compared with one other, the smallest id it
+   meets; that joins most copies. Those that met sets of another group are compared with the one among
+   them that has least of its own. Then only pairs in different groups are left, and of these only
+   pairs whose sizes and shingles found nowhere else allow for enough in common. So a large
    group of copies never becomes all pairs.
 
 Documents without words have an empty set and are linked with nothing. A null id is never
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from certwatch.llm.components import connected_components
 from certwatch.llm.staging import staged
-from certwatch.llm.textbytes import FOLDED_VALUES, Texts, mix, pieces, range_hash, whole_windows, window_hash
+from certwatch.llm.textbytes import FOLDED_VALUES, Texts, mix, pieces, range_hash, spread, whole_groups, whole_windows, window_hash
 
 WORDS = 5
 PERCENT = 75
@@ -37,8 +39,8 @@ CHUNKS, CHUNK = 14, 5
 SYMBOLS = CHUNKS * CHUNK
 #: Sets whose signatures agree in fewer symbols than this are under 75 % similar but for a chance of one in a billion.
 LEAST_AGREEMENT = 30
-#: Members of one group and bucket that are handled together.
-BLOCK = 500
+#: Pairs that a task looks at together.
+PAIRS = 1_000_000
 
 _rng = np.random.Generator(np.random.PCG64(75))
 _FLIPS = _rng.integers(1, 2**63, SYMBOLS, dtype=np.uint64)
@@ -112,15 +114,55 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
-def _pairs_across(buckets: DataFrame, groups: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no group yet, with signatures that allow for similar sets."""
-    members = buckets.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
-    mixed = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("key")
-    members = members.join(mixed, "key")
-    parts = members.groupBy("key", "group").agg((F.count("*") / BLOCK).cast("int").alias("parts"))
-    blocks = members.join(parts, ["key", "group"]).groupBy("key", "group", F.pmod(F.xxhash64("id"), F.col("parts") + 1).alias("part")).agg(F.collect_list("id").alias("ids"))
-    left, right = (blocks.select("key", F.col("group").alias(f"group_{x}"), F.col("ids").alias(f"ids_{x}")) for x in "ab")
-    pairs = left.join(right, "key").where("group_a < group_b").select(F.explode("ids_a").alias("a"), "ids_b").select("a", F.explode("ids_b").alias("b")).distinct()
+def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``key``, ``id`` and ``component`` of all buckets with sets of several groups."""
+    members = buckets.select("key", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return members.join(several.select("key"), "key")
+
+
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """``id``, ``size`` and how many of a set's shingles no other set has (``own``)."""
+    own = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+    return sets.select("id", F.size("shingles").alias("size")).join(own.groupBy("id").agg(F.count("*").alias("own")), "id", "left").fillna(0, "own")
+
+
+def _across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a bucket in different groups that may have enough in common; rows come ordered by key.
+
+    Two sets can share no more than either has besides its own shingles. At 75 % similarity that bounds the
+    other's size, so each set looks up a range of sizes. The bucket's largest group looks for nothing: the others find it.
+    """
+    for rows in whole_groups(batches, "key"):
+        keys, ids, groups, sizes, own = (rows.column(name).to_numpy() for name in ("key", "id", "component", "size", "own"))
+        sizes = sizes.astype(np.int64)
+        bucket = np.unique(keys, return_inverse=True)[1]
+        order = np.lexsort((sizes, bucket))
+        ids, groups, sizes, own, bucket = (values[order] for values in (ids, groups, sizes, own, bucket))
+        reach = (4 * sizes - 7 * own) // 3
+
+        _, kind, count = np.unique(np.stack([bucket, groups]), axis=1, return_inverse=True, return_counts=True)
+        kind = kind.ravel()
+        largest = np.zeros(bucket[-1] + 1, np.int64)
+        np.maximum.at(largest, bucket, count[kind] * (len(kind) + 1) + kind)
+        looking = np.flatnonzero(largest[bucket] % (len(kind) + 1) != kind)
+
+        scale = 2 * int(sizes.max()) + 2
+        place = bucket * scale + sizes
+        low = np.searchsorted(place, bucket[looking] * scale + (3 * sizes[looking] + 3) // 4)
+        high = np.searchsorted(place, bucket[looking] * scale + np.maximum(reach[looking], 0), "right")
+        width = np.maximum(high - low, 0)
+        portion = np.cumsum(width) // PAIRS
+        for part in np.split(np.arange(len(looking)), np.flatnonzero(np.diff(portion)) + 1):
+            a, b = np.repeat(looking[part], width[part]), spread(low[part], width[part])
+            fits = (groups[a] != groups[b]) & (sizes[a] <= reach[b])
+            a, b = ids[a[fits]], ids[b[fits]]
+            pairs = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
+            yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+
+def _agreeing(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs whose signatures allow for similar sets."""
     for x in "ab":
         pairs = pairs.join(signed.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}")), x)
     agreement = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
@@ -143,10 +185,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = staged(docs.join(met, "doc_id", "left_semi").mapInArrow(_listed, f"id {id_type}, shingles array<long>"), "sets")
     nearest = buckets.where("id <> center").groupBy(F.col("id").alias("a")).agg(F.min("center").alias("b"))
     links = staged(_links(nearest, sets), "links")
-    rest = staged(_pairs_across(buckets, connected_components(links), signed), "pairs")
-    # Equal ids or equal sets under several ids also hold a group together.
+
+    mixed = staged(_mixed(buckets, connected_components(links)), "mixed")
+    sizes = staged(_own_shingles(sets.join(mixed.select("id").distinct(), "id", "left_semi")), "sizes")
+    mixed = mixed.join(sizes, "id")
+    plainest = mixed.groupBy("key").agg(F.min(F.struct(F.col("own") / F.col("size"), "id")).alias("center"))
+    nearest = mixed.join(plainest, "key").where("id <> center.id").groupBy(F.col("id").alias("a")).agg(F.min("center").alias("center"))
+    links = staged(links.union(_links(nearest.select("a", F.col("center.id").alias("b")), sets)), "links")
+
+    mixed = _mixed(mixed, connected_components(links)).join(sizes, "id").select("key", "id", "component", "size", "own")
+    rest = mixed.repartition("key").sortWithinPartitions("key").mapInArrow(_across, f"a {id_type}, b {id_type}").distinct()
+    links = links.union(_links(_agreeing(rest, signed), sets))
+    # Equal sets under several ids also hold a group together.
     equal = members.where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    groups = connected_components(links.union(_links(rest, sets)).union(equal))
+    groups = connected_components(links.union(equal))
     return members.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

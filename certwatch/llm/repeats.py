@@ -27,12 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from certwatch.llm.staging import staged
-from certwatch.llm.textbytes import Texts, mix, pieces, powers, range_hash, spread
+from certwatch.llm.textbytes import Texts, mix, pieces, powers, range_hash, spread, whole_groups
 
 PASSAGE = 100
 ANCHOR = 24
-#: Bytes of runs that are sorted together, unless one anchor has more.
-SORTED_BYTES = 8_000_000
 
 
 def anchored_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -121,22 +119,7 @@ def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = rows.column("start").to_numpy()[run[found]] + places[found] - texts.offsets[run[found]]
         return pa.record_batch([rows.column("doc_id").take(pa.array(run[found])), pa.array(starts), pa.array(lengths, pa.int32())], ["doc_id", "start", "passages"])
 
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        anchors = batch.column("anchor").to_numpy()
-        if sum(part.nbytes for part in waiting) + batch.nbytes > SORTED_BYTES:
-            # All up to the last change of anchor is complete.
-            changes = np.flatnonzero(np.diff(anchors)) + 1
-            cut = changes[-1] if len(changes) else 0
-            if not cut and waiting and waiting[-1].column("anchor")[-1].as_py() != anchors[0]:
-                yield settled(pa.concat_batches(waiting))
-                waiting = []
-            elif cut:
-                yield settled(pa.concat_batches([*waiting, batch.slice(0, cut)]))
-                waiting, batch = [], batch.slice(cut)
-        waiting.append(batch)
-    if waiting:
-        yield settled(pa.concat_batches(waiting))
+    return map(settled, whole_groups(batches, "anchor"))
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

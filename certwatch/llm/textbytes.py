@@ -8,7 +8,7 @@ which gives the hash of any byte range from two array reads.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -67,6 +67,20 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iter
         row = stop
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, least: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """Batches ordered by ``key``, put together to about ``least`` bytes so that no key is split."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if sum(part.nbytes for part in waiting) > least:
+            other = np.flatnonzero(batch.column(key).to_numpy() != waiting[-1].column(key)[-1].as_py())
+            if len(other):
+                yield pa.concat_batches([*waiting, batch.slice(0, other[0])])
+                waiting, batch = [], batch.slice(other[0])
+        waiting.append(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 class Texts:
     """A column of texts as bytes; a null text counts as empty."""
 
