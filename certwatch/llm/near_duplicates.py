@@ -5,16 +5,16 @@ text is one run. Two documents are linked when their sets' intersection is at le
 their union. The steps:
 
 1. Documents with equal sets are one; the smallest id stands for them.
-2. A set's signature has 70 symbols, each equal between two sets with a probability of
-   their similarity. It is split into 14 chunks of 5. Each chunk is indexed five times, each time
+2. A set's signature has 326 symbols, each equal between two sets with a probability of
+   their similarity. The first 70 are split into 14 chunks of 5. Each chunk is indexed five times, each time
    without one of its symbols, so sets meet if any chunk differs in at most one symbol.
-   By the pigeonhole principle that finds every pair whose signatures differ in at most 27 places;
+   By the pigeonhole principle that finds every pair that differs in at most 27 of them;
    a pair at 75 % similarity is missed with a probability below one in a million.
 3. Sets that meet are compared in full. First each is compared with one other, the smallest id it
-   meets; that joins most copies. Those that met sets of another group are compared with the one among
-   them that has least of its own. Then only pairs in different groups are left, and of these only
-   pairs whose sizes and shingles found nowhere else allow for enough in common. So a large
-   group of copies never becomes all pairs.
+   meets; that joins most copies. Those that also met sets of another group are compared with the one
+   among them whose signature is nearest. Then only pairs in different groups are left, and of these only
+   pairs whose signatures, sizes and shingles found nowhere else allow for enough in common. So a
+   large group of copies never becomes all pairs.
 
 Documents without words have an empty set and are linked with nothing. A null id is never
 linked. Rows that repeat an id are one document, with the links of each. Empty tables give empty results.
@@ -36,11 +36,13 @@ from certwatch.llm.textbytes import FOLDED_VALUES, Texts, mix, pieces, range_has
 WORDS = 5
 PERCENT = 75
 CHUNKS, CHUNK = 14, 5
-SYMBOLS = CHUNKS * CHUNK
-#: Sets whose signatures agree in fewer symbols than this are under 75 % similar but for a chance of one in a billion.
-LEAST_AGREEMENT = 30
+INDEXED = CHUNKS * CHUNK
+#: Symbols of a signature: those in chunks, and more that only tell similar sets from others.
+SYMBOLS = INDEXED + 256
+#: Sets whose signatures agree in fewer symbols than this are under 75 % similar but for a chance of one in a million.
+LEAST_AGREEMENT = 206
 #: Pairs that a task looks at together.
-PAIRS = 1_000_000
+PAIRS = 30_000
 
 _rng = np.random.Generator(np.random.PCG64(75))
 _FLIPS = _rng.integers(1, 2**63, SYMBOLS, dtype=np.uint64)
@@ -72,12 +74,12 @@ def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles, offsets = shingle_sets(piece.column("text"))
             sizes = np.diff(offsets)
             full = np.flatnonzero(sizes)
-            signatures = np.zeros((len(sizes), SYMBOLS), np.int32)
+            signatures = np.zeros((len(sizes), SYMBOLS), np.int16)
             digests = np.zeros((2, len(sizes)), np.uint64)
             if len(full):
                 at = offsets[full]
                 for k in range(SYMBOLS):
-                    signatures[full, k] = np.minimum.reduceat((shingles ^ _FLIPS[k]) * _FACTORS[k], at) >> np.uint64(33)
+                    signatures[full, k] = np.minimum.reduceat((shingles ^ _FLIPS[k]) * _FACTORS[k], at) >> np.uint64(49)
                 digests[0, full] = np.add.reduceat(shingles, at)
                 digests[1, full] = np.add.reduceat(mix(shingles ^ _FLIPS[0]), at)
             yield pa.record_batch(
@@ -95,13 +97,16 @@ def _listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _buckets(signed: DataFrame) -> DataFrame:
-    """``id``, ``key`` and ``center`` (the bucket's smallest id) of all buckets with several sets."""
+    """``id``, ``key``, ``slot`` and ``center`` (the bucket's smallest id) of all buckets with several sets.
+
+    The slot tells which chunk and which symbol left out the key stands for.
+    """
     symbol = F.col("signature")
     keys = [
         F.xxhash64(F.lit(chunk), F.lit(left_out), *(symbol[chunk * CHUNK + k] for k in range(CHUNK) if k != left_out))
         for chunk in range(CHUNKS) for left_out in range(CHUNK)
     ]
-    members = signed.select("id", F.explode(F.array(*keys)).alias("key"))
+    members = signed.select("id", F.posexplode(F.array(*keys)).alias("slot", "key"))
     shared = members.groupBy("key").agg(F.min("id").alias("center"), F.max("id").alias("last")).where("center <> last")
     return members.join(shared.drop("last"), "key")
 
@@ -115,8 +120,8 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """``key``, ``id`` and ``component`` of all buckets with sets of several groups."""
-    members = buckets.select("key", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    """``key``, ``slot``, ``id`` and ``component`` of all buckets with sets of several groups."""
+    members = buckets.select("key", "slot", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     several = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     return members.join(several.select("key"), "key")
 
@@ -127,53 +132,71 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     return sets.select("id", F.size("shingles").alias("size")).join(own.groupBy("id").agg(F.count("*").alias("own")), "id", "left").fillna(0, "own")
 
 
-def _across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a bucket in different groups that may have enough in common; rows come ordered by key.
+def _across(rows: pa.RecordBatch, once: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs within a bucket and across groups that may have enough in common: both ids and the symbols they agree in.
 
     Two sets can share no more than either has besides its own shingles. At 75 % similarity that bounds the
     other's size, so each set looks up a range of sizes. The bucket's largest group looks for nothing: the others find it.
+    Other pairs are found from both sides, and given only ``once`` if so wished.
     """
+    keys, slots, ids, groups, sizes, own = (rows.column(name).to_numpy() for name in ("key", "slot", "id", "component", "size", "own"))
+    symbols = rows.column("signature").flatten().to_numpy().reshape(-1, SYMBOLS)
+    sizes = sizes.astype(np.int64)
+    bucket = np.unique(keys, return_inverse=True)[1]
+    order = np.lexsort((sizes, bucket))
+    slots, ids, groups, sizes, own, symbols, bucket = (values[order] for values in (slots, ids, groups, sizes, own, symbols, bucket))
+    reach = (4 * sizes - 7 * own) // 3
+
+    _, kind, count = np.unique(np.stack([bucket, groups]), axis=1, return_inverse=True, return_counts=True)
+    kind = kind.ravel()
+    largest = np.zeros(bucket[-1] + 1, np.int64)
+    np.maximum.at(largest, bucket, count[kind] * (len(kind) + 1) + kind)
+    looks = largest[bucket] % (len(kind) + 1) != kind
+    looking = np.flatnonzero(looks)
+
+    scale = 2 * int(sizes.max()) + 2
+    place = bucket * scale + sizes
+    low = np.searchsorted(place, bucket[looking] * scale + (3 * sizes[looking] + 3) // 4)
+    high = np.searchsorted(place, bucket[looking] * scale + np.clip(reach[looking], 0, scale - 1), "right")
+    width = np.maximum(high - low, 0)
+    for part in np.split(np.arange(len(looking)), np.flatnonzero(np.diff(np.cumsum(width) // PAIRS)) + 1):
+        a, b = np.repeat(looking[part], width[part]), spread(low[part], width[part])
+        fits = (groups[a] != groups[b]) & (sizes[a] <= reach[b])
+        if once:
+            fits &= ~looks[b] | (ids[a] > ids[b])
+        a, b = a[fits], b[fits]
+        same = symbols[a] == symbols[b]
+        agreement = same.sum(1)
+        # A pair meets in several buckets; only the first slot that it shares counts.
+        chunks = same[:, :INDEXED].reshape(-1, CHUNKS, CHUNK)
+        chunk = (chunks.sum(2) >= CHUNK - 1).argmax(1)
+        first = chunk * CHUNK + chunks[np.arange(len(a)), chunk].argmin(1)
+        counts = (agreement >= LEAST_AGREEMENT) & (first == slots[a])
+        yield ids[a[counts]], ids[b[counts]], agreement[counts]
+
+
+def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs."""
+    for rows in whole_groups(batches, "key"):
+        for a, b, _ in _across(rows, once=True):
+            yield pa.record_batch([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+
+
+def _nearest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best partner of each set among the rows at hand."""
     for rows in whole_groups(batches, "key"):
-        keys, ids, groups, sizes, own = (rows.column(name).to_numpy() for name in ("key", "id", "component", "size", "own"))
-        sizes = sizes.astype(np.int64)
-        bucket = np.unique(keys, return_inverse=True)[1]
-        order = np.lexsort((sizes, bucket))
-        ids, groups, sizes, own, bucket = (values[order] for values in (ids, groups, sizes, own, bucket))
-        reach = (4 * sizes - 7 * own) // 3
-
-        _, kind, count = np.unique(np.stack([bucket, groups]), axis=1, return_inverse=True, return_counts=True)
-        kind = kind.ravel()
-        largest = np.zeros(bucket[-1] + 1, np.int64)
-        np.maximum.at(largest, bucket, count[kind] * (len(kind) + 1) + kind)
-        looking = np.flatnonzero(largest[bucket] % (len(kind) + 1) != kind)
-
-        scale = 2 * int(sizes.max()) + 2
-        place = bucket * scale + sizes
-        low = np.searchsorted(place, bucket[looking] * scale + (3 * sizes[looking] + 3) // 4)
-        high = np.searchsorted(place, bucket[looking] * scale + np.maximum(reach[looking], 0), "right")
-        width = np.maximum(high - low, 0)
-        portion = np.cumsum(width) // PAIRS
-        for part in np.split(np.arange(len(looking)), np.flatnonzero(np.diff(portion)) + 1):
-            a, b = np.repeat(looking[part], width[part]), spread(low[part], width[part])
-            fits = (groups[a] != groups[b]) & (sizes[a] <= reach[b])
-            a, b = ids[a[fits]], ids[b[fits]]
-            pairs = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
-            yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-
-def _agreeing(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs whose signatures allow for similar sets."""
-    for x in "ab":
-        pairs = pairs.join(signed.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}")), x)
-    agreement = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    return pairs.where(agreement >= LEAST_AGREEMENT).select("a", "b")
+        for a, b, agreement in _across(rows, once=False):
+            order = np.lexsort((agreement, a))
+            a, b, agreement = a[order], b[order], agreement[order]
+            best = np.flatnonzero(np.diff(a, append=a[-1:] + 1))
+            yield pa.record_batch([pa.array(a[best]), pa.array(b[best]), pa.array(agreement[best])], ["a", "b", "agreement"])
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of the document's group."""
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    signed = staged(docs.mapInArrow(_signed, f"doc_id {id_type}, n_shingles long, digest long, digest2 long, signature array<int>"), "signatures")
+    signed = staged(docs.mapInArrow(_signed, f"doc_id {id_type}, n_shingles long, digest long, digest2 long, signature array<smallint>"), "signatures")
 
     same = ["n_shingles", "digest", "digest2"]
     first = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
@@ -188,14 +211,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     mixed = staged(_mixed(buckets, connected_components(links)), "mixed")
     sizes = staged(_own_shingles(sets.join(mixed.select("id").distinct(), "id", "left_semi")), "sizes")
-    mixed = mixed.join(sizes, "id")
-    plainest = mixed.groupBy("key").agg(F.min(F.struct(F.col("own") / F.col("size"), "id")).alias("center"))
-    nearest = mixed.join(plainest, "key").where("id <> center.id").groupBy(F.col("id").alias("a")).agg(F.min("center").alias("center"))
-    links = staged(links.union(_links(nearest.select("a", F.col("center.id").alias("b")), sets)), "links")
-
-    mixed = _mixed(mixed, connected_components(links)).join(sizes, "id").select("key", "id", "component", "size", "own")
-    rest = mixed.repartition("key").sortWithinPartitions("key").mapInArrow(_across, f"a {id_type}, b {id_type}").distinct()
-    links = links.union(_links(_agreeing(rest, signed), sets))
+    described = sizes.join(signed, "id")
+    by_key = lambda rows: rows.join(described, "id").repartition("key").sortWithinPartitions("key")
+    nearest = by_key(mixed).mapInArrow(_nearest, f"a {id_type}, b {id_type}, agreement long").groupBy("a").agg(F.max_by("b", F.struct("agreement", "b")).alias("b"))
+    links = staged(links.union(_links(nearest, sets)), "links")
+
+    mixed = _mixed(mixed, connected_components(links))
+    links = links.union(_links(by_key(mixed).mapInArrow(_pairs, f"a {id_type}, b {id_type}").distinct(), sets))
     # Equal sets under several ids also hold a group together.
     equal = members.where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     groups = connected_components(links.union(equal))
