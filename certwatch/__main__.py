@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
             SnapshotTable(spark, folder + "/observations"),
             SnapshotTable(spark, folder + "/results"),
         )
-        write_report(run, SnapshotTable(spark, folder + "/report_sections"))
+        write_report(run, SnapshotTable(spark, folder + "/report_sections"), SnapshotTable(spark, folder + "/findings"))
         summary, sections = run.summary, run.sections
         print(f"results stored under {folder}")
     else:

@@ -26,6 +26,6 @@ def is_valid_hostname(hostname: Column | str) -> Column:
     """True when ``hostname`` is well formed; never NULL."""
     h = as_col(hostname)
     body_length = F.length(F.regexp_replace(h, r"\n\z", ""))
-    return F.coalesce(
-        h.rlike(HOSTNAME_PATTERN) & (body_length <= MAX_HOSTNAME_LENGTH), F.lit(False)
-    )
+    # The pattern recurses once for each label, so it must never see a name of any length.
+    short = F.length(h) <= MAX_HOSTNAME_LENGTH + 1
+    return F.when(short, h.rlike(HOSTNAME_PATTERN) & (body_length <= MAX_HOSTNAME_LENGTH)).otherwise(F.lit(False))

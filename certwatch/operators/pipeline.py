@@ -66,10 +66,10 @@ def run_audit(
     return store_and_split(assess(probed, settings), results_table)
 
 
-def write_report(run: AuditRun, sections_table: SnapshotTable) -> DataFrame:
-    """Store the report's summary: the three sections with their counts and empty-section lines.
+def write_report(run: AuditRun, sections_table: SnapshotTable, findings_table: SnapshotTable) -> DataFrame:
+    """Store the report: three sections with counts and empty-section lines, and the findings under them.
 
-    The sections are one aggregate over the stored run; the finding rows stay
-    lazy views (``run.report`` and the buckets) that read the stored table.
+    Returns the stored findings.
     """
-    return sections_table.write(run.sections)
+    sections_table.write(run.sections)
+    return findings_table.write(run.report)

@@ -67,4 +67,6 @@ def batch_ids(observations: DataFrame, batch_seconds: int) -> list[int]:
 
 
 def in_batch(observations: DataFrame, batch: int, batch_seconds: int) -> DataFrame:
-    return observations.where(F.floor(F.unix_seconds("received_at") / F.lit(batch_seconds)) == batch)
+    """The rows of one arrival batch, as a range of received_at that the scan can skip row groups by."""
+    start, end = (F.timestamp_seconds(F.lit(b * batch_seconds)) for b in (batch, batch + 1))
+    return observations.where((F.col("received_at") >= start) & (F.col("received_at") < end))

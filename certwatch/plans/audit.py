@@ -11,11 +11,11 @@ from certwatch.operators import findings, report
 from certwatch.operators import probe as probing
 from certwatch.operators.assess import assess
 from certwatch.operators.keys import ENDPOINT, with_endpoint
-from certwatch.operators.pipeline import AuditRun, run_audit, store_and_split, write_report
+from certwatch.operators.pipeline import AuditRun, findings_of, run_audit, store_and_split, write_report
 from certwatch.operators.sequence import latest_per_key
 from certwatch.sources.store import RunHistory, SnapshotTable, work_root
 from certwatch.streaming.resumable_probe import ResumableProbe
-from certwatch.sources.tables import AUDIT_RESULTS, ENDPOINTS, HANDSHAKES, OBSERVATIONS, read_table
+from certwatch.sources.tables import AUDIT_RESULTS, ENDPOINTS, HANDSHAKES, OBSERVATIONS, read_table, stream_path
 
 # The audit's fixed clock and run stamp for runs over recorded data.
 AUDIT_CLOCK = utc(2024, 2, 1, 12, 0, 0)
@@ -47,7 +47,7 @@ def probe_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_probe_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe every inventory row in slices that survive a stop; a finished run is reused."""
     run = ResumableProbe(spark, job_folder(spark, "resume_probe_after_stop", data_dir))
-    return run.run(data_dir, _transport(spark, data_dir), pattern=f"{ENDPOINTS}.parquet")
+    return run.run(stream_path(data_dir, ENDPOINTS), _transport(spark, data_dir))
 
 
 def probe_retry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def certificate_audit(spark: SparkSession, data_dir: str, *, write_report_tables
         SnapshotTable(spark, folder + "/results"),
     )
     if write_report_tables:
-        write_report(run, SnapshotTable(spark, folder + "/report_sections"))
+        write_report(run, SnapshotTable(spark, folder + "/report_sections"), SnapshotTable(spark, folder + "/findings"))
     return run
 
 
@@ -100,7 +100,7 @@ def audit_from_probe_log(spark: SparkSession, data_dir: str) -> AuditRun:
     )
     results = assess(latest, AuditSettings(run_date=AUDIT_RUN_DATE))
     run = store_and_split(results, SnapshotTable(spark, folder + "/results"))
-    write_report(run, SnapshotTable(spark, folder + "/report_sections"))
+    write_report(run, SnapshotTable(spark, folder + "/report_sections"), SnapshotTable(spark, folder + "/findings"))
     return run
 
 
@@ -126,8 +126,13 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every finding of the latest stored run under its section."""
-    return report.report_rows(_latest(spark, data_dir))
+    """Store the report of the latest run: its sections with their counts, and every finding under its section.
+
+    Returns the stored findings.
+    """
+    folder = job_folder(spark, "audit_report", data_dir)
+    run = findings_of(read_table(spark, data_dir, AUDIT_RESULTS))
+    return write_report(run, SnapshotTable(spark, folder + "/report_sections"), SnapshotTable(spark, folder + "/findings"))
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from certwatch.config import AuditSettings
 from certwatch.operators.state import assessed_state_rows, batch_ids, in_batch, merge_into
 from certwatch.plans.audit import job_folder
 from certwatch.sources.store import SnapshotTable
-from certwatch.sources.tables import OBSERVATIONS, read_table
+from certwatch.sources.tables import OBSERVATIONS, read_table, stream_path
 from certwatch.streaming import jobs
 from certwatch.streaming.source import probe_log_stream
 
@@ -17,7 +17,7 @@ STATE_BATCH_SECONDS = 30 * 86400
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return probe_log_stream(spark, data_dir, pattern=f"{OBSERVATIONS}.parquet")
+    return probe_log_stream(spark, stream_path(data_dir, OBSERVATIONS))
 
 
 def _target(spark: SparkSession, job: str, data_dir: str) -> jobs.StreamTarget:
@@ -33,7 +33,7 @@ def upsert_endpoint_state(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in batch_ids(observations, STATE_BATCH_SECONDS):
         rows = assessed_state_rows(in_batch(observations, batch, STATE_BATCH_SECONDS), AuditSettings())
         state = merge_into(table, rows)
-    return state if state is not None else table.read()
+    return state if state is not None else merge_into(table, assessed_state_rows(observations))
 
 
 def streaming_endpoint_status(spark: SparkSession, data_dir: str) -> DataFrame:

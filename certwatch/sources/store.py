@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import json
 import tempfile
-import time
 import uuid
 from datetime import datetime, timezone
 
@@ -60,7 +59,9 @@ class CommitLog:
     def entries(self) -> list:
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(rows, key=lambda r: (r.seq, r.path))
 
@@ -68,9 +69,9 @@ class CommitLog:
         return f"{self.root}/data-{uuid.uuid4().hex}"
 
     def append(self, path: str, kind: str, tag: str | None = None) -> None:
-        """Commit one entry; entries are ordered by their commit time in microseconds."""
+        """Commit one entry after all earlier ones, whatever this machine's clock says."""
         now = datetime.now(timezone.utc)
-        seq = time.time_ns() // 1000
+        seq = max((e.seq for e in self.entries()), default=0) + 1
         entry = self.spark.createDataFrame([(seq, path, kind, tag, now)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self.log_path)
 
@@ -104,7 +105,8 @@ class SnapshotTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self.log.append(path, "snapshot")
-        return self.spark.read.parquet(path)
+        # With the schema, since a partitioned table without rows has no file to tell it.
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def latest_path(self) -> str | None:
         entries = self.log.entries()
@@ -182,12 +184,14 @@ class BatchLog:
     def committed(self) -> list:
         return [e for e in self.log.entries() if e.kind == "batch"]
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        if any(e.tag == str(batch_id) for e in self.committed()):
+    def append(self, df: DataFrame, batch_id: int, checkpoint: str) -> None:
+        """Commit a batch once; its id counts within the stream that keeps ``checkpoint``."""
+        tag = f"{checkpoint}#{batch_id}"
+        if any(e.tag == tag for e in self.committed()):
             return
         path = self.log.new_data_path()
         df.write.mode("errorifexists").parquet(path)
-        self.log.append(path, "batch", str(batch_id))
+        self.log.append(path, "batch", tag)
 
     def read(self, schema) -> DataFrame:
         paths = [e.path for e in self.committed()]

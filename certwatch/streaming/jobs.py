@@ -8,6 +8,7 @@ re-applied, and the sinks are exactly-once (file sink) or idempotent merges
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,6 @@ from certwatch.operators.columns import evaluate_once
 from certwatch.operators.keys import ENDPOINT, with_endpoint
 from certwatch.operators.state import STATE_INPUTS, assessed_state_rows, merge_into
 from certwatch.sources.store import BatchLog, SnapshotTable
-from certwatch.streaming.first_arrival import first_arrival
 
 OBSERVATION_COLUMNS = [
     "hostname",
@@ -77,85 +77,76 @@ def endpoint_status(spark: SparkSession, stream: DataFrame, target: StreamTarget
     return table.read().select(*STATUS_COLUMNS)
 
 
-def hourly_failure_counts(spark: SparkSession, stream: DataFrame, target: StreamTarget,
-                          watermark_delay: str = "7 hours") -> DataFrame:
+def _hourly_logs(spark: SparkSession, target: StreamTarget) -> tuple[BatchLog, BatchLog]:
+    # A new checkpoint reads the log from its start, so its counts are kept apart from earlier ones.
+    own = hashlib.sha256(target.checkpoint.encode()).hexdigest()[:16]
+    return BatchLog(spark, f"{target.output}/{own}/counts"), BatchLog(spark, f"{target.output}/{own}/final")
+
+
+def hourly_failure_counts(spark: SparkSession, stream: DataFrame, target: StreamTarget) -> DataFrame:
     """Failed probes per UTC hour of observed_at and issue category.
 
     Rows received more than six hours after they were observed are left out.
-    The watermark on observed_at trails by ``watermark_delay``: the six hours of
-    allowed lateness plus an allowance for rows stamped slightly before they
-    were observed, so no included row is dropped while state for old hours is
-    released.
-
-    Two tables are kept. ``target.output`` holds every window's current count
-    (updated by an idempotent merge) and is returned. ``<output>/final`` gets
-    each window once, when it is final: arrivals come in received_at order, so
-    once the latest arrival is seven hours past a window's start (one hour of
-    window, six of lateness) no included row can still reach it.
+    Each micro-batch commits its own counts once, and reading sums them, so no
+    window is ever written again and none is dropped for a row stamped far ahead.
+
+    A second table gets each window once, when it is final: arrivals come in
+    received_at order, so once the newest arrival of any row is six hours past a
+    window's end, no included row can still reach it. Returned are the counts of
+    all windows, final or open.
     """
-    table = SnapshotTable(spark, target.output)
-    final = BatchLog(spark, f"{target.output}/final")
-    lag = F.unix_micros("received_at") - F.unix_micros("observed_at")
-    failures = stream.where(F.col("error").isNotNull() & (lag <= F.lit(LATENESS_MICROS)))
-    counts = (
-        with_error_class(failures.withWatermark("observed_at", watermark_delay), name="_c")
-        .groupBy(F.window("observed_at", "1 hour").alias("w"), F.col("_c.issue_category").alias("issue_category"))
-        .agg(F.count(F.lit(1)).alias("failures"), F.max("received_at").alias("_arrived"))
-        .select(F.col("w.start").alias("window_start"), "issue_category", "failures", "_arrived")
-    )
+    counts, final = _hourly_logs(spark, target)
     keys = ["window_start", "issue_category"]
+    schema = "window_start timestamp, issue_category string, failures bigint, arrived timestamp"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.exists():
-            batch = table.read().unionByName(batch)
-        # Counts only grow, so the greatest count per window and category is the current one.
-        merged = table.write(batch.groupBy(*keys).agg(F.max("failures").alias("failures"), F.max("_arrived").alias("_arrived")))
-        frontier = merged.select(F.max("_arrived")).scalar()
+    def totals() -> DataFrame:
+        return counts.read(schema).where("window_start is not null").groupBy(*keys).agg(F.sum("failures").alias("failures"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lag = F.unix_micros("received_at") - F.unix_micros("observed_at")
+        failures = with_error_class(batch.where(F.col("error").isNotNull() & (lag <= F.lit(LATENESS_MICROS))), name="_c")
+        hour = F.timestamp_seconds(F.floor(F.unix_seconds("observed_at") / 3600) * 3600)
+        counted = failures.groupBy(hour.alias("window_start"), F.col("_c.issue_category").alias("issue_category")).agg(
+            F.count(F.lit(1)).alias("failures"), F.max("received_at").alias("arrived")
+        )
+        # One row without a window tells how far arrivals of any kind have come.
+        newest = batch.agg(F.max("received_at").alias("arrived")).select(
+            F.lit(None).cast("timestamp").alias("window_start"), F.lit(None).cast("string").alias("issue_category"), F.lit(0).cast("long").alias("failures"), "arrived"
+        )
+        counts.append(counted.union(newest), batch_id, target.checkpoint)
+        frontier = counts.read(schema).select(F.max("arrived")).scalar()
         done = F.unix_micros("window_start") + F.lit(LATENESS_MICROS + 3600 * 1_000_000) <= F.unix_micros(frontier)
-        closed = merged.where(done).select(*keys, "failures")
-        written = final.read(closed.schema).select(*keys)
-        final.append(closed.join(written, keys, "left_anti"), batch_id)
+        closed = totals().where(done)
+        final.append(closed.join(final.read(closed.schema).select(*keys), keys, "left_anti"), batch_id, target.checkpoint)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), target.checkpoint)
-    return table.read().select(*keys, "failures")
+    _run(stream.select("hostname", "observed_at", "received_at", "error").writeStream.foreachBatch(add), target.checkpoint)
+    return totals()
 
 
 def final_hourly_failure_counts(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """The windows :func:`hourly_failure_counts` has written as final, each once."""
     schema = "window_start timestamp, issue_category string, failures bigint"
-    return BatchLog(spark, f"{target.output}/final").read(schema)
-
-
-def _probe_json(df: DataFrame) -> F.Column:
-    content = [c for c in OBSERVATION_COLUMNS if c != "received_at"]
-    cols = [F.unix_micros(c).alias(c) if c == "observed_at" else F.col(c) for c in content]
-    return F.to_json(F.struct(*cols))
+    return _hourly_logs(spark, target)[1].read(schema)
 
 
 def dedupe(spark: SparkSession, stream: DataFrame, target: StreamTarget) -> DataFrame:
     """Pass each probe on once, with the received_at of its first arrival.
 
-    A probe is everything but received_at. Its canonical JSON text is the
-    payload, and its SHA-256 digest the state-store key, which keeps state small.
+    A probe is everything but received_at; a digest of that identifies it. Each
+    micro-batch is reduced to the first arrival of each probe, those passed on
+    before are taken out with an anti join, and the rest is committed once.
     """
-    keyed = stream.select(*OBSERVATION_COLUMNS).withColumn("_probe", _probe_json(stream))
-    keyed = keyed.withColumn("_probe_id", F.sha2("_probe", 256))
-    firsts = first_arrival(keyed, ["_probe_id"], ["received_at"], ["_probe", "received_at"])
-    _run(firsts.writeStream.format("parquet").option("path", target.output), target.checkpoint)
-    stored = spark.read.parquet(target.output)
-    template = spark.createDataFrame([], stream.select(*OBSERVATION_COLUMNS).schema).withColumn(
-        "observed_at", F.unix_micros("observed_at")
-    )
-    probe_schema = template.drop("received_at").schema
-    parsed = stored.select(F.from_json("_probe", probe_schema).alias("p"), "received_at")
-    return parsed.select(
-        *[
-            F.timestamp_micros(F.col("p.observed_at")).alias(c)
-            if c == "observed_at"
-            else (F.col("received_at") if c == "received_at" else F.col(f"p.{c}").alias(c))
-            for c in OBSERVATION_COLUMNS
-        ]
-    )
+    content = F.struct(*(F.unix_micros(c).alias(c) if c == "observed_at" else F.col(c) for c in OBSERVATION_COLUMNS if c != "received_at"))
+    keyed = stream.select(F.sha2(F.to_json(content), 256).alias("probe_id"), *OBSERVATION_COLUMNS)
+    passed = BatchLog(spark, target.output)
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy("probe_id").agg(F.min_by(F.struct(*OBSERVATION_COLUMNS), "received_at").alias("probe"))
+        new = first.join(passed.read(keyed.schema).select("probe_id"), "probe_id", "left_anti")
+        passed.append(new.select("probe_id", "probe.*"), batch_id, target.checkpoint)
+
+    _run(keyed.writeStream.foreachBatch(pass_on), target.checkpoint)
+    return passed.read(keyed.schema).select(*OBSERVATION_COLUMNS)
 
 
 def expiry_alerts(spark: SparkSession, stream: DataFrame, target: StreamTarget,
@@ -208,7 +199,7 @@ def expiry_alerts(spark: SparkSession, stream: DataFrame, target: StreamTarget,
         )
         raised = alerts.read(schema).select(F.struct(*keys).alias("_key"))
         fresh = firsts.join(raised, "_key", "left_anti").select("_a.*")
-        alerts.append(fresh, batch_id)
+        alerts.append(fresh, batch_id, target.checkpoint)
 
     _run(candidates.writeStream.foreachBatch(raise_new), target.checkpoint)
     return alerts.read(schema)

@@ -39,12 +39,10 @@ class ResumableProbe:
     def is_complete(self) -> bool:
         return any(e.kind == COMPLETE for e in self.log.entries())
 
-    def _stage(self, inventory_folder: str, pattern: str) -> None:
-        schema = self.spark.read.option("pathGlobFilter", pattern).parquet(inventory_folder).schema
+    def _stage(self, inventory: str) -> None:
         hosts = (
-            self.spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
-            .parquet(inventory_folder)
+            self.spark.readStream.schema(self.spark.read.parquet(inventory).schema)
+            .parquet(inventory)
             .select("hostname", "port")
             .repartition(self.slices)
         )
@@ -86,12 +84,11 @@ class ResumableProbe:
         finally:
             query.stop()
 
-    def run(self, inventory_folder: str, transport, pattern: str = "*.parquet",
-            slice_budget: int | None = None) -> DataFrame | None:
-        """Probe every inventory row once; returns the output, or None when stopped
+    def run(self, inventory: str, transport, slice_budget: int | None = None) -> DataFrame | None:
+        """Probe every inventory row once; ``inventory`` is a folder or a pattern of names. Returns the output, or None when stopped
         early because ``slice_budget`` slices were done in this call."""
         if not self.is_complete():
-            self._stage(inventory_folder, pattern)
+            self._stage(inventory)
             if not self._probe(self._stored_transport(transport), slice_budget):
                 return None
             self.log.append(self.output, COMPLETE)

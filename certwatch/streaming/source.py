@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def probe_log_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files in ``folder`` whose names match ``pattern``.
+def probe_log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files under ``path``, a folder or a pattern of names.
 
     New files are picked up in arrival order; ``files_per_batch`` bounds each
     micro-batch.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from certwatch.operators.probe import RecordedResponses
 from certwatch.plans import sql as expected
-from certwatch.sources.tables import ENDPOINTS, HANDSHAKES, read_table
+from certwatch.sources.tables import ENDPOINTS, HANDSHAKES, read_table, stream_path
 from certwatch.streaming import jobs
 from certwatch.streaming.resumable_probe import ResumableProbe
 from certwatch.streaming.source import probe_log_stream
@@ -17,12 +17,12 @@ from tests.compare import assert_same
 def test_probe_stops_and_resumes_without_loss_or_repeats(spark, sf001, scratch_dir):
     transport = RecordedResponses(read_table(spark, sf001, HANDSHAKES))
     run = ResumableProbe(spark, f"{scratch_dir}/probe", slices=6)
-    assert run.run(sf001, transport, pattern=f"{ENDPOINTS}.parquet", slice_budget=2) is None
+    assert run.run(stream_path(sf001, ENDPOINTS), transport, slice_budget=2) is None
     assert not run.is_complete()
-    done = run.run(sf001, transport, pattern=f"{ENDPOINTS}.parquet")
+    done = run.run(stream_path(sf001, ENDPOINTS), transport)
     assert run.is_complete()
     assert_same(done, expected.PROBE_ENDPOINTS, sf001)
-    again = ResumableProbe(spark, f"{scratch_dir}/probe", slices=6).run(sf001, transport, pattern=f"{ENDPOINTS}.parquet")
+    again = ResumableProbe(spark, f"{scratch_dir}/probe", slices=6).run(stream_path(sf001, ENDPOINTS), transport)
     assert_same(again, expected.PROBE_ENDPOINTS, sf001)
 
 
@@ -95,3 +95,14 @@ def test_hourly_windows_are_written_once_when_final(spark, sf0001, scratch_dir):
     assert final.groupBy(*keys).count().where(F.col("count") > 1).count() == 0
     assert final.join(result, [*keys, "failures"], "left_anti").count() == 0
     assert final.count() > 0
+
+
+def test_a_row_stamped_far_ahead_does_not_hide_later_failures(spark, scratch_dir):
+    """Made-up probes: the first is stamped three days ahead of its arrival."""
+    rows = ["timestamp'2024-01-04 00:00:00Z'", "timestamp'2024-01-01 01:00:00Z'", "timestamp'2024-01-01 02:00:00Z'"]
+    target = jobs.StreamTarget(checkpoint=f"{scratch_dir}/ck", output=f"{scratch_dir}/out")
+    for k, observed in enumerate(rows):
+        made = f"SELECT 'a.example' hostname, {observed} observed_at, timestamp'2024-01-01 0{k}:30:00Z' received_at, 'timed out' error"
+        spark.sql(made).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/stream")
+        result = jobs.hourly_failure_counts(spark, probe_log_stream(spark, f"{scratch_dir}/stream"), target)
+    assert [row.failures for row in result.collect()] == [1, 1, 1]
