@@ -75,7 +75,7 @@ class _Length:
     items: list[int] = field(default_factory=list)
     starts: list[int] = field(default_factory=list)
     prints: list[int] = field(default_factory=list)
-    near: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    near: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
 
     def index(self) -> None:
         self.prints = np.array(self.prints, np.uint64)
@@ -83,19 +83,20 @@ class _Length:
             own = (self.prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)
             values = (own[:, None] ^ _NEAR).ravel().astype(np.int64)
             order = np.argsort(values, kind="stable")
-            self.near.append((np.searchsorted(values[order], np.arange(65537)), order // len(_NEAR)))
+            entries = order // len(_NEAR)
+            self.near.append((np.searchsorted(values[order], np.arange(65537)), entries, self.prints[entries]))
 
     def matches(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a document window and an item window within the radius."""
         windows, own = [], []
-        for block, (offsets, entries) in enumerate(self.near):
-            value = ((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
-            counts = offsets[value + 1] - offsets[value]
-            at = np.repeat(np.arange(len(prints)), counts)
-            item = entries[spread(offsets[value], counts)]
-            close = np.bitwise_count(prints[at] ^ self.prints[item]) <= RADIUS
-            windows.append(at[close])
-            own.append(item[close])
+        for block, (offsets, entries, near) in enumerate(self.near):
+            value = prints.view(np.uint16).reshape(-1, BLOCKS)[:, block]
+            first = offsets[value]
+            counts = offsets[value.astype(np.int32) + 1] - first
+            places = spread(first, counts)
+            close = np.flatnonzero(np.bitwise_count(np.repeat(prints, counts) ^ near[places]) <= RADIUS)
+            windows.append(np.searchsorted(np.cumsum(counts), close, "right"))
+            own.append(entries[places[close]])
         return np.concatenate(windows), np.concatenate(own)
 
 
