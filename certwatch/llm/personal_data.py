@@ -87,10 +87,11 @@ def detect(text: str) -> dict[str, list[Span]]:
 _LOOK_ALIKE = dict(zip("аеорсухіјѕԁԛԝАВЕКМНОРСТХІЈЅοαρνΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdqwABEKMHOPCTXIJSoapvABEZHIKMNOPTYX", strict=True))
 _DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
 _WORD = "(?:" + "|".join(_DIGIT_WORDS) + ")"
-#: A disguise is one of: a bracketed or spaced at or dot, at least seven spelled digits, a full-width or look-alike character.
+_DOMAINS = r"(?i:com|net|org|edu|gov|info|io)\b"
+#: A disguise is one of: at or dot in brackets, or between words that end in a common domain; at least seven spelled digits, a full-width or look-alike character.
 _DISGUISE = re.compile(
-    rf"(?P<at> ?[(\[{{<] ?(?i:at) ?[)\]}}>] ?| (?i:at) (?=[A-Za-z0-9-]+ (?i:dot) [A-Za-z]))"
-    rf"|(?P<dot> ?[(\[{{<] ?(?i:dot|punkt|point) ?[)\]}}>] ?|(?<=[A-Za-z0-9]) (?i:dot) (?=[A-Za-z0-9]))"
+    rf"(?P<at> ?[(\[{{<] ?(?i:at) ?[)\]}}>] ?| (?i:at) (?=(?:[A-Za-z0-9-]+ (?i:dot) ){{1,4}}{_DOMAINS}))"
+    rf"|(?P<dot> ?[(\[{{<] ?(?i:dot|punkt|point) ?[)\]}}>] ?|(?<=[A-Za-z0-9]) (?i:dot) (?=(?:[A-Za-z0-9-]+ (?i:dot) ){{0,4}}{_DOMAINS}))"
     rf"|(?P<digits>(?:(?i:\bplus) )?(?i:\b{_WORD}\b(?:(?:[ -]| dot ){_WORD}\b){{6,}}))"
     rf"|(?P<wide>[\uff01-\uff5e])|(?P<alike>[{''.join(_LOOK_ALIKE)}])"
 )

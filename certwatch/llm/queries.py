@@ -71,7 +71,7 @@ def token_file_report(spark: SparkSession, folder: str) -> DataFrame:
 def subword_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes all documents, decodes their ids, and gives digests of both."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return subwords.with_digests(subwords.decode_corpus(subwords.encode_corpus(documents(spark, folder), ranks), ranks))
+    return subwords.round_trip_digests(documents(spark, folder), ranks)
 
 
 def page_archive_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ import base64
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -101,13 +102,49 @@ def _encoding(ranks: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
 
+Batches = Iterable[pa.RecordBatch]
+
+
+def _assemble(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``ids`` from rows in which a block's answers come before its documents."""
+    name, answers, table = None, [], None
+    for batch in batches:
+        for k in range(len(batch)):
+            row = batch.slice(k, 1).to_pylist()[0]
+            if row["block"] != name:
+                name, answers, table = row["block"], [], None
+            codes, sizes = unpacked(row["codes"]), unpacked(row["sizes"])
+            if row["owner"] >= 0:
+                answers.append((np.cumsum(codes), sizes, unpacked(row["words"]).astype(np.int32)))
+                continue
+            if table is None and answers:
+                places, lengths, tokens = (np.concatenate(part) for part in zip(*answers, strict=True))
+                starts = np.zeros((2, len(places)), np.int64)
+                starts[0, places], starts[1, places] = np.cumsum(lengths) - lengths, lengths
+                table, answers = (starts, tokens), []
+            (begins, lengths), tokens = table if table else (np.zeros((2, 0), np.int64), np.zeros(0, np.int32))
+            words = np.concatenate([[0], np.cumsum(sizes)])
+            offsets = np.concatenate([[0], np.cumsum(lengths[codes])])[words]
+            ids = tokens[spread(begins[codes], lengths[codes])]
+            yield pa.record_batch([pa.array(row["doc_ids"], batch.schema.field("doc_ids").type.value_type), pa.ListArray.from_arrays(offsets.astype(np.int32), ids)], ["doc_id", "ids"])
+
+
 def encode_corpus(docs: DataFrame, ranks: str, owners: int | None = None) -> DataFrame:
     """``doc_id`` and ``ids``, by the ranks in a file that every worker can open under this path.
 
     ``owners`` is the number of shares of the distinct words; the session's shuffle partitions by default.
     """
+    return _answered(docs, ranks, owners).mapInArrow(_assemble, f"doc_id {_id_type(docs)}, ids array<int>")
+
+
+def _id_type(docs: DataFrame) -> str:
+    return docs.schema["doc_id"].dataType.simpleString()
+
+
+def _answered(docs: DataFrame, ranks: str, owners: int | None) -> DataFrame:
+    """The blocks of the corpus with the ids of their words, ready to be put together."""
     owners = owners or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    rows = ROWS.format(id=_id_type(docs))
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,56 +177,32 @@ def encode_corpus(docs: DataFrame, ranks: str, owners: int | None = None) -> Dat
                 answer = (batch.column("block")[row].as_py(), batch.column("owner")[row].as_py(), 0, batch.column("codes")[row].as_py(), packed(np.concatenate(found)), packed(np.fromiter(map(len, found), np.int64, len(found))), None)
                 yield _rows([answer], batch.schema)
 
-    def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, answers, table = None, [], None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["block"] != name:
-                    name, answers, table = row["block"], [], None
-                codes, sizes = unpacked(row["codes"]), unpacked(row["sizes"])
-                if row["owner"] >= 0:
-                    answers.append((np.cumsum(codes), sizes, unpacked(row["words"]).astype(np.int32)))
-                    continue
-                if table is None and answers:
-                    places, lengths, tokens = (np.concatenate(part) for part in zip(*answers, strict=True))
-                    starts = np.zeros((2, len(places)), np.int64)
-                    starts[0, places], starts[1, places] = np.cumsum(lengths) - lengths, lengths
-                    table, answers = (starts, tokens), []
-                (begins, lengths), tokens = table if table else (np.zeros((2, 0), np.int64), np.zeros(0, np.int32))
-                words = np.concatenate([[0], np.cumsum(sizes)])
-                offsets = np.concatenate([[0], np.cumsum(lengths[codes])])[words]
-                ids = tokens[spread(begins[codes], lengths[codes])]
-                yield pa.record_batch([pa.array(row["doc_ids"], batch.schema.field("doc_ids").type.value_type), pa.ListArray.from_arrays(offsets.astype(np.int32), ids)], ["doc_id", "ids"])
-
-    rows = ROWS.format(id=id_type)
     blocks = staged(docs.mapInArrow(gather, rows), "blocks")
     answers = blocks.where("owner >= 0").repartition(owners, "owner").mapInArrow(encode, rows)
     # A block's answers come before its documents.
-    joined = blocks.where("owner < 0").unionByName(answers).repartition("block").sortWithinPartitions("block", F.col("owner") < 0, "number")
-    return joined.mapInArrow(assemble, f"doc_id {id_type}, ids array<int>")
+    return blocks.where("owner < 0").unionByName(answers).repartition("block").sortWithinPartitions("block", F.col("owner") < 0, "number")
+
+
+def _decode(batches: Batches, ranks: str) -> Iterator[pa.RecordBatch]:
+    """Looks up each id in the table of token bytes, as many documents at once as keep the bytes under a few megabytes."""
+    data, starts, sizes = _token_table(ranks)
+    for batch in batches:
+        lists = batch.column("ids")
+        at, row = lists.offsets.to_numpy(), 0
+        while row < len(batch):
+            stop = max(row + 1, int(np.searchsorted(at, at[row] + 500_000, "right")) - 1)
+            ids = lists.values.slice(at[row], at[stop] - at[row]).to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(sizes[ids])])[at[row : stop + 1] - at[row]].astype(np.int64)
+            text = data[spread(starts[ids], sizes[ids])]
+            decoded = pa.Array.from_buffers(pa.large_binary(), stop - row, [None, pa.py_buffer(ends), pa.py_buffer(text)]).cast(pa.binary())
+            part = batch.slice(row, stop - row)
+            yield pa.record_batch([*part.columns, decoded], [*part.schema.names, "decoded"])
+            row = stop
 
 
 def decode_corpus(encoded: DataFrame, ranks: str) -> DataFrame:
     """Adds ``decoded``, the bytes that ``ids`` stand for, by a map-side join with the table of token bytes."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, starts, sizes = _token_table(ranks)
-        for batch in batches:
-            lists = batch.column("ids")
-            at = lists.offsets.to_numpy()
-            # As many documents at once as keep the bytes under a few megabytes.
-            row = 0
-            while row < len(batch):
-                stop = max(row + 1, int(np.searchsorted(at, at[row] + 1_000_000, "right")) - 1)
-                ids = lists.values.slice(at[row], at[stop] - at[row]).to_numpy(zero_copy_only=False)
-                text = data[spread(starts[ids], sizes[ids])]
-                ends = np.concatenate([[0], np.cumsum(sizes[ids])])[at[row : stop + 1] - at[row]]
-                decoded = pa.Array.from_buffers(pa.large_binary(), stop - row, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(text)]).cast(pa.binary())
-                part = batch.slice(row, stop - row)
-                yield pa.record_batch([*part.columns, decoded], [*part.schema.names, "decoded"])
-                row = stop
-
-    return encoded.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in encoded.dtypes) + ", decoded binary")
+    return encoded.mapInArrow(lambda batches: _decode(batches, ranks), ", ".join(f"{name} {kind}" for name, kind in encoded.dtypes) + ", decoded binary")
 
 
 @lru_cache(1)
@@ -201,16 +214,19 @@ def _token_table(ranks: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(sizes) - sizes, sizes
 
 
-def with_digests(decoded: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and SHA-256 digests of the ids (little-endian unsigned 32-bit) and of the decoded bytes."""
-    from hashlib import sha256
+def _digest(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = batch.column("ids")
+        ids, at = lists.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False), lists.offsets.to_numpy()
+        digests = [sha256(ids[a:b]).hexdigest() for a, b in zip(at[:-1], at[1:], strict=True)]
+        texts = [sha256(text.as_buffer()).hexdigest() for text in batch.column("decoded")]
+        yield pa.record_batch([batch.column("doc_id"), pa.array(np.diff(at), pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("ids")
-            ids, at = lists.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False), lists.offsets.to_numpy()
-            digests = [sha256(ids[a:b]).hexdigest() for a, b in zip(at[:-1], at[1:], strict=True)]
-            texts = [sha256(text.as_buffer()).hexdigest() for text in batch.column("decoded")]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(np.diff(at), pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decoded.mapInArrow(run, f"doc_id {decoded.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+def round_trip_digests(docs: DataFrame, ranks: str, owners: int | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens``, and SHA-256 digests of the ids (little-endian unsigned 32-bit) and of the bytes decoded from them.
+
+    Ids are decoded where they are put together, so that one Python worker for each task does both.
+    """
+    schema = f"doc_id {_id_type(docs)}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return _answered(docs, ranks, owners).mapInArrow(lambda batches: _digest(_decode(_assemble(batches), ranks)), schema)

@@ -85,12 +85,14 @@ def test_personal_data_plain_and_disguised(spark):
         1: "mail a.b@mail.example.com or +1 (555) 010-0199, card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.25",
         2: "write to ann (at) example (dot) org now", 3: "call plus one five five five zero one zero zero one nine nine today",
         4: "ｊｏｅ＠example.net", 5: "look at the dot on the map", 6: None, 7: "x" * 50_000 + "@", 8: "9" * 50_000,
+        9: "bob at mail dot example dot com",
     }
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end], s.disguised) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
     assert found[1] == [("email", "a.b@mail.example.com", False), ("phone", "+1 (555) 010-0199", False), ("card", "4111 1111 1111 1111", False), ("ip", "10.0.0.25", False)]
     assert found[2] == [("email", "ann (at) example (dot) org", True)]
     assert ("phone", "plus one five five five zero one zero zero one nine nine", True) in found[3]
+    assert found[9] == [("email", texts[9], True)]
     assert found[4] == [("email", "ｊｏｅ＠example.net", True)]
     assert found[5] == found[6] == found[7] == found[8] == []
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
