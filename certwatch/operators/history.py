@@ -64,7 +64,7 @@ def findings_by_owner(results: DataFrame, endpoints: DataFrame) -> DataFrame:
         is_expired_finding().alias("_expired"),
         is_expiring_finding().alias("_expiring"),
         is_invalid_finding().alias("_invalid"),
-    )
+    ).where("_expired OR _expiring OR _invalid")
     owners = endpoints.select(
         endpoint_key().alias(ENDPOINT), F.coalesce(F.col("owner"), F.lit(UNOWNED)).alias("owner")
     ).distinct()
