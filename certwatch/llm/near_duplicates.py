@@ -13,8 +13,9 @@ their union. The steps:
 3. Sets that meet are compared in full. First each is compared with one other, the smallest id it
    meets; that joins most copies. Those that met sets of another group are compared with the one among
    them that has least of its own. Then only pairs in different groups are left, and of these only
-   pairs whose sizes and shingles found nowhere else allow for enough in common. So a large
-   group of copies never becomes all pairs.
+   pairs that may have enough in common by their sizes, signatures, shingles found nowhere else, and
+   differences from the set that both were compared with. So a large group of copies never
+   becomes all pairs. A pair that meets in several places is taken up at the first.
 
 Documents without words have an empty set and are linked with nothing. A null id is never
 linked. Rows that repeat an id are one document, with the links of each. Empty tables give empty results.
@@ -22,7 +23,7 @@ linked. Rows that repeat an id are one document, with the links of each. Empty t
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,10 @@ CHUNKS, CHUNK = 14, 5
 SYMBOLS = CHUNKS * CHUNK
 #: Sets whose signatures agree in fewer symbols than this are under 75 % similar but for a chance of one in a billion.
 LEAST_AGREEMENT = 30
+#: A set's differences from another are noted as marks among so many.
+MARKS = 512
 #: Pairs that a task looks at together.
-PAIRS = 1_000_000
+PAIRS = 100_000
 
 _rng = np.random.Generator(np.random.PCG64(75))
 _FLIPS = _rng.integers(1, 2**63, SYMBOLS, dtype=np.uint64)
@@ -72,17 +75,18 @@ def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles, offsets = shingle_sets(piece.column("text"))
             sizes = np.diff(offsets)
             full = np.flatnonzero(sizes)
-            signatures = np.zeros((len(sizes), SYMBOLS), np.int32)
+            signatures = np.zeros((len(sizes), SYMBOLS), np.uint16)
             digests = np.zeros((2, len(sizes)), np.uint64)
             if len(full):
                 at = offsets[full]
                 for k in range(SYMBOLS):
-                    signatures[full, k] = np.minimum.reduceat((shingles ^ _FLIPS[k]) * _FACTORS[k], at) >> np.uint64(33)
+                    # The upper bits of a minimum are mostly zero; those from the sixteenth on tell minima apart.
+                    signatures[full, k] = (np.minimum.reduceat((shingles ^ _FLIPS[k]) * _FACTORS[k], at) >> np.uint64(16)).astype(np.uint16)
                 digests[0, full] = np.add.reduceat(shingles, at)
                 digests[1, full] = np.add.reduceat(mix(shingles ^ _FLIPS[0]), at)
             yield pa.record_batch(
                 [piece.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(d.view(np.int64)) for d in digests),
-                 pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * SYMBOLS, signatures.ravel())],
+                 pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.arange(len(sizes) + 1, dtype=np.int32) * 2 * SYMBOLS), pa.py_buffer(signatures)])],
                 ["doc_id", "n_shingles", "digest", "digest2", "signature"],
             )
 
@@ -95,10 +99,13 @@ def _listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _buckets(signed: DataFrame) -> DataFrame:
-    """``id``, ``key`` and ``center`` (the bucket's smallest id) of all buckets with several sets."""
-    symbol = F.col("signature")
+    """``id``, ``key`` and ``center`` (the bucket's smallest id) of all buckets with several sets.
+
+    The last seven bits of a key say which chunk and left-out symbol it stands for.
+    """
+    part = lambda first, count: F.substring("signature", 2 * first + 1, 2 * count)
     keys = [
-        F.xxhash64(F.lit(chunk), F.lit(left_out), *(symbol[chunk * CHUNK + k] for k in range(CHUNK) if k != left_out))
+        F.shiftleft(F.xxhash64(part(chunk * CHUNK, left_out), part(chunk * CHUNK + left_out + 1, CHUNK - left_out - 1)), 7).bitwiseOR(F.lit(chunk * CHUNK + left_out))
         for chunk in range(CHUNKS) for left_out in range(CHUNK)
     ]
     members = signed.select("id", F.explode(F.array(*keys)).alias("key"))
@@ -106,12 +113,29 @@ def _buckets(signed: DataFrame) -> DataFrame:
     return members.join(shared.drop("last"), "key")
 
 
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` with both sets."""
+    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+    return both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough."""
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-    both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * common >= PERCENT * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+    return _compared(pairs, sets).where(100 * common >= PERCENT * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+
+
+def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a``, ``b``, whether they are ``similar``, how many shingles only one of them has (``apart``) and the ``marks`` of these.
+
+    Sets that have less than half in common get no marks.
+    """
+    total, common = F.size("set_a") + F.size("set_b"), F.size(F.array_intersect("set_a", "set_b"))
+    only_one = F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a"))
+    marks = F.array_distinct(F.transform(only_one, lambda shingle: F.pmod(shingle, F.lit(MARKS)).cast("short")))
+    return _compared(pairs, sets).select(
+        "a", "b", (100 * common >= PERCENT * (total - common)).alias("similar"), (total - 2 * common).alias("apart"), F.when(4 * common >= total, marks).alias("marks")
+    )
 
 
 def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -127,6 +151,35 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     return sets.select("id", F.size("shingles").alias("size")).join(own.groupBy("id").agg(F.count("*").alias("own")), "id", "left").fillna(0, "own")
 
 
+def _first_met(signatures: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each pair of rows the first chunk and left-out symbol by which they meet; -1 if they agree in too little."""
+    same = (signatures[a] == signatures[b]).reshape(-1, CHUNKS, CHUNK)
+    equal = same.sum(2)
+    chunk = np.argmax(equal >= CHUNK - 1, axis=1)
+    left_out = np.argmin(same[np.arange(len(a)), chunk], axis=1)
+    return np.where(equal.sum(1) >= LEAST_AGREEMENT, chunk * CHUNK + left_out, -1)
+
+
+def _may_be_near(rows: pa.RecordBatch, sizes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A test of pairs of rows by their differences from a set that both were compared with.
+
+    What only one of two sets has is what differs from the third set in one of them but not in both. Marks in
+    common, and those that stand for several shingles, bound from above what differs in both.
+    """
+    other, apart, marks = rows.column("other").to_numpy(), rows.column("apart").to_numpy().astype(np.int64), rows.column("marks")
+    counts = np.diff(marks.offsets.to_numpy())
+    values = marks.flatten().to_numpy().astype(np.int64)
+    bits = np.zeros(len(rows) * MARKS // 8, np.uint8)
+    np.bitwise_or.at(bits, np.repeat(np.arange(len(rows)), counts) * (MARKS // 8) + values // 8, (1 << values % 8).astype(np.uint8))
+    bits, hidden = bits.view(np.uint64).reshape(len(rows), -1), apart - counts
+
+    def test(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        in_both = np.bitwise_count(bits[a] & bits[b]).sum(1, dtype=np.int64) + np.minimum(hidden[a], hidden[b])
+        return (other[a] != other[b]) | (7 * (apart[a] + apart[b] - 2 * in_both) <= sizes[a] + sizes[b])
+
+    return test
+
+
 def _across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of a bucket in different groups that may have enough in common; rows come ordered by key.
 
@@ -136,8 +189,11 @@ def _across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in whole_groups(batches, "key"):
         keys, ids, groups, sizes, own = (rows.column(name).to_numpy() for name in ("key", "id", "component", "size", "own"))
         sizes = sizes.astype(np.int64)
+        signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+        near = _may_be_near(rows, sizes)
         bucket = np.unique(keys, return_inverse=True)[1]
         order = np.lexsort((sizes, bucket))
+        met_by = keys[order] & 127
         ids, groups, sizes, own, bucket = (values[order] for values in (ids, groups, sizes, own, bucket))
         reach = (4 * sizes - 7 * own) // 3
 
@@ -156,24 +212,20 @@ def _across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in np.split(np.arange(len(looking)), np.flatnonzero(np.diff(portion)) + 1):
             a, b = np.repeat(looking[part], width[part]), spread(low[part], width[part])
             fits = (groups[a] != groups[b]) & (sizes[a] <= reach[b])
+            a, b = a[fits], b[fits]
+            fits = near(order[a], order[b])
+            a, b = a[fits], b[fits]
+            fits = _first_met(signatures, order[a], order[b]) == met_by[a]
             a, b = ids[a[fits]], ids[b[fits]]
             pairs = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
             yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
-def _agreeing(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs whose signatures allow for similar sets."""
-    for x in "ab":
-        pairs = pairs.join(signed.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}")), x)
-    agreement = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    return pairs.where(agreement >= LEAST_AGREEMENT).select("a", "b")
-
-
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of the document's group."""
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    signed = staged(docs.mapInArrow(_signed, f"doc_id {id_type}, n_shingles long, digest long, digest2 long, signature array<int>"), "signatures")
+    signed = staged(docs.mapInArrow(_signed, f"doc_id {id_type}, n_shingles long, digest long, digest2 long, signature binary"), "signatures")
 
     same = ["n_shingles", "digest", "digest2"]
     first = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
@@ -191,11 +243,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     mixed = mixed.join(sizes, "id")
     plainest = mixed.groupBy("key").agg(F.min(F.struct(F.col("own") / F.col("size"), "id")).alias("center"))
     nearest = mixed.join(plainest, "key").where("id <> center.id").groupBy(F.col("id").alias("a")).agg(F.min("center").alias("center"))
-    links = staged(links.union(_links(nearest.select("a", F.col("center.id").alias("b")), sets)), "links")
-
-    mixed = _mixed(mixed, connected_components(links)).join(sizes, "id").select("key", "id", "component", "size", "own")
+    differences = staged(_differences(nearest.select("a", F.col("center.id").alias("b")), sets), "differences")
+    links = staged(links.union(differences.where("similar").select("a", "b")), "links")
+
+    # A set without marks is its own measure.
+    marked = differences.where("marks is not null").select(F.col("a").alias("id"), F.col("b").alias("other"), "apart", "marks")
+    traits = sizes.join(signed, "id").join(marked, "id", "left").select(
+        "id", "size", "own", "signature", F.coalesce("other", "id").alias("other"), F.coalesce("apart", F.lit(0)).alias("apart"),
+        F.coalesce("marks", F.array().cast("array<short>")).alias("marks"),
+    )
+    mixed = _mixed(mixed, connected_components(links)).join(traits, "id")
     rest = mixed.repartition("key").sortWithinPartitions("key").mapInArrow(_across, f"a {id_type}, b {id_type}").distinct()
-    links = links.union(_links(_agreeing(rest, signed), sets))
+    links = links.union(_links(rest, sets))
     # Equal sets under several ids also hold a group together.
     equal = members.where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     groups = connected_components(links.union(equal))
