@@ -7,8 +7,9 @@ Words (with the white space before them) are shuffled instead of texts:
 2. The lists are dealt out by word. Whoever receives a word encodes it once and answers every block that has it.
 3. Each block is joined with its answers and its documents' ids are put together by position.
 
-Lists and positions travel compressed, a few bytes for each distinct word and little more than one for each
-word of text. No task holds more than one block and its share of the distinct words.
+Positions, little more than one byte for each word of text, are stored once, bucketed by block, and read where
+they are joined; only the lists and answers are shuffled, compressed to a few bytes for each distinct word of a
+block. No task holds more than one block and its share of the distinct words.
 
 Decoding joins ids with the table of token bytes, which is as large as the vocabulary and no larger.
 
@@ -28,14 +29,15 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from certwatch.llm.staging import staged
+from certwatch.llm.staging import new_folder
 from certwatch.llm.textbytes import Texts, pieces, range_hash, spread
 
 #: Splits a text into the pieces that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 48_000_000
-ROWS = "block string, owner int, number int, codes binary, words binary, sizes binary, doc_ids array<{id}>"
+ROWS = "block string, owner int, codes binary, words binary, sizes binary, doc_ids array<{id}>"
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -53,7 +55,7 @@ class _Block:
     """Distinct words of one block in the order they first appear."""
 
     def __init__(self):
-        self.name, self.size, self.number = uuid.uuid4().hex, 0, 0
+        self.name, self.size = uuid.uuid4().hex, 0
         self.hashes, self.entries = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.words: list[bytes] = []
 
@@ -82,7 +84,7 @@ class _Block:
             if len(own := np.flatnonzero(owner == k)):
                 words = [self.words[i] for i in own]
                 sizes = np.fromiter(map(len, words), np.int64, len(words))
-                yield self.name, k, 0, packed(np.diff(own, prepend=0)), zstandard.compress(b"".join(words), 3), packed(sizes), None
+                yield self.name, k, packed(np.diff(own, prepend=0)), zstandard.compress(b"".join(words), 3), packed(sizes), None
 
 
 def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -90,7 +92,7 @@ def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _schema(id_type: pa.DataType) -> pa.Schema:
-    return pa.schema([("block", pa.string()), ("owner", pa.int32()), ("number", pa.int32()), ("codes", pa.binary()), ("words", pa.binary()), ("sizes", pa.binary()), ("doc_ids", pa.list_(id_type))])
+    return pa.schema([("block", pa.string()), ("owner", pa.int32()), ("codes", pa.binary()), ("words", pa.binary()), ("sizes", pa.binary()), ("doc_ids", pa.list_(id_type))])
 
 
 @lru_cache(1)
@@ -105,28 +107,21 @@ def _encoding(ranks: str):
 Batches = Iterable[pa.RecordBatch]
 
 
-def _assemble(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """``doc_id`` and ``ids`` from rows in which a block's answers come before its documents."""
-    name, answers, table = None, [], None
-    for batch in batches:
-        for k in range(len(batch)):
-            row = batch.slice(k, 1).to_pylist()[0]
-            if row["block"] != name:
-                name, answers, table = row["block"], [], None
-            codes, sizes = unpacked(row["codes"]), unpacked(row["sizes"])
-            if row["owner"] >= 0:
-                answers.append((np.cumsum(codes), sizes, unpacked(row["words"]).astype(np.int32)))
-                continue
-            if table is None and answers:
-                places, lengths, tokens = (np.concatenate(part) for part in zip(*answers, strict=True))
-                starts = np.zeros((2, len(places)), np.int64)
-                starts[0, places], starts[1, places] = np.cumsum(lengths) - lengths, lengths
-                table, answers = (starts, tokens), []
-            (begins, lengths), tokens = table if table else (np.zeros((2, 0), np.int64), np.zeros(0, np.int32))
-            words = np.concatenate([[0], np.cumsum(sizes)])
-            offsets = np.concatenate([[0], np.cumsum(lengths[codes])])[words]
-            ids = tokens[spread(begins[codes], lengths[codes])]
-            yield pa.record_batch([pa.array(row["doc_ids"], batch.schema.field("doc_ids").type.value_type), pa.ListArray.from_arrays(offsets.astype(np.int32), ids)], ["doc_id", "ids"])
+def _assemble(documents: pa.Table, answers: pa.Table) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``ids`` of the documents of one block, from its words' ids."""
+    found = [(np.cumsum(unpacked(row["codes"])), unpacked(row["sizes"]), unpacked(row["words"]).astype(np.int32)) for row in answers.to_pylist()]
+    # A block of empty texts has no words.
+    places, lengths, tokens = (np.concatenate(part) for part in zip((np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)), *found, strict=True))
+    begins, counts = np.zeros((2, len(places)), np.int64)
+    begins[places], counts[places] = np.cumsum(lengths) - lengths, lengths
+    id_type = documents.schema.field("doc_ids").type.value_type
+    for batch in documents.to_batches(max_chunksize=1):
+        row = batch.to_pylist()[0]
+        codes = unpacked(row["codes"])
+        words = np.concatenate([[0], np.cumsum(unpacked(row["sizes"]))])
+        offsets = np.concatenate([[0], np.cumsum(counts[codes])])[words]
+        ids = tokens[spread(begins[codes], counts[codes])]
+        yield pa.record_batch([pa.array(row["doc_ids"], id_type), pa.ListArray.from_arrays(offsets.astype(np.int32), ids)], ["doc_id", "ids"])
 
 
 def encode_corpus(docs: DataFrame, ranks: str, owners: int | None = None) -> DataFrame:
@@ -134,15 +129,29 @@ def encode_corpus(docs: DataFrame, ranks: str, owners: int | None = None) -> Dat
 
     ``owners`` is the number of shares of the distinct words; the session's shuffle partitions by default.
     """
-    return _answered(docs, ranks, owners).mapInArrow(_assemble, f"doc_id {_id_type(docs)}, ids array<int>")
+    return _answered(docs, ranks, owners).applyInArrow(
+        lambda documents, answers: pa.Table.from_batches(_assemble(documents, answers)), f"doc_id {_id_type(docs)}, ids array<int>"
+    )
 
 
 def _id_type(docs: DataFrame) -> str:
     return docs.schema["doc_id"].dataType.simpleString()
 
 
-def _answered(docs: DataFrame, ranks: str, owners: int | None) -> DataFrame:
-    """The blocks of the corpus with the ids of their words, ready to be put together."""
+def _bucketed(blocks: DataFrame, buckets: int) -> DataFrame:
+    """The same rows, stored in buckets by block, so that a join by block reads them in place.
+
+    Only tables in the catalog have buckets; the entry is dropped as soon as the plan knows them, the files stay.
+    """
+    spark, name = blocks.sparkSession, f"blocks_{uuid.uuid4().hex}"
+    blocks.write.option("path", new_folder(spark, "blocks")).option("compression", "zstd").bucketBy(buckets, "block").saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def _answered(docs: DataFrame, ranks: str, owners: int | None) -> PandasCogroupedOps:
+    """The documents of each block beside the ids of its words, ready to be put together."""
     owners = owners or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = ROWS.format(id=_id_type(docs))
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -153,8 +162,7 @@ def _answered(docs: DataFrame, ranks: str, owners: int | None) -> DataFrame:
             schema = _schema(batch.schema.field("doc_id").type)
             for piece in pieces(batch, "text"):
                 codes, counts = block.codes(Texts(piece.column("text")))
-                block.number += 1
-                yield _rows([(block.name, -1, block.number, packed(codes), None, packed(counts), piece.column("doc_id").to_pylist())], schema)
+                yield _rows([(block.name, -1, packed(codes), None, packed(counts), piece.column("doc_id").to_pylist())], schema)
                 if block.size > BLOCK_BYTES:
                     yield from (_rows([row], schema) for row in block.lists(owners))
                     block = _Block()
@@ -174,13 +182,12 @@ def _answered(docs: DataFrame, ranks: str, owners: int | None) -> DataFrame:
                         place = known[word] = len(ids)
                         ids.append(np.array(encoding.encode_ordinary(word.decode("utf-8", "replace")), np.uint16 if encoding.n_vocab <= 65536 else np.uint32))
                     found.append(ids[place])
-                answer = (batch.column("block")[row].as_py(), batch.column("owner")[row].as_py(), 0, batch.column("codes")[row].as_py(), packed(np.concatenate(found)), packed(np.fromiter(map(len, found), np.int64, len(found))), None)
+                answer = (batch.column("block")[row].as_py(), batch.column("owner")[row].as_py(), batch.column("codes")[row].as_py(), packed(np.concatenate(found)), packed(np.fromiter(map(len, found), np.int64, len(found))), None)
                 yield _rows([answer], batch.schema)
 
-    blocks = staged(docs.mapInArrow(gather, rows), "blocks")
+    blocks = _bucketed(docs.mapInArrow(gather, rows), owners)
     answers = blocks.where("owner >= 0").repartition(owners, "owner").mapInArrow(encode, rows)
-    # A block's answers come before its documents.
-    return blocks.where("owner < 0").unionByName(answers).repartition("block").sortWithinPartitions("block", F.col("owner") < 0, "number")
+    return blocks.where("owner < 0").groupBy("block").cogroup(answers.groupBy("block"))
 
 
 def _decode(batches: Batches, ranks: str) -> Iterator[pa.RecordBatch]:
@@ -226,7 +233,7 @@ def _digest(batches: Batches) -> Iterator[pa.RecordBatch]:
 def round_trip_digests(docs: DataFrame, ranks: str, owners: int | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens``, and SHA-256 digests of the ids (little-endian unsigned 32-bit) and of the bytes decoded from them.
 
-    Ids are decoded where they are put together, so that one Python worker for each task does both.
+    Ids are decoded where they are put together, block by block, so that no text leaves the worker.
     """
     schema = f"doc_id {_id_type(docs)}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return _answered(docs, ranks, owners).mapInArrow(lambda batches: _digest(_decode(_assemble(batches), ranks)), schema)
+    return _answered(docs, ranks, owners).applyInArrow(lambda documents, answers: pa.Table.from_batches(_digest(_decode(_assemble(documents, answers), ranks))), schema)
