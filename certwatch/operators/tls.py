@@ -2,8 +2,8 @@
 
 Each task receives Arrow batches of (hostname, port) and probes them with a
 bounded thread pool, so a task keeps ``concurrency`` handshakes in flight
-instead of one. ``partitions`` spreads the inventory over tasks; the product
-``partitions x concurrency`` caps the load on the fleet. The handshake verifies
+instead of one. The inventory is spread over ``partitions`` tasks, by default one
+for each core of the cluster; ``partitions x concurrency`` caps the load on the fleet. The handshake verifies
 the chain and the hostname against the default trust store, with SNI.
 
 ``connect`` can be replaced (for tests, or another TLS stack): it takes
@@ -126,7 +126,6 @@ class LiveTls:
                     )
                     yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-        pairs = hosts.select("hostname", "port")
-        if self.partitions:
-            pairs = pairs.repartition(self.partitions)
-        return pairs.mapInArrow(run, OBSERVATION_SCHEMA)
+        # An inventory is a small file, which would otherwise be probed by a single task.
+        partitions = self.partitions or hosts.sparkSession.sparkContext.defaultParallelism
+        return hosts.select("hostname", "port").repartition(partitions).mapInArrow(run, OBSERVATION_SCHEMA)

@@ -120,6 +120,18 @@ class SnapshotTable:
             raise FileNotFoundError(f"no committed version under {self.log.root}")
         return self.spark.read.parquet(path)
 
+    def publish(self, name: str) -> None:
+        """Let the catalog view ``name`` show the latest committed version.
+
+        The view is replaced as a whole, so its readers see one version or the next. An
+        existing table of that name is left alone and raises an error.
+        """
+        source = self.log.root if self.format == "delta" else self.latest_path()
+        if source is None:
+            raise FileNotFoundError(f"no committed version under {self.log.root}")
+        quoted = source.replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {self.format}.`{quoted}`")
+
     def exists(self) -> bool:
         if self.format == "delta":
             try:

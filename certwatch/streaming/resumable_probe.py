@@ -2,8 +2,8 @@
 
 The run is two exactly-once streaming queries that share one folder:
 
-1. *Stage*: the inventory is copied once into ``slices`` files (a file sink,
-   so a stop during staging leaves no visible partial copy). Recorded
+1. *Stage*: the inventory is copied once into files of some 20,000 endpoints, at
+   least eight, or into ``slices`` files if that is given (a file sink, so a stop during staging leaves no visible partial copy). Recorded
    responses are folded to one row per endpoint and stored once as well, so
    each slice joins against that table instead of re-reading all responses.
 2. *Probe*: the staged files are read one per micro-batch, probed and written
@@ -25,10 +25,13 @@ from certwatch.operators.probe import RecordedResponses, probe_endpoints
 from certwatch.sources.store import CommitLog, SnapshotTable
 
 COMPLETE = "complete"
+#: What a stop may repeat; fewer endpoints make a slice only in small inventories.
+ENDPOINTS_PER_SLICE = 20_000
+LEAST_SLICES = 8
 
 
 class ResumableProbe:
-    def __init__(self, spark: SparkSession, folder: str, slices: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, slices: int | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.slices = slices
@@ -40,11 +43,13 @@ class ResumableProbe:
         return any(e.kind == COMPLETE for e in self.log.entries())
 
     def _stage(self, inventory: str) -> None:
+        endpoints = self.spark.read.parquet(inventory)
+        slices = self.slices or max(LEAST_SLICES, endpoints.count() // ENDPOINTS_PER_SLICE)
         hosts = (
-            self.spark.readStream.schema(self.spark.read.parquet(inventory).schema)
+            self.spark.readStream.schema(endpoints.schema)
             .parquet(inventory)
             .select("hostname", "port")
-            .repartition(self.slices)
+            .repartition(slices)
         )
         query = (
             hosts.writeStream.format("parquet")
