@@ -87,11 +87,21 @@ def detect(text: str) -> dict[str, list[Span]]:
 _LOOK_ALIKE = dict(zip("аеорсухіјѕԁԛԝАВЕКМНОРСТХІЈЅοαρνΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdqwABEKMHOPCTXIJSoapvABEZHIKMNOPTYX", strict=True))
 _DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
 _WORD = "(?:" + "|".join(_DIGIT_WORDS) + ")"
-_DOMAINS = r"(?i:com|net|org|edu|gov|info|io)\b"
-#: A disguise is one of: at or dot in brackets, or between words that end in a common domain; at least seven spelled digits, a full-width or look-alike character.
+_ENDINGS = """com net org edu gov mil int info biz mobi aero coop asia tel xyz dev
+ac ad ae af ag ai al ao aq ar au aw ax az ba bb bd bf bg bh bi bj bm bn bo br bs bt bv bw bz ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz
+de dj dk dm dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im io iq ir
+je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx mz na nc ne nf
+ng ni nl np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sj sk sl sm sn sr ss st su sv sx sy sz
+tc td tf tg th tj tk tl tm tn tr tt tv tw tz ua ug uk uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw"""
+#: Endings that are English words too: "look at the dot in the middle" is no address.
+_WORD_ENDINGS = "am as at be by do in is it me my no so to us name pro cat jobs museum travel app blog cloud online shop site store tech"
+_CHAIN = r"(?:[A-Za-z0-9-]+ dot ){1,4}"
+_ADDRESS = rf"(?i:{_CHAIN}(?:{'|'.join(_ENDINGS.split())})\b|(?!(?:the|an?|this|that|each|every|any|one) dot ){_CHAIN}(?:{'|'.join(_WORD_ENDINGS.split())})\b)"
+#: A disguise is one of: at in brackets, or before words joined by dot that end like a domain; dot in brackets or between words,
+#: which shows nothing unless an at or numbers stand before it; at least seven spelled digits, a full-width or look-alike character.
 _DISGUISE = re.compile(
-    rf"(?P<at> ?[(\[{{<] ?(?i:at) ?[)\]}}>] ?| (?i:at) (?=(?:[A-Za-z0-9-]+ (?i:dot) ){{1,4}}{_DOMAINS}))"
-    rf"|(?P<dot> ?[(\[{{<] ?(?i:dot|punkt|point) ?[)\]}}>] ?|(?<=[A-Za-z0-9]) (?i:dot) (?=(?:[A-Za-z0-9-]+ (?i:dot) ){{0,4}}{_DOMAINS}))"
+    rf"(?P<at> ?[(\[{{<] ?(?i:at) ?[)\]}}>] ?| (?i:at) (?={_ADDRESS}))"
+    rf"|(?P<dot> ?[(\[{{<] ?(?i:dot|punkt|point) ?[)\]}}>] ?|(?<=[A-Za-z0-9]) (?i:dot) (?=[A-Za-z0-9]))"
     rf"|(?P<digits>(?:(?i:\bplus) )?(?i:\b{_WORD}\b(?:(?:[ -]| dot ){_WORD}\b){{6,}}))"
     rf"|(?P<wide>[\uff01-\uff5e])|(?P<alike>[{''.join(_LOOK_ALIKE)}])"
 )

@@ -99,6 +99,24 @@ def test_personal_data_plain_and_disguised(spark):
     assert masked[2] == "write to <EMAIL> now" and masked[6] is None and masked[5] == texts[5]
 
 
+@pytest.mark.parametrize(
+    "address",
+    [
+        "ann at example dot de", "ann@example dot fr", "ann at example dot co dot uk", "ann at example dot in", "ann at mail dot example dot es",
+        "ann@example dot museum", "ann (at) example dot berlin", "ann [at] mail dot example dot versicherung",
+    ],
+)
+def test_disguised_addresses_of_any_country(address):
+    """The addresses are made up."""
+    text = f"Write to {address}, please."
+    assert personal_data.mask(text) == "Write to <EMAIL>, please."
+
+
+def test_dots_in_prose_are_no_addresses():
+    for text in ["look at the dot in the middle", "look at the dot on the map", "aim at each dot to score", "la dot de la reine"]:
+        assert personal_data.mask(text) == text
+
+
 def test_near_duplicate_groups(docs, rows):
     sets = {}
     for k, text in rows:
