@@ -87,6 +87,8 @@ def detect(text: str) -> dict[str, list[Span]]:
 _LOOK_ALIKE = dict(zip("аеорсухіјѕԁԛԝАВЕКМНОРСТХІЈЅοαρνΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdqwABEKMHOPCTXIJSoapvABEZHIKMNOPTYX", strict=True))
 _DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
 _WORD = "(?:" + "|".join(_DIGIT_WORDS) + ")"
+#: Up to two more digits of a group.
+_MORE = rf"(?:[ -]{_WORD}\b){{0,2}}"
 _ENDINGS = """com net org edu gov mil int info biz mobi aero coop asia tel xyz dev
 ac ad ae af ag ai al ao aq ar au aw ax az ba bb bd bf bg bh bi bj bm bn bo br bs bt bv bw bz ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz
 de dj dk dm dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im io iq ir
@@ -98,11 +100,12 @@ _WORD_ENDINGS = "am as at be by do in is it me my no so to us name pro cat jobs
 _CHAIN = r"(?:[A-Za-z0-9-]+ dot ){1,4}"
 _ADDRESS = rf"(?i:{_CHAIN}(?:{'|'.join(_ENDINGS.split())})\b|(?!(?:the|an?|this|that|each|every|any|one) dot ){_CHAIN}(?:{'|'.join(_WORD_ENDINGS.split())})\b)"
 #: A disguise is one of: at in brackets, or before words joined by dot that end like a domain; dot in brackets or between words,
-#: which shows nothing unless an at or numbers stand before it; at least seven spelled digits, a full-width or look-alike character.
+#: which shows nothing unless an at or numbers stand before it; at least seven spelled digits, or
+#: four groups of them joined by dot; a full-width or look-alike character.
 _DISGUISE = re.compile(
     rf"(?P<at> ?[(\[{{<] ?(?i:at) ?[)\]}}>] ?| (?i:at) (?={_ADDRESS}))"
     rf"|(?P<dot> ?[(\[{{<] ?(?i:dot|punkt|point) ?[)\]}}>] ?|(?<=[A-Za-z0-9]) (?i:dot) (?=[A-Za-z0-9]))"
-    rf"|(?P<digits>(?:(?i:\bplus) )?(?i:\b{_WORD}\b(?:(?:[ -]| dot ){_WORD}\b){{6,}}))"
+    rf"|(?P<digits>(?:(?i:\bplus) )?(?i:\b{_WORD}\b(?:(?:(?:[ -]| dot ){_WORD}\b){{6,}}|{_MORE}(?: dot {_WORD}\b{_MORE}){{3}})))"
     rf"|(?P<wide>[\uff01-\uff5e])|(?P<alike>[{''.join(_LOOK_ALIKE)}])"
 )
 _SPELLED = re.compile(rf"(?i)plus|dot|{_WORD}")

@@ -112,6 +112,12 @@ def test_disguised_addresses_of_any_country(address):
     assert personal_data.mask(text) == "Write to <EMAIL>, please."
 
 
+@pytest.mark.parametrize("address", ["one two seven dot zero dot zero dot one", "One dot one dot one dot one", "one zero dot zero dot two-five dot nine", "one nine two dot one six eight dot zero dot one"])
+def test_spelled_ip_addresses(address):
+    """The addresses are made up."""
+    assert personal_data.mask(f"Ping {address} first.") == "Ping <IP> first."
+
+
 def test_dots_in_prose_are_no_addresses():
     for text in ["look at the dot in the middle", "look at the dot on the map", "aim at each dot to score", "la dot de la reine"]:
         assert personal_data.mask(text) == text
