@@ -15,7 +15,7 @@ from certwatch.operators.pipeline import AuditRun, findings_of, run_audit, store
 from certwatch.operators.sequence import latest_per_key
 from certwatch.sources.store import RunHistory, SnapshotTable, work_root
 from certwatch.streaming.resumable_probe import ResumableProbe
-from certwatch.sources.tables import AUDIT_RESULTS, ENDPOINTS, HANDSHAKES, OBSERVATIONS, read_table, stream_path
+from certwatch.sources.tables import AUDIT_RESULTS, ENDPOINTS, HANDSHAKES, OBSERVATIONS, read_table, stream_path, tables_version
 
 # The audit's fixed clock and run stamp for runs over recorded data.
 AUDIT_CLOCK = utc(2024, 2, 1, 12, 0, 0)
@@ -45,8 +45,9 @@ def probe_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_probe_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probe every inventory row in slices that survive a stop; a finished run is reused."""
-    run = ResumableProbe(spark, job_folder(spark, "resume_probe_after_stop", data_dir))
+    """Probe every inventory row in slices that survive a stop; a finished run is reused until the inventory or the responses change."""
+    version = tables_version(spark, data_dir, ENDPOINTS, HANDSHAKES)
+    run = ResumableProbe(spark, f"{job_folder(spark, 'resume_probe_after_stop', data_dir)}-{version}")
     return run.run(stream_path(data_dir, ENDPOINTS), _transport(spark, data_dir))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 ENDPOINTS = "endpoints"
@@ -21,3 +23,12 @@ def stream_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def tables_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Changes when a file with rows of these tables is added, removed or written again: a digest of paths, sizes and modification times."""
+    files = []
+    for name in names:
+        listed = read_table(spark, data_dir, name).selectExpr("_metadata.file_path", "_metadata.file_size", "unix_micros(_metadata.file_modification_time)")
+        files.append(sorted(map(tuple, listed.distinct().collect())))
+    return hashlib.sha1(repr(files).encode()).hexdigest()[:12]

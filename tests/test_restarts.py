@@ -1,11 +1,13 @@
 """Stopping and restarting: the restartable probe and the streaming jobs."""
 
 import os
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from certwatch.operators.probe import RecordedResponses
+from certwatch.plans import audit
 from certwatch.plans import sql as expected
 from certwatch.sources.tables import ENDPOINTS, HANDSHAKES, read_table, stream_path
 from certwatch.streaming import jobs
@@ -26,6 +28,17 @@ def test_probe_stops_and_resumes_without_loss_or_repeats(spark, sf001, scratch_d
     assert_same(again, expected.PROBE_ENDPOINTS, sf001)
 
 
+def test_finished_probe_is_reused_until_its_inputs_change(spark, sf0001, scratch_dir):
+    for name in (ENDPOINTS, HANDSHAKES):
+        shutil.copyfile(f"{sf0001}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+    inventory = pq.read_table(f"{sf0001}/endpoints.parquet")
+    first = audit.resume_probe_after_stop(spark, scratch_dir)
+    assert first.count() == inventory.num_rows
+    assert audit.resume_probe_after_stop(spark, scratch_dir).inputFiles() == first.inputFiles()
+    pq.write_table(inventory.slice(0, 5), f"{scratch_dir}/endpoints.parquet")
+    assert audit.resume_probe_after_stop(spark, scratch_dir).count() == 5
+
+
 def _feed(data_dir: str, folder: str, parts: int):
     """Write the probe log as ``parts`` files in received_at order, yielding after each."""
     table = pq.read_table(f"{data_dir}/observations.parquet")
