@@ -2,7 +2,8 @@
 
 A window of words gets a 64-bit SimHash: each word votes on every bit. Items are indexed by windows nearly
 as long as they are, at four neighbouring starts near either end; documents are read in windows of the same
-lengths at every fourth word, so one of them lines up with an item that stands in the text.
+lengths at every fourth word, so one of them lines up with an item that stands in the text. Items much longer than
+the longest window are indexed all along: a copy with changes at both ends still has windows that are hardly changed.
 Fingerprints are split into four blocks of 16 bits. Any two within 11 bits of each other have a block within 2,
 and a table for each block lists the items that near, so that all such pairs are found without
 comparing each window with each item.
@@ -17,6 +18,7 @@ and an empty table on either side gives no leaks.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -34,9 +36,9 @@ STEP = 4
 #: Window lengths in words; an item uses the longest that leaves three words to spare.
 LENGTHS = (4, 8, 12, 16, 24, 36)
 RADIUS, BLOCKS, BLOCK_ERRORS = 11, 4, 2
-#: Items handled in one pass over the documents; more take more passes.
+#: Short items, or bytes of long ones, that give as many windows as one pass over the documents can hold; more take more passes.
 ITEMS_PER_PASS = 20_000
-BYTES_PER_PASS = 64_000_000
+BYTES_PER_PASS = 8_000_000
 
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
@@ -114,7 +116,7 @@ class Items:
             length = max(n for n in LENGTHS if n + STEP - 1 <= last - first)
             spare = last - first - length
             group = self.lengths.setdefault(length, _Length())
-            for start in sorted({*range(STEP), *range(spare - STEP + 1, spare + 1)}):
+            for start in sorted({at + k for at in [*range(0, spare - STEP + 2, length), spare - STEP + 1] for k in range(STEP)}):
                 window = self.words[first + start : first + start + length]
                 group.items.append(item)
                 group.starts.append(start)
@@ -153,8 +155,8 @@ def _passes(benchmark: DataFrame) -> Iterator[Items]:
     """The items in portions of a bounded size, so that a benchmark of any size can be sent to the tasks."""
     benchmark = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text is not null")
     count, size = benchmark.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    passes = max(1, -(-count // ITEMS_PER_PASS), -(-size // BYTES_PER_PASS))
-    for k in range(passes if count else 0):
+    passes = math.ceil(count / ITEMS_PER_PASS + size / BYTES_PER_PASS)
+    for k in range(passes):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
         yield Items([row.item_id for row in rows], [row.text for row in rows])
 

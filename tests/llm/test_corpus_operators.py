@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from certwatch.llm import archives, contamination, near_duplicates, personal_data, quality, repeats, sharding, subwords, token_files, url_rules
@@ -184,6 +185,19 @@ def test_benchmark_items_are_found_and_clean_texts_stay(spark):
     assert {r.doc_id for r in contamination.remove_leaking(docs, items).collect()} == {11, 12, 13}
 
 
+def test_long_benchmark_items_are_found_with_both_ends_changed():
+    """Items and texts are invented words; a sixteenth of each copy is changed at either end."""
+    rng = random.Random(4)
+    words = lambda n: [f"v{rng.randint(0, 5000)}" for _ in range(n)]
+    items = [words(n) for n in (80, 120, 200, 250, 300, 300, 300, 1000) for _ in range(5)]
+    texts = []
+    for item in items:
+        cut = len(item) // 16
+        texts.append(" ".join(words(rng.randint(0, 50)) + words(cut) + item[cut:-cut] + words(cut) + words(30)))
+    leaks = contamination.Items(list(range(len(items))), [" ".join(item) for item in items]).leaks(pa.array(texts))
+    assert sorted(leaks) == [(k, k) for k in range(len(items))]
+
+
 def test_shards_are_even_and_move_little(spark, docs, rows):
     placed = sharding.assign_shards(docs, shards=7).collect()
     counts = Counter(r.shard for r in placed)
