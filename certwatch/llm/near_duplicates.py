@@ -50,16 +50,16 @@ _FLIPS = _rng.integers(1, 2**63, SYMBOLS, dtype=np.uint64)
 _FACTORS = _rng.integers(1, 2**63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of all texts, text by text, and the offsets of each text's."""
+def shingle_sets(column: pa.Array, length: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of runs of ``length`` words of all texts, text by text, and the offsets of each text's."""
     texts = Texts(column)
     starts, ends, offsets = texts.words()
     words = range_hash(texts.running_hash(FOLDED_VALUES), starts, ends)
-    first, rows = whole_windows(offsets, WORDS)
-    shingles = [window_hash(words, WORDS)[first]]
+    first, rows = whole_windows(offsets, length)
+    shingles = [window_hash(words, length)[first]]
     rows = [rows]
     counts = np.diff(offsets)
-    for size in range(1, WORDS):
+    for size in range(1, length):
         short = np.flatnonzero(counts == size)
         shingles.append(mix(window_hash(words, size)[offsets[short]] + np.uint64(size)))
         rows.append(short)

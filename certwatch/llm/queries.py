@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certwatch.llm import archives, contamination, near_duplicates, personal_data, quality, repeats, sharding, subwords, token_files, url_rules
+from certwatch.llm import archives, contamination, near_duplicates, personal_data, quality, repeats, set_join, sharding, subwords, token_files, url_rules
 from certwatch.llm.staging import new_folder
 
 
@@ -61,6 +61,11 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
 
+def alike_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document under links between texts whose three-word shingles are at least 90 % alike."""
+    return set_join.similarity_groups(documents(spark, folder))
+
+
 def token_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the token ids of all documents and reports on each from the files."""
     path = new_folder(spark, "tokens")
