@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certwatch.functions.hostname import is_valid_hostname
+from certwatch.functions.hostname import is_valid_hostname, repaired_hostname
+from certwatch.operators.columns import evaluate_once
 from certwatch.operators.keys import ENDPOINT, endpoint_key, with_endpoint
 
 # Quarantine reasons, tested in this order; the first that holds is given.
@@ -56,6 +57,20 @@ def quarantine(endpoints: DataFrame) -> DataFrame:
     )
 
 
+def repaired_entries(endpoints: DataFrame) -> DataFrame:
+    """The inventory with repaired names (``_name``) and whether an entry can be probed at all (``_usable``)."""
+    repaired = evaluate_once(endpoints, {"_name": repaired_hostname("hostname", "port")})
+    usable = (F.col("_name") != "") & F.col("port").between(LOWEST_PORT, HIGHEST_PORT)
+    return repaired.withColumn("_usable", F.coalesce(usable, F.lit(False)))
+
+
+def merged_entries(repaired: DataFrame) -> DataFrame:
+    """One row per endpoint of the usable entries: its owners, number of listings and first listing."""
+    return repaired.where("_usable").groupBy(F.col("_name").alias("hostname"), "port").agg(
+        F.array_sort(F.collect_set("owner")).alias("owners"), F.count(F.lit(1)).alias("listings"), F.min("added_at").alias("first_added_at")
+    )
+
+
 def never_observed(endpoints: DataFrame, observations: DataFrame) -> DataFrame:
     """Distinct listed endpoints with no observation at all."""
     listed = endpoints.select(endpoint_key().alias(ENDPOINT)).distinct()

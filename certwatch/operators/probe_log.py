@@ -181,12 +181,16 @@ def status_transitions(observations: DataFrame, threshold_days: int = DEFAULT_TH
     )
 
 
-def renewal_events(observations: DataFrame) -> DataFrame:
-    """Probes whose certificate expires later than the endpoint's previous good certificate."""
+def _good_certificates(observations: DataFrame) -> DataFrame:
+    """Endpoint, order and parsed expiry (``_na``) of every good probe whose expiry parses."""
     ok = _history(observations).where(F.col("error").isNull())
     ok = evaluate_once(ok.select(ENDPOINT, *PROBE_ORDER), {"_na": parse_cert_time("not_after")})
-    ok = ok.where(F.col("_na").isNotNull())
-    scanned = ordered_scan(ok, ENDPOINT, PROBE_ORDER, ["_na"], widths=_widths(observations))
+    return ok.where(F.col("_na").isNotNull())
+
+
+def renewal_events(observations: DataFrame) -> DataFrame:
+    """Probes whose certificate expires later than the endpoint's previous good certificate."""
+    scanned = ordered_scan(_good_certificates(observations), ENDPOINT, PROBE_ORDER, ["_na"], widths=_widths(observations))
     renewed = scanned.where(F.col("_prev").isNotNull() & (F.col("_na") > F.col("_prev._na")))
     return renewed.select(
         *_endpoint_columns(),
@@ -197,6 +201,30 @@ def renewal_events(observations: DataFrame) -> DataFrame:
     )
 
 
+def renewal_forecast(observations: DataFrame, clock: datetime) -> DataFrame:
+    """When each endpoint should renew next, judged by the latest it ever renewed before.
+
+    A renewal that was rolled back doesn't count: a later good probe shows a certificate that
+    expires no later than the replaced one. ``usual_days_left`` is the least that was left
+    of a certificate when it was renewed. An endpoint that has less left now is ``overdue``.
+    """
+    scanned = ordered_scan(
+        _good_certificates(observations), ENDPOINT, PROBE_ORDER, ["_na"], widths=_widths(observations), later_minimum={"_lowest": F.col("_na")}
+    )
+    old = F.col("_prev._na")
+    lasting = (F.col("_na") > old) & (F.col("_lowest").isNull() | (F.col("_lowest") > old))
+    endpoints = scanned.groupBy(ENDPOINT).agg(
+        F.count_if(lasting).alias("renewals"),
+        F.min(F.when(lasting, days_until(old, F.col("observed_at")))).alias("usual_days_left"),
+        F.max_by("_na", F.struct(*PROBE_ORDER)).alias("not_after"),
+    )
+    days_left = days_until("not_after", timestamp_literal(clock))
+    ahead = days_left - F.col("usual_days_left")
+    return endpoints.where("renewals > 0").select(
+        *_endpoint_columns(), "renewals", "usual_days_left", "not_after", days_left.alias("days_left"), ahead.alias("days_to_renewal"), (ahead < 0).alias("overdue")
+    )
+
+
 def issuer_changes(observations: DataFrame) -> DataFrame:
     """Each change of issuer organization between an endpoint's consecutive good probes."""
     ok = _history(observations).where(F.col("error").isNull())

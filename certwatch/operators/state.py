@@ -1,21 +1,21 @@
 """Current state per endpoint, merged batch by batch.
 
-A merge keeps, per endpoint, the newest row of the stored state and the
-incoming batch (greatest observed_at, then received_at). It is idempotent and
-insensitive to batch order: merging a batch twice, or an old row late, changes
-nothing.
+A merge appends the newest row of each endpoint in the batch (greatest
+observed_at, then received_at), and reading keeps the newest of all. The state
+does not depend on the order of batches: merging a batch twice, or an old row
+late, changes nothing. What a merge writes depends on the batch, not on the fleet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certwatch.config import DN_TYPE, AuditSettings
 from certwatch.operators.assess import assess_columns
 from certwatch.operators.keys import ENDPOINT, with_endpoint
 from certwatch.operators.sequence import latest_per_key
-from certwatch.sources.store import SnapshotTable
+from certwatch.sources.store import KeyedLog
 
 STATE_COLUMNS = [
     "hostname",
@@ -49,13 +49,9 @@ def newest(rows: DataFrame) -> DataFrame:
     return latest_per_key(with_endpoint(rows), ENDPOINT, ["observed_at", "received_at"])
 
 
-def merge_into(table: SnapshotTable, incoming: DataFrame) -> DataFrame:
-    """Merge state rows into the table as a new committed version; returns the new state."""
-    if table.exists():
-        merged = newest(table.read().select(*incoming.columns).unionByName(incoming))
-    else:
-        merged = newest(incoming)
-    return table.write(merged)
+def state_table(spark: SparkSession, root: str) -> KeyedLog:
+    """The state table under ``root``, with one row per endpoint."""
+    return KeyedLog(spark, root, newest)
 
 
 def batch_ids(observations: DataFrame, batch_seconds: int) -> list[int]:

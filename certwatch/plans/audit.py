@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +11,24 @@ from certwatch.config import RESULT_COLUMNS, AuditSettings, utc
 from certwatch.operators import findings, report
 from certwatch.operators import probe as probing
 from certwatch.operators.assess import assess
+from certwatch.operators.backfill import RunSchedule, backfilled_runs
 from certwatch.operators.keys import ENDPOINT, with_endpoint
 from certwatch.operators.pipeline import AuditRun, findings_of, run_audit, store_and_split, write_report
 from certwatch.operators.sequence import latest_per_key
+from certwatch.sources.catalog import point_table, replace_table
 from certwatch.sources.store import RunHistory, SnapshotTable, work_root
 from certwatch.streaming.resumable_probe import ResumableProbe
-from certwatch.sources.tables import AUDIT_RESULTS, ENDPOINTS, HANDSHAKES, OBSERVATIONS, read_table, stream_path, tables_version
+from certwatch.sources.tables import AUDIT_RESULTS, ENDPOINTS, HANDSHAKES, OBSERVATIONS, read_table, stream_path, table_path, tables_version
 
 # The audit's fixed clock and run stamp for runs over recorded data.
 AUDIT_CLOCK = utc(2024, 2, 1, 12, 0, 0)
 AUDIT_RUN_DATE = "2024-02-01 12:00:00"
+# Ninety daily runs, the last at the audit's clock.
+DAILY_RUNS = RunSchedule(AUDIT_CLOCK - timedelta(days=89), count=90)
+
+# Catalog tables that hold the inventory and the latest results.
+INVENTORY_TABLE = "ssl_hosts_input"
+RESULTS_TABLE = "ssl_hosts_final_results"
 
 
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -110,8 +119,11 @@ def audit_run_from_probe_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_run_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add this run to the results history; re-running replaces the run as a whole."""
-    folder = job_folder(spark, "append_run_to_history", data_dir)
+    """Add this run to the results history; re-running replaces the run as a whole.
+
+    The history starts from the stored results; when those are replaced, it starts anew.
+    """
+    folder = f"{job_folder(spark, 'append_run_to_history', data_dir)}-{tables_version(spark, data_dir, AUDIT_RESULTS)}"
     history = RunHistory(spark, folder + "/history")
     if not history.exists():
         seed = read_table(spark, data_dir, AUDIT_RESULTS).select(*RESULT_COLUMNS)
@@ -122,6 +134,25 @@ def append_run_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def backfill_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the results of the last 90 daily runs from the probe log, as one results history."""
+    history = RunHistory(spark, job_folder(spark, "backfill_daily_runs", data_dir) + "/history")
+    history.add_runs(backfilled_runs(read_table(spark, data_dir, OBSERVATIONS), DAILY_RUNS), DAILY_RUNS.stamps())
+    return history.read()
+
+
+def catalog_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit between named tables: the inventory is read from one, and the results replace another as a whole."""
+    inventory = table_path(data_dir, ENDPOINTS)
+    point_table(spark, INVENTORY_TABLE, inventory, spark.read.parquet(inventory).schema)
+    folder = job_folder(spark, "catalog_audit_run", data_dir)
+    observed = SnapshotTable(spark, folder + "/observations").write(
+        probing.probe_endpoints(probing.scan_hosts(spark.table(INVENTORY_TABLE)), _transport(spark, data_dir))
+    )
+    results = assess(observed, AuditSettings(clock=AUDIT_CLOCK, run_date=AUDIT_RUN_DATE))
+    return replace_table(RESULTS_TABLE, results, folder)
+
+
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.latest_run(read_table(spark, data_dir, AUDIT_RESULTS))
 

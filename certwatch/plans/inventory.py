@@ -28,6 +28,18 @@ def inventory_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*tagged.columns)
 
 
+def canonical_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair and merge the hand-typed inventory into one list of endpoints; both parts are stored.
+
+    ``endpoints`` holds the list that is returned, and ``rejected`` the entries that cannot be probed, unchanged, for their owners to correct.
+    """
+    endpoints = read_table(spark, data_dir, ENDPOINTS)
+    repaired = inventory.repaired_entries(endpoints)
+    folder = job_folder(spark, "canonical_inventory", data_dir)
+    SnapshotTable(spark, f"{folder}/rejected").write(repaired.where("NOT _usable").select(*endpoints.columns))
+    return SnapshotTable(spark, f"{folder}/endpoints").write(inventory.merged_entries(repaired))
+
+
 def endpoints_never_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.never_observed(read_table(spark, data_dir, ENDPOINTS), read_table(spark, data_dir, OBSERVATIONS))
 

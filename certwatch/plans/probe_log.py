@@ -42,6 +42,10 @@ def renewal_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return probe_log.renewal_events(_observations(spark, data_dir))
 
 
+def renewal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return probe_log.renewal_forecast(_observations(spark, data_dir), AUDIT_CLOCK)
+
+
 def top_failing_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return probe_log.top_failing_endpoints(_observations(spark, data_dir), k=20)
 

@@ -516,3 +516,55 @@ SELECT hostname, port, observed_at, cert_subject FROM named
 WHERE NOT coalesce(lower(hostname) = lower(cert_subject)
    OR (starts_with(lower(cert_subject), '*.') AND parent <> '' AND parent = substr(lower(cert_subject), 3)), false)
 """
+
+
+_RUNS = "SELECT unnest(generate_series(TIMESTAMP '2023-11-04 12:00:00', TIMESTAMP '2024-02-01 12:00:00', INTERVAL 1 DAY)) AS run_at"
+_KNOWN = f"""
+SELECT * FROM (SELECT o.*, run_at FROM ({_OBS_NAIVE}) o JOIN ({_RUNS}) ON obs_utc <= run_at)
+QUALIFY row_number() OVER (PARTITION BY hostname, port, run_at
+  ORDER BY obs_utc DESC, received_at DESC, error DESC NULLS LAST, not_before DESC NULLS LAST, not_after DESC NULLS LAST) = 1
+"""
+BACKFILL_DAILY_RUNS = f"""
+SELECT * EXCLUDE (run_date, run_at), strftime(run_at, '%Y-%m-%d %H:%M:%S') AS run_date
+FROM ({_assess(_KNOWN, "run_at", keep=", run_at")})
+"""
+
+CATALOG_AUDIT_RUN = CERTIFICATE_AUDIT_RUN
+
+RENEWAL_FORECAST = f"""
+WITH ok AS (
+  SELECT *, row_number() OVER ({_SEQ}) AS n FROM (SELECT *, {_parse('not_after')} AS na FROM ({_DEDUPED}) WHERE error IS NULL) WHERE na IS NOT NULL
+), s AS (
+  SELECT *, lag(na) OVER (PARTITION BY hostname, port ORDER BY n) AS old,
+         min(na) OVER (PARTITION BY hostname, port ORDER BY n ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS lowest FROM ok
+), e AS (
+  SELECT hostname, port, count(*) FILTER (WHERE lasting) AS renewals,
+         min({_days('old', "timezone('UTC', observed_at)")}) FILTER (WHERE lasting) AS usual_days_left, arg_max(na, n) AS last_na
+  FROM (SELECT *, na > old AND coalesce(lowest > old, true) AS lasting FROM s) GROUP BY hostname, port
+)
+SELECT hostname, port, renewals, usual_days_left, timezone('UTC', last_na) AS not_after, {_days('last_na', "TIMESTAMP '2024-02-01 12:00:00'")} AS days_left,
+       {_days('last_na', "TIMESTAMP '2024-02-01 12:00:00'")} - usual_days_left AS days_to_renewal,
+       {_days('last_na', "TIMESTAMP '2024-02-01 12:00:00'")} < usual_days_left AS overdue
+FROM e WHERE renewals > 0
+"""
+
+# One repair a round, until no name changes.
+CANONICAL_INVENTORY = """
+WITH RECURSIVE listed AS (
+  SELECT row_number() OVER () AS id, translate(hostname, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name, port, owner, added_at FROM endpoints
+), rounds AS (
+  SELECT id, name, port, 0 AS n FROM listed
+  UNION ALL
+  SELECT id, changed, port, n + 1 FROM (
+    SELECT *, CASE
+      WHEN name <> trim(name, E' \\t\\n\\r') THEN trim(name, E' \\t\\n\\r')
+      WHEN starts_with(name, 'https://') THEN substr(name, 9)
+      WHEN ends_with(name, '.') THEN left(name, length(name) - 1)
+      WHEN ends_with(name, ':' || port) AND length(name) - length(replace(name, ':', '')) = 1 THEN left(name, length(name) - length(':' || port))
+      ELSE name END AS changed
+    FROM rounds) WHERE changed <> name
+), repaired AS (SELECT id, arg_max(name, n) AS name FROM rounds GROUP BY id)
+SELECT repaired.name AS hostname, port, coalesce(list_sort(list(DISTINCT owner) FILTER (WHERE owner IS NOT NULL)), []) AS owners,
+       count(*) AS listings, min(added_at) AS first_added_at
+FROM listed JOIN repaired USING (id) WHERE repaired.name <> '' AND port BETWEEN 1 AND 65535 GROUP BY ALL
+"""

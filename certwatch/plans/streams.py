@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from certwatch.config import AuditSettings
-from certwatch.operators.state import assessed_state_rows, batch_ids, in_batch, merge_into
+from certwatch.operators.state import assessed_state_rows, batch_ids, in_batch, state_table
 from certwatch.plans.audit import job_folder
-from certwatch.sources.store import SnapshotTable
-from certwatch.sources.tables import OBSERVATIONS, read_table, stream_path
+from certwatch.sources.tables import OBSERVATIONS, read_table, stream_path, tables_version
 from certwatch.streaming import jobs
 from certwatch.streaming.source import probe_log_stream
 
@@ -26,14 +24,16 @@ def _target(spark: SparkSession, job: str, data_dir: str) -> jobs.StreamTarget:
 
 
 def upsert_endpoint_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the probe log into the endpoint state table, one arrival batch at a time."""
+    """Merge the probe log into the endpoint state table, one arrival batch at a time.
+
+    Batches are merged once for each version of the log, so a job that was stopped goes on with the rest.
+    """
     observations = read_table(spark, data_dir, OBSERVATIONS)
-    table = SnapshotTable(spark, job_folder(spark, "upsert_endpoint_state", data_dir) + "/state")
-    state = None
+    version = tables_version(spark, data_dir, OBSERVATIONS)
+    table = state_table(spark, f"{job_folder(spark, 'upsert_endpoint_state', data_dir)}-{version}/state")
     for batch in batch_ids(observations, STATE_BATCH_SECONDS):
-        rows = assessed_state_rows(in_batch(observations, batch, STATE_BATCH_SECONDS), AuditSettings())
-        state = merge_into(table, rows)
-    return state if state is not None else merge_into(table, assessed_state_rows(observations))
+        table.merge(assessed_state_rows(in_batch(observations, batch, STATE_BATCH_SECONDS)), f"arrivals-{batch}")
+    return table.read() if table.exists() else assessed_state_rows(observations)
 
 
 def streaming_endpoint_status(spark: SparkSession, data_dir: str) -> DataFrame:

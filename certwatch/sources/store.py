@@ -11,6 +11,7 @@ nothing visible. Nothing is ever deleted:
 * :class:`RunHistory` - each write adds one or more whole runs; a run written
   again replaces its earlier rows as a whole.
 * :class:`BatchLog` - each streaming micro-batch appends its rows at most once.
+* :class:`KeyedLog` - each write adds the newest rows of some keys; reading keeps one row for each key.
 
 The log holds one small row per commit, so reading it to the driver is cheap;
 it grows by one file per commit.
@@ -21,6 +22,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -210,3 +212,51 @@ class BatchLog:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+class KeyedLog:
+    """A table with one row per key that is added to, never rewritten for a few new rows.
+
+    A merge appends the incoming rows as a segment. Reading puts the segments together and keeps the ``newest``
+    row of each key. When ``fan_in`` segments of a level are there, they are merged into one of the next level, so that a
+    row is rewritten once for each level and reading opens few segments. The entry of a merged segment names
+    those that it stands for; they leave the table when it is committed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, newest: Callable[[DataFrame], DataFrame], fan_in: int = 8):
+        self.spark = spark
+        self.log = CommitLog(spark, root)
+        self.newest = newest
+        self.fan_in = fan_in
+
+    def _segments(self) -> tuple[dict[str, int], set[str]]:
+        """Level of each segment that counts, by path, and the names of all batches merged so far."""
+        entries = [(e.path, json.loads(e.tag)) for e in self.log.entries() if e.kind == "segment"]
+        merged = {path for _, tag in entries for path in tag["merged"]}
+        return {path: tag["level"] for path, tag in entries if path not in merged}, {tag["batch"] for _, tag in entries}
+
+    def _append(self, rows: DataFrame, level: int, merged: list[str], batch: str | None = None) -> None:
+        path = self.log.new_data_path()
+        rows.write.mode("errorifexists").parquet(path)
+        self.log.append(path, "segment", json.dumps({"level": level, "merged": merged, "batch": batch}))
+
+    def exists(self) -> bool:
+        return bool(self._segments()[0])
+
+    def merge(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add the newest rows of ``rows``. A named batch that was merged before writes nothing."""
+        segments, batches = self._segments()
+        if batch is None or batch not in batches:
+            self._append(self.newest(rows), 0, [], batch)
+            segments, _ = self._segments()
+        level = 0
+        while len(full := [path for path, at in segments.items() if at == level]) >= self.fan_in:
+            self._append(self.newest(self.spark.read.parquet(*full)), level + 1, full)
+            segments, _ = self._segments()
+            level += 1
+
+    def read(self) -> DataFrame:
+        segments, _ = self._segments()
+        if not segments:
+            raise FileNotFoundError(f"nothing merged under {self.log.root}")
+        return self.newest(self.spark.read.parquet(*segments))

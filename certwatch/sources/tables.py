@@ -26,9 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def tables_version(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """Changes when a file with rows of these tables is added, removed or written again: a digest of paths, sizes and modification times."""
+    """Changes when a file of these tables is added, removed or written again: a digest of paths, sizes and modification times.
+
+    The files are listed, not read.
+    """
     files = []
     for name in names:
-        listed = read_table(spark, data_dir, name).selectExpr("_metadata.file_path", "_metadata.file_size", "unix_micros(_metadata.file_modification_time)")
-        files.append(sorted(map(tuple, listed.distinct().collect())))
+        listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_path(data_dir, name))
+        files.append(sorted(map(tuple, listed.selectExpr("path", "length", "unix_micros(modificationTime)").collect())))
     return hashlib.sha1(repr(files).encode()).hexdigest()[:12]

@@ -19,8 +19,8 @@ from certwatch.functions.errors import EXPIRED_LABEL, with_error_class
 from certwatch.functions.validity import days_until, expiry_status, parse_cert_time
 from certwatch.operators.columns import evaluate_once
 from certwatch.operators.keys import ENDPOINT, with_endpoint
-from certwatch.operators.state import STATE_INPUTS, assessed_state_rows, merge_into
-from certwatch.sources.store import BatchLog, SnapshotTable
+from certwatch.operators.state import STATE_INPUTS, assessed_state_rows, state_table
+from certwatch.sources.store import BatchLog
 
 OBSERVATION_COLUMNS = [
     "hostname",
@@ -63,7 +63,7 @@ def endpoint_status(spark: SparkSession, stream: DataFrame, target: StreamTarget
     the state store; each micro-batch's updated endpoints are assessed and
     merged into the status table.
     """
-    table = SnapshotTable(spark, target.output)
+    table = state_table(spark, target.output)
     keyed = with_endpoint(stream.select(*STATE_INPUTS))
     newest = keyed.groupBy(ENDPOINT).agg(
         F.max_by(F.struct(*STATE_INPUTS), F.struct("observed_at", "received_at")).alias("_row")
@@ -71,7 +71,7 @@ def endpoint_status(spark: SparkSession, stream: DataFrame, target: StreamTarget
     settings = AuditSettings(threshold_days=threshold_days)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(table, assessed_state_rows(batch.select("_row.*"), settings))
+        table.merge(assessed_state_rows(batch.select("_row.*"), settings), f"{target.checkpoint}#{batch_id}")
 
     _run(newest.writeStream.outputMode("update").foreachBatch(merge), target.checkpoint)
     return table.read().select(*STATUS_COLUMNS)

@@ -37,6 +37,10 @@ CASES = [
     ("certificate_audit_run", audit.certificate_audit_run, expected.CERTIFICATE_AUDIT_RUN),
     ("audit_run_from_probe_log", audit.audit_run_from_probe_log, expected.AUDIT_RUN_FROM_PROBE_LOG),
     ("append_run_to_history", audit.append_run_to_history, expected.APPEND_RUN_TO_HISTORY),
+    ("backfill_daily_runs", audit.backfill_daily_runs, expected.BACKFILL_DAILY_RUNS),
+    ("catalog_audit_run", audit.catalog_audit_run, expected.CATALOG_AUDIT_RUN),
+    ("renewal_forecast", probe_log.renewal_forecast, expected.RENEWAL_FORECAST),
+    ("canonical_inventory", inventory.canonical_inventory, expected.CANONICAL_INVENTORY),
     ("latest_observation_per_endpoint", probe_log.latest_observation_per_endpoint, expected.LATEST_OBSERVATION_PER_ENDPOINT),
     ("dedupe_observations", probe_log.dedupe_observations, expected.DEDUPE_OBSERVATIONS),
     ("expiry_calendar", probe_log.expiry_calendar, expected.EXPIRY_CALENDAR),
