@@ -11,9 +11,11 @@ comparing each window with each item.
 What is found is then compared in full: the item with the same number of words in the document, as bags of five-word
 shingles; the weight of a shingle is how often it occurs. A similarity of 0.75 or more is a leak.
 
-Case (A-Z) and ASCII punctuation are ignored. Items of fewer than 7 words are too common
-to look for and match nothing, null texts count as empty, repeated rows are judged one by one,
-and an empty table on either side gives no leaks.
+Items of fewer than 7 words are too short to be changed and still be told apart, so they are looked for
+word by word: the hash of the whole item is compared with every window of its length.
+
+Case (A-Z) and ASCII punctuation are ignored. An item without words matches nothing, null texts count as empty,
+repeated rows are judged one by one, and an empty table on either side gives no leaks.
 """
 
 from __future__ import annotations
@@ -36,9 +38,9 @@ STEP = 4
 #: Window lengths in words; an item uses the longest that leaves three words to spare.
 LENGTHS = (4, 8, 12, 16, 24, 36)
 RADIUS, BLOCKS, BLOCK_ERRORS = 11, 4, 2
-#: Short items, or bytes of long ones, that give as many windows as one pass over the documents can hold; more take more passes.
-ITEMS_PER_PASS = 20_000
-BYTES_PER_PASS = 8_000_000
+#: Items, or bytes of long ones, of one pass over the documents; more take more passes. The index of a full pass takes about 100 MB in each task.
+ITEMS_PER_PASS = 2_000
+BYTES_PER_PASS = 800_000
 
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
@@ -85,7 +87,7 @@ class _Length:
             own = (self.prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)
             values = (own[:, None] ^ _NEAR).ravel().astype(np.int64)
             order = np.argsort(values, kind="stable")
-            entries = order // len(_NEAR)
+            entries = (order // len(_NEAR)).astype(np.int32)
             self.near.append((np.searchsorted(values[order], np.arange(65537)), entries, self.prints[entries]))
 
     def matches(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,8 +112,11 @@ class Items:
         self.words, self.offsets = plain_words(pa.array(texts, pa.string()))
         self.lengths: dict[int, _Length] = {}
         self.bags: dict[int, Counter] = {}
+        short: dict[int, list[tuple[int, int]]] = {}
         for item, (first, last) in enumerate(zip(self.offsets[:-1], self.offsets[1:], strict=True)):
             if last - first < LENGTHS[0] + STEP - 1:
+                if last > first:
+                    short.setdefault(int(last - first), []).append((int(window_hash(self.words[first:last], last - first)[0]), item))
                 continue
             length = max(n for n in LENGTHS if n + STEP - 1 <= last - first)
             spare = last - first - length
@@ -124,6 +129,19 @@ class Items:
             self.bags[item] = Counter(window_hash(self.words[first:last], WORDS).tolist())
         for group in self.lengths.values():
             group.index()
+        #: Hashes of the short items in order, and the items, by number of words.
+        self.short = {size: (np.array([h for h, _ in sorted(own)], np.uint64), [item for _, item in sorted(own)]) for size, own in short.items()}
+
+    def _short_leaks(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Text and item wherever a short item stands."""
+        for size, (hashes, items) in self.short.items():
+            windows = window_hash(words, size)
+            first, last = (np.searchsorted(hashes, windows, side) for side in ("left", "right"))
+            found = np.flatnonzero(last > first)
+            rows = np.searchsorted(offsets, found, "right") - 1
+            inside = found + size <= offsets[rows + 1]
+            for row, low, high in {*zip(*(values[inside].tolist() for values in (rows, first[found], last[found])), strict=True)}:
+                yield from ((row, item) for item in items[low:high])
 
     def leaks(self, column: pa.Array) -> dict[tuple[int, int], float]:
         """Similarity of each (text, item) pair that is a leak."""
@@ -139,7 +157,7 @@ class Items:
             windows, own = group.matches(prints[whole])
             windows = whole[windows]
             found.update(zip(row[windows].tolist(), np.array(group.items)[own].tolist(), (begin[windows] - np.array(group.starts)[own]).tolist(), strict=True))
-        leaks: dict[tuple[int, int], float] = {}
+        leaks: dict[tuple[int, int], float] = dict.fromkeys(self._short_leaks(words, offsets), 1.0)
         for row, item, start in found:
             size = self.offsets[item + 1] - self.offsets[item]
             window = words[max(start, offsets[row]) : min(start + size, offsets[row + 1])]

@@ -11,9 +11,9 @@ in its group drops out before the next digit is looked at:
 3. Runs that share only their anchor are sorted suffix by suffix, eight bytes at a time up to the hundredth. What is
    still together then are exactly the repeated passages.
 
-Null texts count as empty. A null id comes before all others and its text stays whole. Rows that repeat an id are the
-same document, and equal ones do not repeat each other; where their texts differ, each loses the spans found in any of
-them. An empty table gives an empty result.
+Null texts count as empty. A null id comes before all others and its text stays whole. Rows that repeat an id are versions
+of one document: a passage does not repeat the same place of another version, and each version loses the passages
+that start earlier in any of them. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -64,8 +64,8 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = Texts(piece.column("text"))
             rows, starts, lengths, anchors, digests = anchored_runs(texts)
             yield pa.record_batch(
-                [piece.column("doc_id").take(pa.array(rows)), pa.array(starts - texts.offsets[rows]), pa.array(lengths, pa.int32()), pa.array(anchors.view(np.int64)), pa.array(digests.view(np.int64))],
-                ["doc_id", "start", "passages", "anchor", "digest"],
+                [piece.column("doc_id").take(pa.array(rows)), piece.column("version").take(pa.array(rows)), pa.array(starts - texts.offsets[rows]), pa.array(lengths, pa.int32()), pa.array(anchors.view(np.int64)), pa.array(digests.view(np.int64))],
+                ["doc_id", "version", "start", "passages", "anchor", "digest"],
             )
 
 
@@ -82,27 +82,31 @@ def _with_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.minimum(begins + lengths + PASSAGE - 1, texts.offsets[rows + 1])
             data = texts.data.tobytes()
             yield pa.record_batch(
-                [runs.field(2), piece.column("doc_id").take(pa.array(rows)), pa.array(starts), pa.array([data[a:b] for a, b in zip(begins, ends, strict=True)], pa.binary())],
-                ["anchor", "doc_id", "start", "bytes"],
+                [runs.field(2), piece.column("doc_id").take(pa.array(rows)), piece.column("version").take(pa.array(rows)), pa.array(starts), pa.array([data[a:b] for a, b in zip(begins, ends, strict=True)], pa.binary())],
+                ["anchor", "doc_id", "version", "start", "bytes"],
             )
 
 
-def repeated_suffixes(data: np.ndarray, places: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Which of the passages at ``places`` equal an earlier one of their group, as indexes into ``places``.
+def repeated_suffixes(data: np.ndarray, places: np.ndarray, groups: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Which of the passages at ``places`` equal one of their group that is earlier in ``order``, as indexes into ``places``.
 
     Most significant digit first, eight bytes to a digit; passages that are alone drop out after each.
     """
     left = np.arange(len(places))
     for depth in [*range(0, PASSAGE - 8, 8), PASSAGE - 8]:
         digits = data[(places[left] + depth)[:, None] + np.arange(8)].view(np.uint64).ravel()
-        order = np.lexsort((digits, groups))
-        left, groups, digits = left[order], groups[order], digits[order]
+        by_digit = np.lexsort((digits, groups))
+        left, groups, digits = left[by_digit], groups[by_digit], digits[by_digit]
         new = np.ones(len(left) + 1, bool)
         new[1:-1] = (groups[1:] != groups[:-1]) | (digits[1:] != digits[:-1])
         groups = np.cumsum(new[:-1])
         together = ~(new[:-1] & new[1:])
         left, groups = left[together], groups[together]
-    return np.sort(left[1:][groups[1:] == groups[:-1]])
+    if not len(left):
+        return left
+    first = np.flatnonzero(np.diff(groups, prepend=-1))
+    least = np.repeat(np.minimum.reduceat(order[left], first), np.diff(first, append=len(left)))
+    return np.sort(left[order[left] > least])
 
 
 def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,11 +117,18 @@ def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.maximum(np.diff(texts.offsets) - PASSAGE + 1, 0)
         run = np.repeat(np.arange(len(rows)), counts)
         places = spread(texts.offsets[:-1], counts)
-        found = repeated_suffixes(texts.data, places, rows.column("anchor").to_numpy()[run])
+        # Places in order of the corpus; the same place of another version of a document is no earlier one.
+        document = rows.column("doc_id").dictionary_encode().indices.fill_null(-1).to_numpy()
+        start = rows.column("start").to_numpy() - texts.offsets[:-1]
+        order = (np.cumsum(np.diff(document, prepend=-2) != 0) << 40)[run] + start[run] + places
+        found = repeated_suffixes(texts.data, places, rows.column("anchor").to_numpy()[run], order)
         first = np.flatnonzero((np.diff(places[found], prepend=-2) != 1) | (np.diff(run[found], prepend=-1) != 0))
         lengths, found = np.diff(first, append=len(found)), found[first]
         starts = rows.column("start").to_numpy()[run[found]] + places[found] - texts.offsets[run[found]]
-        return pa.record_batch([rows.column("doc_id").take(pa.array(run[found])), pa.array(starts), pa.array(lengths, pa.int32())], ["doc_id", "start", "passages"])
+        return pa.record_batch(
+            [rows.column("doc_id").take(pa.array(run[found])), rows.column("version").take(pa.array(run[found])), pa.array(starts), pa.array(lengths, pa.int32())],
+            ["doc_id", "version", "start", "passages"],
+        )
 
     return map(settled, whole_groups(batches, "anchor"))
 
@@ -155,21 +166,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Every byte of a repeated passage is removed. Passages are judged on the input, not on what is left of it.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    text = F.col("text").cast("string")
+    docs = docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
+    id_type, row = docs.schema["doc_id"].dataType.simpleString(), ["doc_id", "version"]
 
-    runs = docs.mapInArrow(_runs, f"doc_id {id_type}, start long, passages int, anchor long, digest long").repartition("anchor")
+    runs = docs.mapInArrow(_runs, f"doc_id {id_type}, version long, start long, passages int, anchor long, digest long").repartition("anchor")
     equal, sharing = Window.partitionBy("anchor", "digest").orderBy("doc_id", "start"), Window.partitionBy("anchor")
     runs = runs.withColumn("repeats", F.rank().over(equal) > 1)
     mixed = F.min("digest").over(sharing) != F.max("digest").over(sharing)
-    runs = staged(runs.withColumn("mixed", mixed).where("repeats OR mixed").select("doc_id", "start", "passages", "anchor", "repeats"), "runs")
+    runs = staged(runs.withColumn("mixed", mixed).where("repeats OR mixed").select(*row, "start", "passages", "anchor", "repeats"), "runs")
 
-    edges = runs.where("NOT repeats").groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages", "anchor")).alias("runs"))
-    edges = docs.join(edges, "doc_id").mapInArrow(_with_bytes, f"anchor long, doc_id {id_type}, start long, bytes binary")
-    edges = edges.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(_compared, f"doc_id {id_type}, start long, passages int")
+    edges = runs.where("NOT repeats").groupBy(*row).agg(F.collect_set(F.struct("start", "passages", "anchor")).alias("runs"))
+    edges = docs.join(edges, row).mapInArrow(_with_bytes, f"anchor long, doc_id {id_type}, version long, start long, bytes binary")
+    edges = edges.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(_compared, f"doc_id {id_type}, version long, start long, passages int")
 
-    repeats = runs.where("repeats").select("doc_id", "start", "passages").union(edges)
-    repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages")).alias("runs"))
-    return docs.join(repeats, "doc_id", "left").withColumn("runs", F.coalesce("runs", F.array().cast("array<struct<start:bigint,passages:int>>"))).mapInArrow(
+    repeats = runs.where("repeats").select(*row, "start", "passages").union(edges)
+    repeats = repeats.groupBy(*row).agg(F.collect_list(F.struct("start", "passages")).alias("runs"))
+    return docs.join(repeats, row, "left").withColumn("runs", F.coalesce("runs", F.array().cast("array<struct<start:bigint,passages:int>>"))).mapInArrow(
         _cut, f"doc_id {id_type}, n_bytes long, spans array<struct<start:long,end:long>>, remaining binary"
     )
