@@ -7,7 +7,8 @@ nineteenth of their joint size. Sets are joined by two ways, as suits their size
   large enough for both. In each subset's group all sets that are linked at all are linked to the smallest.
 * A *large* set is looked up in inverted lists. Shingles are ordered from rare to frequent; of sets that are alike, the first
   tenth of each has one in common, so only these are listed. Each entry holds the set's size, the shingle's place and a
-  sketch of 256 parities. All three bound from below how much two sets differ, and pairs that pass are compared in full.
+  sketch of 256 parities. All three bound from below how much two sets differ. Pairs that pass are judged by sketches of
+  8192 parities, which hold for larger sets, and then compared in full.
 
 Small sets are those for which all subsets are cheaper than the expected scans, judged by the sizes and shingle counts of
 the corpus. Those near the boundary go both ways. Lists are scanned twice: first each set meets only
@@ -39,7 +40,7 @@ WORDS = 3
 PERCENT = 90
 #: Shingles are counted in this many classes, handed on in parts.
 CLASSES, PARTS = 1 << 18, 64
-SKETCH = 256
+SKETCH, WIDE_SKETCH = 256, 8192
 #: The largest set that may list its subsets.
 MOST_SMALL = 29
 #: What an entry of an inverted list costs, in subsets.
@@ -134,8 +135,7 @@ def listed_sets(piece: pa.RecordBatch, counts: np.ndarray, small: int) -> pa.Rec
     sizes = np.diff(offsets)
     owner = np.repeat(np.arange(len(piece)), sizes)
     order = np.lexsort((shingles, counts[_classes(shingles)], owner))
-    bits = np.bincount(owner * SKETCH + (mix(shingles) & np.uint64(SKETCH - 1)).astype(np.int64), minlength=len(piece) * SKETCH) & 1
-    sketches = np.packbits(bits.astype(bool)).reshape(len(piece), SKETCH // 8)
+    sketches = sketches_of(shingles, offsets, SKETCH)
 
     listing = sizes * 100 >= PERCENT * (small + 1)
     lengths = np.where(listing, left_out(sizes) + 1, 0) * (sizes > 0)
@@ -234,11 +234,23 @@ def _across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
+def sketches_of(shingles: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """For each set, which of ``width`` classes hold an odd number of its shingles, packed into bytes."""
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    places = owner * width + (mix(shingles) & np.uint64(width - 1)).astype(np.int64)
+    bits = np.bincount(places, minlength=(len(offsets) - 1) * width).astype(np.uint8) & 1
+    return np.packbits(bits).reshape(len(offsets) - 1, width // 8)
+
+
 def _full(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in pieces(batch, "text"):
-            shingles, offsets = shingle_sets(piece.column("text"), WORDS)
-            yield pa.record_batch([piece.column("doc_id"), pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))], ["id", "shingles"])
+        for part in pieces(batch, "text"):
+            for at in range(0, len(part), 100):
+                piece = part.slice(at, 100)
+                shingles, offsets = shingle_sets(piece.column("text"), WORDS)
+                sketches = sketches_of(shingles, offsets, WIDE_SKETCH).view(np.int64).ravel()
+                listed = (pa.ListArray.from_arrays(ends.astype(np.int32), values) for ends, values in ((np.arange(len(piece) + 1) * WIDE_SKETCH // 64, sketches), (offsets, shingles.view(np.int64))))
+                yield pa.record_batch([piece.column("doc_id"), pa.array(np.diff(offsets), pa.int32()), *listed], ["id", "size", "sketch", "shingles"])
 
 
 def _alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -246,10 +258,17 @@ def _alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = staged(pairs, "pairs")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     met = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = staged(docs.join(met, "doc_id", "left_semi").mapInArrow(_full, f"id {id_type}, shingles array<long>"), "sets")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-    common, total = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
-    return both.where(100 * common >= PERCENT * (total - common)).select("a", "b")
+    sets = staged(docs.join(met, "doc_id", "left_semi").mapInArrow(_full, f"id {id_type}, size int, sketch array<long>, shingles array<long>"), "sets")
+
+    def with_sets(pairs: DataFrame, *names: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(sets.select(F.col("id").alias(side), *(F.col(name).alias(f"{name}_{side}") for name in names)), side)
+        return pairs
+
+    least_apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    near = with_sets(pairs, "size", "sketch").where((100 + PERCENT) * least_apart <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+    common, total = F.size(F.array_intersect("shingles_a", "shingles_b")), F.size("shingles_a") + F.size("shingles_b")
+    return with_sets(near, "shingles").where(100 * common >= PERCENT * (total - common)).select("a", "b")
 
 
 def _cells(lists: DataFrame, groups: DataFrame) -> DataFrame:
