@@ -22,7 +22,7 @@ id are one document, with the links of each. An empty table gives an empty resul
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import combinations
 from math import comb
 
@@ -41,6 +41,8 @@ PERCENT = 90
 #: Shingles are counted in this many classes, handed on in parts.
 CLASSES, PARTS = 1 << 18, 64
 SKETCH, WIDE_SKETCH = 256, 8192
+#: Bits for the ids of texts that are looked up, and how many one bitmap column value holds.
+SLOTS, BITMAP = 1 << 22, 32768
 #: The largest set that may list its subsets.
 MOST_SMALL = 29
 #: What an entry of an inverted list costs, in subsets.
@@ -242,33 +244,56 @@ def sketches_of(shingles: np.ndarray, offsets: np.ndarray, width: int) -> np.nda
     return np.packbits(bits).reshape(len(offsets) - 1, width // 8)
 
 
-def _full(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in pieces(batch, "text"):
             for at in range(0, len(part), 100):
                 piece = part.slice(at, 100)
                 shingles, offsets = shingle_sets(piece.column("text"), WORDS)
                 sketches = sketches_of(shingles, offsets, WIDE_SKETCH).view(np.int64).ravel()
-                listed = (pa.ListArray.from_arrays(ends.astype(np.int32), values) for ends, values in ((np.arange(len(piece) + 1) * WIDE_SKETCH // 64, sketches), (offsets, shingles.view(np.int64))))
-                yield pa.record_batch([piece.column("doc_id"), pa.array(np.diff(offsets), pa.int32()), *listed], ["id", "size", "sketch", "shingles"])
+                ends = np.arange(len(piece) + 1, dtype=np.int32) * (WIDE_SKETCH // 64)
+                yield pa.record_batch([piece.column("doc_id"), pa.array(np.diff(offsets), pa.int32()), pa.ListArray.from_arrays(ends, sketches)], ["id", "size", "sketch"])
 
 
-def _alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are alike."""
-    pairs = staged(pairs, "pairs")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+def _full(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in pieces(batch, "text"):
+            shingles, offsets = shingle_sets(piece.column("text"), WORDS)
+            yield pa.record_batch([piece.column("doc_id"), pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))], ["id", "shingles"])
+
+
+def _of_pairs(pairs: DataFrame, docs: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: str) -> DataFrame:
+    """The pairs with what ``run`` makes of both texts, given as ``id`` and ``columns``.
+
+    Texts are picked by a bitmap of hashed ids, which has a fixed size, so that they needn't be shuffled to find the few
+    that are in pairs. Those that share a bit by chance drop out in the join.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
     met = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = staged(docs.join(met, "doc_id", "left_semi").mapInArrow(_full, f"id {id_type}, size int, sketch array<long>, shingles array<long>"), "sets")
+    bits = np.zeros((SLOTS // BITMAP, BITMAP // 8), np.uint8)
+    for part, chosen in met.groupBy(F.floor(slot / BITMAP)).agg(F.bitmap_construct_agg(slot % BITMAP)).collect():
+        bits[part] = np.frombuffer(chosen, np.uint8)
+
+    def picked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column("slot").to_numpy()
+            yield batch.filter(pa.array((bits.ravel()[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)))
+
+    schema = f"id {docs.schema['doc_id'].dataType.simpleString()}, {columns}"
+    made = docs.withColumn("slot", slot).mapInArrow(lambda batches: run(picked(batches)), schema)
+    made = staged(made.join(met, F.col("id") == F.col("doc_id"), "left_semi"), "sets")
+    for side in "ab":
+        pairs = pairs.join(made.select(F.col("id").alias(side), *(F.col(name).alias(f"{name}_{side}") for name in made.columns[1:])), side)
+    return pairs
 
-    def with_sets(pairs: DataFrame, *names: str) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(sets.select(F.col("id").alias(side), *(F.col(name).alias(f"{name}_{side}") for name in names)), side)
-        return pairs
 
+def _alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are alike."""
+    sketched = _of_pairs(staged(pairs, "pairs"), docs, _sketched, "size int, sketch array<long>")
     least_apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
-    near = with_sets(pairs, "size", "sketch").where((100 + PERCENT) * least_apart <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+    near = sketched.where((100 + PERCENT) * least_apart <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
     common, total = F.size(F.array_intersect("shingles_a", "shingles_b")), F.size("shingles_a") + F.size("shingles_b")
-    return with_sets(near, "shingles").where(100 * common >= PERCENT * (total - common)).select("a", "b")
+    return _of_pairs(staged(near, "near"), docs, _full, "shingles array<long>").where(100 * common >= PERCENT * (total - common)).select("a", "b")
 
 
 def _cells(lists: DataFrame, groups: DataFrame) -> DataFrame:
