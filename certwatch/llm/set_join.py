@@ -312,10 +312,11 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
     measured = staged(docs.mapInArrow(_measured, f"doc_id {id_type}, n_shingles long, digest long, digest2 long, part int, counts binary"), "measured")
     counts = shingle_counts(measured)
 
-    # Equal sets are one; the smallest id stands for them.
+    # Equal sets are one; the smallest id stands for them. A table of their own, so that joins are planned by its size
+    # and not by that of the counts that lie beside it in ``measured``.
     same = ["n_shingles", "digest", "digest2"]
     sized = measured.where("part is null").select("doc_id", *same)
-    first = sized.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
+    first = staged(sized.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id")), "distinct")
     members = sized.join(first, same, "left")
     by_size = first.where(F.col("n_shingles") <= 100 * MOST_SMALL // PERCENT).groupBy("n_shingles").count().collect()
     small = small_size({row[0]: row[1] for row in by_size}, counts)
