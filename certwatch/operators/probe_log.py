@@ -303,8 +303,9 @@ def certificate_lifetimes(observations: DataFrame, max_days: int = MAX_PUBLIC_LI
         F.struct("serial_number", "_nb", "_na").alias("_cert"),
         endpoint_key().alias(ENDPOINT),
         days_until("_na", "_nb").alias("_days"),
-    )
-    # One aggregate: the lifetime is a function of the certificate, so its
+    ).distinct()
+    # Probes of one endpoint that show the same certificate are one row before the distinct counts, which
+    # multiply their input. One aggregate: the lifetime is a function of the certificate, so its
     # extremes over rows equal those over distinct certificates.
     return rows.groupBy("cert_issuer").agg(
         F.count_distinct("_cert").alias("certificates"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from certwatch.operators.state import assessed_state_rows, batch_ids, in_batch, state_table
 from certwatch.plans.audit import job_folder
-from certwatch.sources.tables import OBSERVATIONS, read_table, stream_path, tables_version
+from certwatch.sources.tables import OBSERVATIONS, continued_run, read_table, stream_path, tables_version
 from certwatch.streaming import jobs
 from certwatch.streaming.source import probe_log_stream
 
@@ -19,7 +19,7 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _target(spark: SparkSession, job: str, data_dir: str) -> jobs.StreamTarget:
-    folder = job_folder(spark, job, data_dir)
+    folder = continued_run(spark, job_folder(spark, job, data_dir), data_dir, OBSERVATIONS)
     return jobs.StreamTarget(checkpoint=f"{folder}/checkpoint", output=f"{folder}/output")
 
 

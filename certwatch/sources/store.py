@@ -188,12 +188,14 @@ class BatchLog:
     """An append-only table where each micro-batch commits at most once.
 
     A batch that is run again after a failure finds its commit and writes
-    nothing, so its rows are never doubled.
+    nothing, so its rows are never doubled. With ``partition``, a column, rows are stored
+    in folders by its values, and a reader that filters on it opens only those.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partition: str | None = None):
         self.spark = spark
         self.log = CommitLog(spark, root)
+        self.partition = partition
 
     def committed(self) -> list:
         return [e for e in self.log.entries() if e.kind == "batch"]
@@ -203,15 +205,25 @@ class BatchLog:
         tag = f"{checkpoint}#{batch_id}"
         if any(e.tag == tag for e in self.committed()):
             return
-        path = self.log.new_data_path()
-        df.write.mode("errorifexists").parquet(path)
+        # A partitioned table's batches are partitions themselves, so that Spark reads several as one table.
+        path = f"{self.log.root}/batch=b{uuid.uuid4().hex}" if self.partition else self.log.new_data_path()
+        writer = df.write.mode("errorifexists")
+        if self.partition:
+            # Ranges keep the files few and still deal a busy value over several tasks.
+            spread = df.repartitionByRange(self.partition, F.xxhash64(*df.columns))
+            writer = spread.write.mode("errorifexists").partitionBy(self.partition)
+        writer.parquet(path)
         self.log.append(path, "batch", tag)
 
-    def read(self, schema) -> DataFrame:
-        paths = [e.path for e in self.committed()]
+    def read(self, schema, last: int | None = None) -> DataFrame:
+        """The rows of all batches, or of the ``last`` ones."""
+        paths = [e.path for e in self.committed()][-last if last else None :]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema)
+        if self.partition:
+            return reader.option("basePath", self.log.root).parquet(*paths).drop("batch")
+        return reader.parquet(*paths)
 
 
 class KeyedLog:

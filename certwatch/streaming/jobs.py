@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certwatch.config import DEFAULT_THRESHOLD_DAYS, AuditSettings
@@ -77,10 +77,15 @@ def endpoint_status(spark: SparkSession, stream: DataFrame, target: StreamTarget
     return table.read().select(*STATUS_COLUMNS)
 
 
-def _hourly_logs(spark: SparkSession, target: StreamTarget) -> tuple[BatchLog, BatchLog]:
+def _day(time: str) -> Column:
+    """The UTC day of a time as a number; rows without a time share day 0."""
+    return F.coalesce(F.floor(F.unix_seconds(time) / 86400), F.lit(0)).cast("int")
+
+
+def _hourly_logs(spark: SparkSession, target: StreamTarget) -> tuple[BatchLog, BatchLog, BatchLog]:
     # A new checkpoint reads the log from its start, so its counts are kept apart from earlier ones.
-    own = hashlib.sha256(target.checkpoint.encode()).hexdigest()[:16]
-    return BatchLog(spark, f"{target.output}/{own}/counts"), BatchLog(spark, f"{target.output}/{own}/final")
+    own = f"{target.output}/{hashlib.sha256(target.checkpoint.encode()).hexdigest()[:16]}"
+    return BatchLog(spark, f"{own}/daily-counts", partition="day"), BatchLog(spark, f"{own}/arrivals"), BatchLog(spark, f"{own}/final")
 
 
 def hourly_failure_counts(spark: SparkSession, stream: DataFrame, target: StreamTarget) -> DataFrame:
@@ -92,41 +97,46 @@ def hourly_failure_counts(spark: SparkSession, stream: DataFrame, target: Stream
 
     A second table gets each window once, when it is final: arrivals come in
     received_at order, so once the newest arrival of any row is six hours past a
-    window's end, no included row can still reach it. Returned are the counts of
+    window's end, no included row can still reach it. A batch finishes the windows between
+    the newest arrival before it and its own, and reads the counts of those days only. Returned are the counts of
     all windows, final or open.
     """
-    counts, final = _hourly_logs(spark, target)
-    keys = ["window_start", "issue_category"]
-    schema = "window_start timestamp, issue_category string, failures bigint, arrived timestamp"
+    counts, arrivals, final = _hourly_logs(spark, target)
+    schema = "window_start timestamp, issue_category string, failures bigint, day int"
 
-    def totals() -> DataFrame:
-        return counts.read(schema).where("window_start is not null").groupBy(*keys).agg(F.sum("failures").alias("failures"))
+    def totals(counted: DataFrame) -> DataFrame:
+        return counted.groupBy("window_start", "issue_category").agg(F.sum("failures").alias("failures"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         lag = F.unix_micros("received_at") - F.unix_micros("observed_at")
         failures = with_error_class(batch.where(F.col("error").isNotNull() & (lag <= F.lit(LATENESS_MICROS))), name="_c")
         hour = F.timestamp_seconds(F.floor(F.unix_seconds("observed_at") / 3600) * 3600)
-        counted = failures.groupBy(hour.alias("window_start"), F.col("_c.issue_category").alias("issue_category")).agg(
-            F.count(F.lit(1)).alias("failures"), F.max("received_at").alias("arrived")
-        )
-        # One row without a window tells how far arrivals of any kind have come.
-        newest = batch.agg(F.max("received_at").alias("arrived")).select(
-            F.lit(None).cast("timestamp").alias("window_start"), F.lit(None).cast("string").alias("issue_category"), F.lit(0).cast("long").alias("failures"), "arrived"
-        )
-        counts.append(counted.union(newest), batch_id, target.checkpoint)
-        frontier = counts.read(schema).select(F.max("arrived")).scalar()
-        done = F.unix_micros("window_start") + F.lit(LATENESS_MICROS + 3600 * 1_000_000) <= F.unix_micros(frontier)
-        closed = totals().where(done)
-        final.append(closed.join(final.read(closed.schema).select(*keys), keys, "left_anti"), batch_id, target.checkpoint)
+        counted = failures.groupBy(hour.alias("window_start"), F.col("_c.issue_category").alias("issue_category")).agg(F.count(F.lit(1)).alias("failures"))
+        counts.append(counted.withColumn("day", _day("window_start")), batch_id, target.checkpoint)
+
+        # Each batch notes how far arrivals had come before it and after it, in microseconds.
+        span = "before bigint, after bigint"
+        before = F.lit(arrivals.read(span, last=1).select(F.max("after")).scalar()).cast("long")
+        arrived = batch.agg(F.unix_micros(F.max("received_at")).alias("newest"))
+        arrivals.append(arrived.select(before.alias("before"), F.greatest(before, "newest").alias("after")), batch_id, target.checkpoint)
+        before, after = arrivals.read(span, last=1).first()
+        if after is None:
+            return
+        reach = LATENESS_MICROS + 3600 * 1_000_000
+        start = F.unix_micros("window_start")
+        closing = (start <= F.lit(after - reach)) & (F.col("day") <= F.lit((after - reach) // 86_400_000_000))
+        if before is not None:
+            closing &= (start > F.lit(before - reach)) & (F.col("day") >= F.lit((before - reach) // 86_400_000_000))
+        final.append(totals(counts.read(schema).where(closing)), batch_id, target.checkpoint)
 
     _run(stream.select("hostname", "observed_at", "received_at", "error").writeStream.foreachBatch(add), target.checkpoint)
-    return totals()
+    return totals(counts.read(schema))
 
 
 def final_hourly_failure_counts(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """The windows :func:`hourly_failure_counts` has written as final, each once."""
     schema = "window_start timestamp, issue_category string, failures bigint"
-    return _hourly_logs(spark, target)[1].read(schema)
+    return _hourly_logs(spark, target)[2].read(schema)
 
 
 def dedupe(spark: SparkSession, stream: DataFrame, target: StreamTarget) -> DataFrame:
@@ -135,15 +145,21 @@ def dedupe(spark: SparkSession, stream: DataFrame, target: StreamTarget) -> Data
     A probe is everything but received_at; a digest of that identifies it. Each
     micro-batch is reduced to the first arrival of each probe, those passed on
     before are taken out with an anti join, and the rest is committed once.
+
+    Copies of a probe were observed at the same time. Probes passed on are stored by the day
+    they were observed, and a batch is compared with those of its own days only, so
+    what it reads does not grow with the log.
     """
     content = F.struct(*(F.unix_micros(c).alias(c) if c == "observed_at" else F.col(c) for c in OBSERVATION_COLUMNS if c != "received_at"))
-    keyed = stream.select(F.sha2(F.to_json(content), 256).alias("probe_id"), *OBSERVATION_COLUMNS)
-    passed = BatchLog(spark, target.output)
+    keyed = stream.select(F.sha2(F.to_json(content), 256).alias("probe_id"), *OBSERVATION_COLUMNS, _day("observed_at").alias("day"))
+    passed = BatchLog(spark, f"{target.output}/by-day", partition="day")
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("probe_id").agg(F.min_by(F.struct(*OBSERVATION_COLUMNS), "received_at").alias("probe"))
-        new = first.join(passed.read(keyed.schema).select("probe_id"), "probe_id", "left_anti")
-        passed.append(new.select("probe_id", "probe.*"), batch_id, target.checkpoint)
+        first = batch.groupBy("day", "probe_id").agg(F.min_by(F.struct(*OBSERVATION_COLUMNS), "received_at").alias("probe"))
+        days = [day for (day,) in batch.select("day").distinct().collect()]
+        earlier = passed.read(keyed.schema).where(F.col("day").isin(days)).select("day", "probe_id")
+        new = first.join(earlier, ["day", "probe_id"], "left_anti")
+        passed.append(new.select("probe_id", "probe.*", "day"), batch_id, target.checkpoint)
 
     _run(keyed.writeStream.foreachBatch(pass_on), target.checkpoint)
     return passed.read(keyed.schema).select(*OBSERVATION_COLUMNS)

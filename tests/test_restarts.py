@@ -7,8 +7,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from certwatch.operators.probe import RecordedResponses
-from certwatch.plans import audit
+from certwatch.plans import audit, streams
 from certwatch.plans import sql as expected
+from certwatch.sources.store import BatchLog
 from certwatch.sources.tables import ENDPOINTS, HANDSHAKES, read_table, stream_path
 from certwatch.streaming import jobs
 from certwatch.streaming.resumable_probe import ResumableProbe
@@ -119,3 +120,32 @@ def test_a_row_stamped_far_ahead_does_not_hide_later_failures(spark, scratch_dir
         spark.sql(made).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/stream")
         result = jobs.hourly_failure_counts(spark, probe_log_stream(spark, f"{scratch_dir}/stream"), target)
     assert [row.failures for row in result.collect()] == [1, 1, 1]
+
+
+def test_streams_go_on_with_added_files_and_start_anew_on_replaced_ones(spark, sf0001, scratch_dir):
+    log = pq.read_table(f"{sf0001}/observations.parquet")
+    folder = f"{scratch_dir}/observations.parquet"
+    os.makedirs(folder)
+    counted = {}
+    for step, (file, rows) in {"first": ("a", log.slice(0, 50)), "added": ("b", log.slice(0, 80)), "replaced": ("a", log.slice(100, 7))}.items():
+        pq.write_table(rows, f"{folder}/{file}.parquet")
+        result = streams.streaming_dedupe_observations(spark, scratch_dir)
+        counted[step] = {row.observed_at for row in result.collect()}, result.inputFiles()
+    distinct = lambda *parts: {t for part in parts for t in spark.createDataFrame(part.select(["observed_at"]).to_pandas()).toPandas()["observed_at"]}
+    assert len(counted["first"][0]) == len(distinct(log.slice(0, 50)))
+    assert len(counted["added"][0]) == len(distinct(log.slice(0, 80)))
+    assert set(counted["first"][1]) < set(counted["added"][1])
+    assert len(counted["replaced"][0]) == len(distinct(log.slice(0, 80), log.slice(100, 7)))
+    assert not set(counted["added"][1]) & set(counted["replaced"][1])
+
+
+def test_a_batch_reads_only_the_days_it_holds(spark, scratch_dir):
+    log = BatchLog(spark, f"{scratch_dir}/log", partition="day")
+    for day in range(3):
+        log.append(spark.range(10).selectExpr("id", f"{day} AS day"), day, "stream")
+    log.append(spark.range(10).selectExpr("id", "2 AS day"), 2, "stream")
+    rows = log.read("id long, day int")
+    assert rows.count() == 30
+    assert {row.day for row in log.read("id long, day int", last=1).collect()} == {2}
+    plan = rows.where("day IN (1)")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan or "PartitionFilters: [(day" in plan
