@@ -85,7 +85,15 @@ def detect(text: str) -> dict[str, list[Span]]:
 
 #: Cyrillic and Greek letters that look like the Latin ones below them.
 _LOOK_ALIKE = dict(zip("аеорсухіјѕԁԛԝАВЕКМНОРСТХІЈЅοαρνΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdqwABEKMHOPCTXIJSoapvABEZHIKMNOPTYX", strict=True))
-_DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
+#: The digits from 0 to 9 in English, German, French and Spanish.
+_DIGITS_SPELLED = """
+zero one two three four five six seven eight nine
+null eins zwei drei vier fünf sechs sieben acht neun
+zéro un deux trois quatre cinq six sept huit neuf
+cero uno dos tres cuatro cinco seis siete ocho nueve"""
+_DIGIT_WORDS = {word: str(digit) for line in _DIGITS_SPELLED.split("\n")[1:] for digit, word in enumerate(line.split())}
+#: The same languages' words for a dot and a plus sign.
+_DOT, _PLUS = "(?:dot|punkt|point|punto)", "(?:plus|más)"
 _WORD = "(?:" + "|".join(_DIGIT_WORDS) + ")"
 #: Up to two more digits of a group.
 _MORE = rf"(?:[ -]{_WORD}\b){{0,2}}"
@@ -103,20 +111,20 @@ _ADDRESS = rf"(?i:{_CHAIN}(?:{'|'.join(_ENDINGS.split())})\b|(?!(?:the|an?|this|
 #: which shows nothing unless an at or numbers stand before it; at least seven spelled digits, or
 #: four groups of them joined by dot; a full-width or look-alike character.
 _DISGUISE = re.compile(
-    rf"(?P<at> ?[(\[{{<] ?(?i:at) ?[)\]}}>] ?| (?i:at) (?={_ADDRESS}))"
-    rf"|(?P<dot> ?[(\[{{<] ?(?i:dot|punkt|point) ?[)\]}}>] ?|(?<=[A-Za-z0-9]) (?i:dot) (?=[A-Za-z0-9]))"
-    rf"|(?P<digits>(?:(?i:\bplus) )?(?i:\b{_WORD}\b(?:(?:(?:[ -]| dot ){_WORD}\b){{6,}}|{_MORE}(?: dot {_WORD}\b{_MORE}){{3}})))"
+    rf"(?P<at> ?[(\[{{<] ?(?i:at|ät|arroba|arobase) ?[)\]}}>] ?| (?i:at) (?={_ADDRESS}))"
+    rf"|(?P<dot> ?[(\[{{<] ?(?i:{_DOT}) ?[)\]}}>] ?|(?<=[A-Za-z0-9]) (?i:dot) (?=[A-Za-z0-9]))"
+    rf"|(?P<digits>(?i:(?:\b{_PLUS} )?\b{_WORD}\b(?:(?:(?:[ -]| {_DOT} ){_WORD}\b){{6,}}|{_MORE}(?: {_DOT} {_WORD}\b{_MORE}){{3}})))"
     rf"|(?P<wide>[\uff01-\uff5e])|(?P<alike>[{''.join(_LOOK_ALIKE)}])"
 )
-_SPELLED = re.compile(rf"(?i)plus|dot|{_WORD}")
+_SPELLED = re.compile(rf"(?i)(?P<plus>{_PLUS})|(?P<dot>{_DOT})|\b{_WORD}\b")
 
 
 def _rewritten(match: re.Match) -> list[tuple[str, int, int]]:
     """The characters a disguise stands for, each with the source range it came from."""
     kind, (start, end) = match.lastgroup, match.span()
     if kind == "digits":
-        symbols = _DIGIT_WORDS | {"plus": "+", "dot": "."}
-        return [(symbols[m[0].lower()], start + m.start(), start + m.end()) for m in _SPELLED.finditer(match[0])]
+        symbols = {"plus": "+", "dot": "."}
+        return [(symbols.get(m.lastgroup) or _DIGIT_WORDS[m[0].lower()], start + m.start(), start + m.end()) for m in _SPELLED.finditer(match[0])]
     plain = {"at": "@", "dot": "."}.get(kind) or (chr(ord(match[0]) - 0xFEE0) if kind == "wide" else _LOOK_ALIKE[match[0]])
     return [(plain, start, end)]
 
