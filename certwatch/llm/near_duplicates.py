@@ -16,6 +16,7 @@ their union. The steps:
    pairs that may have enough in common by their sizes, signatures, shingles found nowhere else, and
    differences from the set that both were compared with. So a large group of copies never
    becomes all pairs. A pair that meets in several places is taken up at the first.
+   A bucket with many sets is dealt out in blocks: its largest group is cut into parts, and the other sets go to each.
 
 Documents without words have an empty set and are linked with nothing. A null id is never
 linked. Rows that repeat an id are one document, with the links of each. Empty tables give empty results.
@@ -44,6 +45,8 @@ LEAST_AGREEMENT = 30
 MARKS = 512
 #: Pairs that a task looks at together.
 PAIRS = 100_000
+#: Sets of one bucket that are held in memory together, on either side of a comparison.
+BLOCK = 50_000
 
 _rng = np.random.Generator(np.random.PCG64(75))
 _FLIPS = _rng.integers(1, 2**63, SYMBOLS, dtype=np.uint64)
@@ -139,10 +142,32 @@ def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """``key``, ``id`` and ``component`` of all buckets with sets of several groups."""
+    """``key``, ``id`` and ``component`` of all buckets with sets of several groups.
+
+    With each come its bucket's ``largest`` group, the number of ``members``, and that of the ``others`` outside the largest group.
+    """
     members = buckets.select("key", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    several = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return members.join(several.select("key"), "key")
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("part"))
+    several = parts.groupBy("key").agg(
+        F.max_by("component", F.struct("part", "component")).alias("largest"), F.sum("part").alias("members"), (F.sum("part") - F.max("part")).alias("others")
+    )
+    return members.join(several.where("others > 0"), "key")
+
+
+def _in_blocks(mixed: DataFrame) -> DataFrame:
+    """The sets of mixed buckets, by ``block``: those that are looked up (``sought``) and those that look them up (``looks``).
+
+    Sets outside the largest group look up all of their bucket. Both sides are cut into parts of about ``BLOCK`` sets,
+    and each part meets each of the other side in a block of its own; most buckets are one block.
+    """
+    to_seek, to_find = (F.ceil(F.col(count) / BLOCK) for count in ("others", "members"))
+    seeks_in, found_in = F.pmod(F.xxhash64("id", F.lit(1)), to_seek), F.pmod(F.xxhash64("id"), to_find)
+    looks = F.col("component") != F.col("largest")
+    entry = lambda row, column, looks, sought: F.struct(F.xxhash64("key", row.cast("long"), column.cast("long")).alias("block"), looks.alias("looks"), sought.alias("sought"))
+    found = F.transform(F.sequence(F.lit(0).cast("long"), to_seek - 1), lambda row: entry(row, found_in, looks & (row == seeks_in), F.lit(True)))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), to_find - 1), lambda column: looks & (column != found_in))
+    seeking = F.transform(others, lambda column: entry(seeks_in, column, F.lit(True), F.lit(False)))
+    return mixed.select("*", F.inline(F.concat(found, seeking))).drop("largest", "members", "others")
 
 
 def _own_shingles(sets: DataFrame) -> DataFrame:
@@ -181,27 +206,22 @@ def _may_be_near(rows: pa.RecordBatch, sizes: np.ndarray) -> Callable[[np.ndarra
 
 
 def _across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a bucket in different groups that may have enough in common; rows come ordered by key.
+    """Pairs of a bucket in different groups that may have enough in common; rows come ordered by block.
 
     Two sets can share no more than either has besides its own shingles. At 75 % similarity that bounds the
     other's size, so each set looks up a range of sizes. The bucket's largest group looks for nothing: the others find it.
     """
-    for rows in whole_groups(batches, "key"):
-        keys, ids, groups, sizes, own = (rows.column(name).to_numpy() for name in ("key", "id", "component", "size", "own"))
+    for rows in whole_groups(batches, "block"):
+        blocks, keys, ids, groups, sizes, own = (rows.column(name).to_numpy() for name in ("block", "key", "id", "component", "size", "own"))
+        looks, sought = (rows.column(name).to_numpy(zero_copy_only=False) for name in ("looks", "sought"))
         sizes = sizes.astype(np.int64)
         signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(-1, SYMBOLS)
         near = _may_be_near(rows, sizes)
-        bucket = np.unique(keys, return_inverse=True)[1]
+        bucket = np.unique(blocks, return_inverse=True)[1]
         order = np.lexsort((sizes, bucket))
         met_by = keys[order] & 127
-        ids, groups, sizes, own, bucket = (values[order] for values in (ids, groups, sizes, own, bucket))
-        reach = (4 * sizes - 7 * own) // 3
-
-        _, kind, count = np.unique(np.stack([bucket, groups]), axis=1, return_inverse=True, return_counts=True)
-        kind = kind.ravel()
-        largest = np.zeros(bucket[-1] + 1, np.int64)
-        np.maximum.at(largest, bucket, count[kind] * (len(kind) + 1) + kind)
-        looking = np.flatnonzero(largest[bucket] % (len(kind) + 1) != kind)
+        ids, groups, sizes, own, bucket, sought = (values[order] for values in (ids, groups, sizes, own, bucket, sought))
+        reach, looking = (4 * sizes - 7 * own) // 3, np.flatnonzero(looks[order])
 
         scale = 2 * int(sizes.max()) + 2
         place = bucket * scale + sizes
@@ -211,7 +231,7 @@ def _across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portion = np.cumsum(width) // PAIRS
         for part in np.split(np.arange(len(looking)), np.flatnonzero(np.diff(portion)) + 1):
             a, b = np.repeat(looking[part], width[part]), spread(low[part], width[part])
-            fits = (groups[a] != groups[b]) & (sizes[a] <= reach[b])
+            fits = sought[b] & (groups[a] != groups[b]) & (sizes[a] <= reach[b])
             a, b = a[fits], b[fits]
             fits = near(order[a], order[b])
             a, b = a[fits], b[fits]
@@ -238,7 +258,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nearest = buckets.where("id <> center").groupBy(F.col("id").alias("a")).agg(F.min("center").alias("b"))
     links = staged(_links(nearest, sets), "links")
 
-    mixed = staged(_mixed(buckets, connected_components(links)), "mixed")
+    mixed = staged(_mixed(buckets, connected_components(links)).select("key", "id"), "mixed")
     sizes = staged(_own_shingles(sets.join(mixed.select("id").distinct(), "id", "left_semi")), "sizes")
     mixed = mixed.join(sizes, "id")
     plainest = mixed.groupBy("key").agg(F.min(F.struct(F.col("own") / F.col("size"), "id")).alias("center"))
@@ -253,7 +273,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.coalesce("marks", F.array().cast("array<short>")).alias("marks"),
     )
     mixed = _mixed(mixed, connected_components(links)).join(traits, "id")
-    rest = mixed.repartition("key").sortWithinPartitions("key").mapInArrow(_across, f"a {id_type}, b {id_type}").distinct()
+    rest = _in_blocks(mixed).repartition("block").sortWithinPartitions("block").mapInArrow(_across, f"a {id_type}, b {id_type}").distinct()
     links = links.union(_links(rest, sets))
     # Equal sets under several ids also hold a group together.
     equal = members.where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))

@@ -7,7 +7,7 @@ in its group drops out before the next digit is looked at:
 1. The first digit of a suffix is the 24-byte anchor it holds: the one with the least hash among those within its first
    100 bytes. Equal passages hold equal anchors. Neighbouring suffixes share theirs, so that about 40 of them travel as one run.
 2. The second digit is the digest of the whole run. Runs that are equal to an earlier one repeat throughout.
-   This settles all but the edges of repeated text.
+   This settles all but the edges of repeated text. Most copies of a frequent run are settled where they are read, before any shuffle.
 3. Runs that share only their anchor are sorted suffix by suffix, eight bytes at a time up to the hundredth. What is
    still together then are exactly the repeated passages.
 
@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -58,14 +59,27 @@ def anchored_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return rows, starts, lengths, mix(grams[anchors[first]]), range_hash(running, starts, starts + lengths + PASSAGE - 1)
 
 
+def _later_copies(documents: pa.Array, starts: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Which runs equal another one of these that is earlier in the corpus."""
+    documents = pc.rank(documents, "ascending", null_placement="at_start", tiebreaker="dense").to_numpy()
+    order = np.lexsort((starts, documents, digests))
+    first = np.flatnonzero(np.diff(digests[order], prepend=~digests[order[:1]]))
+    first = np.repeat(order[first], np.diff(first, append=len(order)))
+    later = np.zeros(len(order), bool)
+    later[order] = (documents[order] != documents[first]) | (starts[order] != starts[first])
+    return later
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):
             texts = Texts(piece.column("text"))
             rows, starts, lengths, anchors, digests = anchored_runs(texts)
+            documents, starts = piece.column("doc_id").take(pa.array(rows)), starts - texts.offsets[rows]
             yield pa.record_batch(
-                [piece.column("doc_id").take(pa.array(rows)), piece.column("version").take(pa.array(rows)), pa.array(starts - texts.offsets[rows]), pa.array(lengths, pa.int32()), pa.array(anchors.view(np.int64)), pa.array(digests.view(np.int64))],
-                ["doc_id", "version", "start", "passages", "anchor", "digest"],
+                [documents, piece.column("version").take(pa.array(rows)), pa.array(starts), pa.array(lengths, pa.int32()), pa.array(anchors.view(np.int64)), pa.array(digests.view(np.int64)),
+                 pa.array(_later_copies(documents, starts, digests))],
+                ["doc_id", "version", "start", "passages", "anchor", "digest", "settled"],
             )
 
 
@@ -170,9 +184,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
     id_type, row = docs.schema["doc_id"].dataType.simpleString(), ["doc_id", "version"]
 
-    runs = docs.mapInArrow(_runs, f"doc_id {id_type}, version long, start long, passages int, anchor long, digest long").repartition("anchor")
+    runs = docs.mapInArrow(_runs, f"doc_id {id_type}, version long, start long, passages int, anchor long, digest long, settled boolean")
+    # Settled copies need no other run, so they are dealt out evenly and not by their anchor.
+    runs = runs.withColumn("anchor", F.when(F.col("settled"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))).repartition("anchor")
     equal, sharing = Window.partitionBy("anchor", "digest").orderBy("doc_id", "start"), Window.partitionBy("anchor")
-    runs = runs.withColumn("repeats", F.rank().over(equal) > 1)
+    runs = runs.withColumn("repeats", F.col("settled") | (F.rank().over(equal) > 1))
     mixed = F.min("digest").over(sharing) != F.max("digest").over(sharing)
     runs = staged(runs.withColumn("mixed", mixed).where("repeats OR mixed").select(*row, "start", "passages", "anchor", "repeats"), "runs")
 
