@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from certwatch.config import RUN_DATE_FORMAT
 from certwatch.functions._util import as_col, floor_div
 
 # English month abbreviations, January first; a month's number is its position.
@@ -74,3 +75,8 @@ def utc_date_text(ts: Column | str) -> Column:
 def timestamp_literal(value: datetime) -> Column:
     """A timestamp literal for an aware datetime, independent of the session zone."""
     return F.timestamp_micros(F.lit(round(value.timestamp() * 1_000_000)))
+
+
+def run_time(run_date: Column | str) -> Column:
+    """The UTC time of a run stamp such as ``2024-02-01 12:00:00``, in any session zone; NULL for other texts."""
+    return F.try_to_timestamp(F.concat(as_col(run_date), F.lit("Z")), F.lit(f"{RUN_DATE_FORMAT}XXX"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from certwatch.operators import probe_log
+from certwatch.operators import probe_log, renewals
 from certwatch.operators.sequence import dedupe_probes
 from certwatch.plans.audit import AUDIT_CLOCK
-from certwatch.sources.tables import OBSERVATIONS, read_table
+from certwatch.sources.tables import ENDPOINTS, OBSERVATIONS, read_table
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +46,14 @@ def renewal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return probe_log.renewal_forecast(_observations(spark, data_dir), AUDIT_CLOCK)
 
 
+def renewal_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return renewals.renewal_worklist(_observations(spark, data_dir), read_table(spark, data_dir, ENDPOINTS), AUDIT_CLOCK)
+
+
+def renewal_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return renewals.renewal_rollout(_observations(spark, data_dir))
+
+
 def top_failing_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return probe_log.top_failing_endpoints(_observations(spark, data_dir), k=20)
 

@@ -568,3 +568,98 @@ SELECT repaired.name AS hostname, port, coalesce(list_sort(list(DISTINCT owner)
        count(*) AS listings, min(added_at) AS first_added_at
 FROM listed JOIN repaired USING (id) WHERE repaired.name <> '' AND port BETWEEN 1 AND 65535 GROUP BY ALL
 """
+
+_NOON = "TIMESTAMP '2024-02-01 12:00:00'"
+_RUN_AT = "try_strptime(run_date, '%Y-%m-%d %H:%M:%S')"
+
+RENEWAL_WORKLIST = f"""
+WITH good AS (
+  SELECT *, {_parse('not_after')} AS na, {_dn('issuer', 'organizationName')} AS cert_issuer FROM observations WHERE error IS NULL
+), used AS (
+  SELECT hostname, port, cert_issuer, serial_number, na, {_days('na', _NOON)} AS days_left FROM good WHERE na IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY hostname, port
+    ORDER BY observed_at DESC, na DESC, serial_number DESC NULLS LAST, cert_issuer DESC NULLS LAST) = 1
+), due AS (SELECT * FROM used WHERE days_left <= 30), listed AS (
+  SELECT cert_issuer, serial_number, na, days_left,
+         list(struct_pack(hostname := hostname, port := port) ORDER BY hostname NULLS FIRST, port NULLS FIRST) AS endpoints
+  FROM due GROUP BY cert_issuer, serial_number, na, days_left
+), owned AS (
+  SELECT cert_issuer, serial_number, na, list(owner ORDER BY owner) AS owners FROM (
+    SELECT DISTINCT cert_issuer, serial_number, na, owner FROM due d JOIN endpoints e
+    ON d.hostname IS NOT DISTINCT FROM e.hostname AND d.port IS NOT DISTINCT FROM e.port WHERE owner IS NOT NULL
+  ) GROUP BY cert_issuer, serial_number, na
+)
+SELECT l.cert_issuer, l.serial_number, timezone('UTC', l.na) AS not_after, l.days_left, l.endpoints, coalesce(o.owners, []) AS owners
+FROM listed l LEFT JOIN owned o ON l.cert_issuer IS NOT DISTINCT FROM o.cert_issuer
+  AND l.serial_number IS NOT DISTINCT FROM o.serial_number AND l.na = o.na
+"""
+
+RENEWAL_ROLLOUT = f"""
+WITH good AS (
+  SELECT hostname, port, peer_address, observed_at, serial_number, {_dn('issuer', 'organizationName')} AS cert_issuer FROM observations WHERE error IS NULL
+), starts AS (
+  SELECT hostname, port, serial_number, cert_issuer, min(observed_at) AS since FROM good GROUP BY hostname, port, serial_number, cert_issuer
+), ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY hostname, port) AS certificates, row_number() OVER (PARTITION BY hostname, port
+    ORDER BY since DESC, serial_number DESC NULLS LAST, cert_issuer DESC NULLS LAST) AS place FROM starts
+), probes AS (
+  SELECT g.*, n.since, g.serial_number IS NOT DISTINCT FROM n.serial_number AND g.cert_issuer IS NOT DISTINCT FROM n.cert_issuer AS newest,
+         max(observed_at) OVER (PARTITION BY g.hostname, g.port, g.peer_address) AS last_seen_at
+  FROM good g JOIN ranked n ON g.hostname IS NOT DISTINCT FROM n.hostname AND g.port IS NOT DISTINCT FROM n.port AND place = 1 AND certificates > 1
+)
+SELECT hostname, port, peer_address, since AS new_since, last_seen_at,
+       CASE WHEN bool_or(newest) THEN 'renewed' WHEN last_seen_at >= since THEN 'old' ELSE 'not seen since' END AS state
+FROM probes WHERE observed_at = last_seen_at GROUP BY hostname, port, peer_address, since, last_seen_at
+"""
+
+REMEDIATION_TIMES = f"""
+WITH owners AS (SELECT DISTINCT hostname, port, coalesce(owner, 'unowned') AS owner FROM endpoints), runs AS (
+  SELECT hostname, port, run_date, {_RUN_AT} AS run_at, bool_or(coalesce({_EXPIRED} OR {_EXPIRING} OR {_INVALID}, false)) AS bad
+  FROM audit_results WHERE {_RUN_AT} IS NOT NULL GROUP BY hostname, port, run_date
+), problems AS (
+  SELECT *, lag(bad, 1, false) OVER (PARTITION BY hostname, port ORDER BY run_at) AS bad_before,
+         min(run_at) FILTER (WHERE NOT bad) OVER (PARTITION BY hostname, port ORDER BY run_at ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS fixed_at
+  FROM runs
+)
+SELECT coalesce(o.owner, 'unlisted') AS owner, count(fixed_at) AS fixed, count(*) FILTER (WHERE fixed_at IS NULL) AS open,
+       avg(epoch(fixed_at) - epoch(run_at)) / 86400 AS mean_days_to_fix, min(run_date) FILTER (WHERE fixed_at IS NULL) AS oldest_open
+FROM problems p LEFT JOIN owners o ON o.hostname IS NOT DISTINCT FROM p.hostname AND o.port IS NOT DISTINCT FROM p.port
+WHERE bad AND NOT bad_before GROUP BY 1
+"""
+
+_BEFORE_RUN = f"""
+SELECT * FROM (SELECT o.*, run_at FROM ({_OBS_NAIVE}) o JOIN (SELECT {_RUN_AT} AS run_at FROM ({LATEST_RUN_DATE})) ON obs_utc <= run_at)
+QUALIFY row_number() OVER (PARTITION BY hostname, port
+  ORDER BY obs_utc DESC, received_at DESC, error DESC NULLS LAST, not_before DESC NULLS LAST, not_after DESC NULLS LAST) = 1
+"""
+RECONCILE_RUN_WITH_PROBE_LOG = f"""
+WITH stored AS (
+  SELECT DISTINCT hostname, port, normalized_status AS stored_status FROM ({NORMALIZE_STATUS}) WHERE run_date = ({LATEST_RUN_DATE})
+), probed AS ({_assess(_BEFORE_RUN, "run_at", keep=", observed_at")})
+SELECT s.hostname, s.port, stored_status, observed_at, cert_status AS probed_status,
+       CASE WHEN observed_at IS NULL THEN 'no probe' WHEN stored_status = cert_status THEN 'agrees' ELSE 'differs' END AS outcome
+FROM stored s LEFT JOIN probed p ON s.hostname IS NOT DISTINCT FROM p.hostname AND s.port IS NOT DISTINCT FROM p.port
+"""
+
+_ERROR_CATEGORY, _ERROR_LABEL = _category_label("hostname", "error_message")
+_SOUND_DATE = "regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({0}, '%Y-%m-%d') IS NOT NULL"
+# For each column the rule of results with a certificate, and that of results without one.
+_SOUND = {
+    "cert_issuer": ("cert_issuer IS NOT NULL", "cert_issuer = 'N/A'"),
+    "cert_subject": ("cert_subject IS NOT NULL", "cert_subject = 'N/A'"),
+    "valid_from": (_SOUND_DATE.format("valid_from"), "valid_from = 'N/A'"),
+    "valid_to": (_SOUND_DATE.format("valid_to"), "valid_to = 'N/A'"),
+    "days_to_expiry": ("days_to_expiry IS NOT NULL", "days_to_expiry IS NULL"),
+    "cert_status": (
+        "cert_status IN ('expired', 'expiring soon', 'valid') AND (days_to_expiry IS NULL OR cert_status = "
+        "CASE WHEN days_to_expiry < 0 THEN 'expired' WHEN days_to_expiry <= 30 THEN 'expiring soon' ELSE 'valid' END)",
+        f"error_message IS NULL OR cert_status = CASE WHEN ({_ERROR_LABEL}) = 'Expired' THEN 'expired' ELSE 'invalid' END",
+    ),
+    "issue_category": ("issue_category = 'SSL_CERT_OK'", f"error_message IS NULL OR issue_category = ({_ERROR_CATEGORY})"),
+    "error_message": ("error_message = ''", "error_message IS NOT NULL"),
+    "alert_type": ("alert_type = 'NO_ALERT'", "alert_type = 'INVALID_ALERT'"),
+}
+_PROBLEMS = ", ".join(
+    f"CASE WHEN NOT coalesce(CASE WHEN is_valid THEN ({valid}) ELSE ({failed}) END, false) THEN '{name}' END" for name, (valid, failed) in _SOUND.items()
+)
+RESULTS_QUARANTINE = f"SELECT {RESULT_COLS}, list_filter([{_PROBLEMS}], lambda name: name IS NOT NULL) AS problems FROM audit_results"

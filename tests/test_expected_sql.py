@@ -63,6 +63,11 @@ CASES = [
     ("new_findings_since_previous_run", history.new_findings_since_previous_run, expected.NEW_FINDINGS_SINCE_PREVIOUS_RUN),
     ("resolved_findings_since_previous_run", history.resolved_findings_since_previous_run, expected.RESOLVED_FINDINGS_SINCE_PREVIOUS_RUN),
     ("findings_by_owner", history.findings_by_owner, expected.FINDINGS_BY_OWNER),
+    ("renewal_worklist", probe_log.renewal_worklist, expected.RENEWAL_WORKLIST),
+    ("renewal_rollout", probe_log.renewal_rollout, expected.RENEWAL_ROLLOUT),
+    ("remediation_times", history.remediation_times, expected.REMEDIATION_TIMES),
+    ("reconcile_run_with_probe_log", history.reconcile_run_with_probe_log, expected.RECONCILE_RUN_WITH_PROBE_LOG),
+    ("results_quarantine", history.results_quarantine, expected.RESULTS_QUARANTINE),
     ("resume_probe_after_stop", audit.resume_probe_after_stop, expected.RESUME_PROBE_AFTER_STOP),
     ("upsert_endpoint_state", streams.upsert_endpoint_state, expected.UPSERT_ENDPOINT_STATE),
     ("streaming_endpoint_status", streams.streaming_endpoint_status, expected.STREAMING_ENDPOINT_STATUS),
