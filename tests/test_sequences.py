@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from certwatch.operators.keys import ENDPOINT, with_endpoint
-from certwatch.operators.sequence import ordered_scan
+from certwatch.operators.sequence import dedupe_probes, ordered_scan
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -108,3 +108,10 @@ def test_ordered_scan_property(spark, generated, target):
     got = {r.id: (r._prev.id if r._prev else None, r._next.id if r._next else None, r.succ)
            for r in scanned.select("id", "_prev", "_next", "succ").collect()}
     assert got == _brute(rows)
+
+
+def test_probes_are_dealt_before_copies_are_combined(spark, sf0001):
+    """Nearly all probes differ, so combining them where they are read would hold them all in memory."""
+    plan = dedupe_probes(spark.read.parquet(f"{sf0001}/observations.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
