@@ -200,8 +200,11 @@ class BatchLog:
     def committed(self) -> list:
         return [e for e in self.log.entries() if e.kind == "batch"]
 
-    def append(self, df: DataFrame, batch_id: int, checkpoint: str) -> None:
-        """Commit a batch once; its id counts within the stream that keeps ``checkpoint``."""
+    def append(self, df: DataFrame, batch_id: int, checkpoint: str, dealt: bool = False) -> None:
+        """Commit a batch once; its id counts within the stream that keeps ``checkpoint``.
+
+        ``dealt`` says that the rows are already dealt by ranges of the partition column.
+        """
         tag = f"{checkpoint}#{batch_id}"
         if any(e.tag == tag for e in self.committed()):
             return
@@ -210,7 +213,7 @@ class BatchLog:
         writer = df.write.mode("errorifexists")
         if self.partition:
             # Ranges keep the files few and still deal a busy value over several tasks.
-            spread = df.repartitionByRange(self.partition, F.xxhash64(*df.columns))
+            spread = df if dealt else df.repartitionByRange(self.partition, F.xxhash64(*df.columns))
             writer = spread.write.mode("errorifexists").partitionBy(self.partition)
         writer.parquet(path)
         self.log.append(path, "batch", tag)

@@ -39,6 +39,8 @@ OBSERVATION_COLUMNS = [
 STATUS_COLUMNS = ["hostname", "port", "observed_at", "cert_status", "issue_category", "days_to_expiry"]
 # Rows arriving more than this long after they were observed are left out of hourly counts.
 LATENESS_MICROS = 6 * 3600 * 1_000_000
+# Probes that one task looks through for copies, as long as the session's shuffles have enough parts.
+PROBES_PER_TASK = 100_000
 
 
 @dataclass
@@ -142,27 +144,34 @@ def final_hourly_failure_counts(spark: SparkSession, target: StreamTarget) -> Da
 def dedupe(spark: SparkSession, stream: DataFrame, target: StreamTarget) -> DataFrame:
     """Pass each probe on once, with the received_at of its first arrival.
 
-    A probe is everything but received_at; a digest of that identifies it. Each
-    micro-batch is reduced to the first arrival of each probe, those passed on
-    before are taken out with an anti join, and the rest is committed once.
+    A probe is everything but received_at. Each micro-batch loses the probes passed on before, which a
+    digest identifies, and is reduced to the first arrival of the others. These are committed once.
 
     Copies of a probe were observed at the same time. Probes passed on are stored by the day
     they were observed, and a batch is compared with those of its own days only, so
-    what it reads does not grow with the log.
+    what it reads does not grow with the log. Rows are dealt once, by ranges of the day, both to find
+    copies and to store them.
     """
-    content = F.struct(*(F.unix_micros(c).alias(c) if c == "observed_at" else F.col(c) for c in OBSERVATION_COLUMNS if c != "received_at"))
-    keyed = stream.select(F.sha2(F.to_json(content), 256).alias("probe_id"), *OBSERVATION_COLUMNS, _day("observed_at").alias("day"))
+    content = [c for c in OBSERVATION_COLUMNS if c != "received_at"]
+    text = F.to_json(F.struct(*(F.unix_micros(c).alias(c) if c == "observed_at" else F.col(c) for c in content)))
+    probe_id = F.sha2(text, 256).alias("probe_id")
+    dated = stream.select(*OBSERVATION_COLUMNS, _day("observed_at").alias("day"))
+    schema = dated.select(probe_id, "*").schema
     passed = BatchLog(spark, f"{target.output}/by-day", partition="day")
+    most_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("day", "probe_id").agg(F.min_by(F.struct(*OBSERVATION_COLUMNS), "received_at").alias("probe"))
-        days = [day for (day,) in batch.select("day").distinct().collect()]
-        earlier = passed.read(keyed.schema).where(F.col("day").isin(days)).select("day", "probe_id")
-        new = first.join(earlier, ["day", "probe_id"], "left_anti")
-        passed.append(new.select("probe_id", "probe.*", "day"), batch_id, target.checkpoint)
-
-    _run(keyed.writeStream.foreachBatch(pass_on), target.checkpoint)
-    return passed.read(keyed.schema).select(*OBSERVATION_COLUMNS)
+        parts = min(most_parts, 1 + batch.count() // PROBES_PER_TASK)
+        if passed.committed():
+            days = [day for (day,) in batch.select("day").distinct().collect()]
+            earlier = passed.read(schema).where(F.col("day").isin(days)).select("day", "probe_id")
+            batch = batch.select(probe_id, "*").join(earlier, ["day", "probe_id"], "left_anti")
+        dealt = batch.withColumn("_share", F.xxhash64(*content)).repartitionByRange(parts, "day", "_share")
+        first = dealt.groupBy("day", "_share", *content).agg(F.min("received_at").alias("received_at"))
+        passed.append(first.select(probe_id, *OBSERVATION_COLUMNS, "day"), batch_id, target.checkpoint, dealt=True)
+
+    _run(dated.writeStream.foreachBatch(pass_on), target.checkpoint)
+    return passed.read(schema).select(*OBSERVATION_COLUMNS)
 
 
 def expiry_alerts(spark: SparkSession, stream: DataFrame, target: StreamTarget,

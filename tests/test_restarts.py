@@ -10,7 +10,7 @@ from certwatch.operators.probe import RecordedResponses
 from certwatch.plans import audit, streams
 from certwatch.plans import sql as expected
 from certwatch.sources.store import BatchLog
-from certwatch.sources.tables import ENDPOINTS, HANDSHAKES, read_table, stream_path
+from certwatch.sources.tables import ENDPOINTS, HANDSHAKES, OBSERVATIONS, read_table, stream_path
 from certwatch.streaming import jobs
 from certwatch.streaming.resumable_probe import ResumableProbe
 from certwatch.streaming.source import probe_log_stream
@@ -149,3 +149,14 @@ def test_a_batch_reads_only_the_days_it_holds(spark, scratch_dir):
     assert {row.day for row in log.read("id long, day int", last=1).collect()} == {2}
     plan = rows.where("day IN (1)")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan or "PartitionFilters: [(day" in plan
+
+
+def test_the_deduplicated_stream_shuffles_its_probes_once(spark, sf0001, scratch_dir, monkeypatch):
+    plans, append = [], BatchLog.append
+    monkeypatch.setattr(BatchLog, "append", lambda log, rows, *more, **options: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), append(log, rows, *more, **options)))
+    monkeypatch.setattr(jobs, "PROBES_PER_TASK", 500)
+    target = jobs.StreamTarget(checkpoint=f"{scratch_dir}/ck", output=f"{scratch_dir}/out")
+    jobs.dedupe(spark, probe_log_stream(spark, stream_path(sf0001, OBSERVATIONS)), target)
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+    # The same ranges serve to store the probes by day.
+    assert "rangepartitioning(day" in plans[0]
