@@ -41,20 +41,12 @@ class RecordedResponses:
     ``no response recorded``.
     """
 
-    def __init__(self, handshakes: DataFrame | None, attempts: int = DEFAULT_ATTEMPTS, folded: DataFrame | None = None):
+    def __init__(self, handshakes: DataFrame, attempts: int = DEFAULT_ATTEMPTS):
         self.handshakes = handshakes
         self.attempts = attempts
-        self.folded = folded
-
-    @classmethod
-    def from_folded(cls, folded: DataFrame, attempts: int = DEFAULT_ATTEMPTS) -> "RecordedResponses":
-        """A transport over responses already folded by :meth:`responses` (e.g. stored once)."""
-        return cls(None, attempts, folded)
 
     def responses(self) -> DataFrame:
         """One row per endpoint with a struct column ``_a<i>`` per attempt."""
-        if self.folded is not None:
-            return self.folded
         response = F.struct(*[F.col(c) for c in _RESPONSE_FIELDS])
         per_attempt = [
             F.first(F.when(F.col("attempt") == i, response), ignorenulls=True).alias(f"_a{i}")
@@ -67,6 +59,11 @@ class RecordedResponses:
         keyed = with_endpoint(hosts.select("hostname", "port"))
         return keyed.join(self.responses(), ENDPOINT, "left")
 
+    def observations(self, outcomes: DataFrame) -> DataFrame:
+        """One observation per row of :meth:`attempt_outcomes`."""
+        cols = _outcome_columns(self.attempts)
+        return outcomes.select("hostname", "port", *[cols[f.name].alias(f.name) for f in OBSERVATION_SCHEMA.fields[2:]])
+
 
 def _ok(a: Column) -> Column:
     return a.isNotNull() & a["error"].isNull()
@@ -108,11 +105,7 @@ def _outcome_columns(attempts: int) -> dict[str, Column]:
 def probe_endpoints(hosts: DataFrame, transport) -> DataFrame:
     """One observation per inventory row, duplicates and NULLs kept."""
     if isinstance(transport, RecordedResponses):
-        cols = _outcome_columns(transport.attempts)
-        joined = transport.attempt_outcomes(hosts)
-        return joined.select(
-            "hostname", "port", *[cols[f.name].alias(f.name) for f in OBSERVATION_SCHEMA.fields[2:]]
-        )
+        return transport.observations(transport.attempt_outcomes(hosts))
     return transport.probe(hosts)
 
 

@@ -4,8 +4,8 @@ The run is two exactly-once streaming queries that share one folder:
 
 1. *Stage*: the inventory is copied once into files of some 20,000 endpoints, at
    least eight, or into ``slices`` files if that is given (a file sink, so a stop during staging leaves no visible partial copy). Recorded
-   responses are folded to one row per endpoint and stored once as well, so
-   each slice joins against that table instead of re-reading all responses.
+   responses are joined to it here, once for the whole run, so each slice
+   holds those of its own endpoints and reads no others.
 2. *Probe*: the staged files are read one per micro-batch, probed and written
    by a file sink. The sink's log is the durable record of finished slices; a
    restart skips committed slices and redoes only the one that was running.
@@ -21,8 +21,9 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from certwatch.operators.keys import ENDPOINT
 from certwatch.operators.probe import RecordedResponses, probe_endpoints
-from certwatch.sources.store import CommitLog, SnapshotTable
+from certwatch.sources.store import CommitLog
 
 COMPLETE = "complete"
 #: What a stop may repeat; fewer endpoints make a slice only in small inventories.
@@ -42,17 +43,15 @@ class ResumableProbe:
     def is_complete(self) -> bool:
         return any(e.kind == COMPLETE for e in self.log.entries())
 
-    def _stage(self, inventory: str) -> None:
+    def _stage(self, inventory: str, transport) -> None:
         endpoints = self.spark.read.parquet(inventory)
         slices = self.slices or max(LEAST_SLICES, endpoints.count() // ENDPOINTS_PER_SLICE)
-        hosts = (
-            self.spark.readStream.schema(endpoints.schema)
-            .parquet(inventory)
-            .select("hostname", "port")
-            .repartition(slices)
-        )
+        hosts = self.spark.readStream.schema(endpoints.schema).parquet(inventory).select("hostname", "port")
+        if isinstance(transport, RecordedResponses):
+            hosts = transport.attempt_outcomes(hosts).drop(ENDPOINT)
         query = (
-            hosts.writeStream.format("parquet")
+            hosts.repartition(slices)
+            .writeStream.format("parquet")
             .option("path", self.staged)
             .option("checkpointLocation", f"{self.folder}/checkpoints/stage")
             .trigger(availableNow=True)
@@ -60,19 +59,13 @@ class ResumableProbe:
         )
         query.awaitTermination()
 
-    def _stored_transport(self, transport):
-        if not isinstance(transport, RecordedResponses):
-            return transport
-        table = SnapshotTable(self.spark, f"{self.folder}/responses")
-        folded = table.read() if table.exists() else table.write(transport.responses())
-        return RecordedResponses.from_folded(folded, transport.attempts)
-
     def _probe(self, transport, slice_budget: int | None) -> bool:
         schema = self.spark.read.parquet(self.staged).schema
         staged = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(self.staged)
+        recorded = isinstance(transport, RecordedResponses)
+        observed = transport.observations(staged) if recorded else probe_endpoints(staged, transport)
         writer = (
-            probe_endpoints(staged, transport)
-            .writeStream.format("parquet")
+            observed.writeStream.format("parquet")
             .option("path", self.output)
             .option("checkpointLocation", f"{self.folder}/checkpoints/probe")
         )
@@ -93,8 +86,8 @@ class ResumableProbe:
         """Probe every inventory row once; ``inventory`` is a folder or a pattern of names. Returns the output, or None when stopped
         early because ``slice_budget`` slices were done in this call."""
         if not self.is_complete():
-            self._stage(inventory)
-            if not self._probe(self._stored_transport(transport), slice_budget):
+            self._stage(inventory, transport)
+            if not self._probe(transport, slice_budget):
                 return None
             self.log.append(self.output, COMPLETE)
         return self.spark.read.parquet(self.output)

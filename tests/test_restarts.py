@@ -160,3 +160,13 @@ def test_the_deduplicated_stream_shuffles_its_probes_once(spark, sf0001, scratch
     assert [plan.count("Exchange ") for plan in plans] == [1]
     # The same ranges serve to store the probes by day.
     assert "rangepartitioning(day" in plans[0]
+
+
+def test_each_slice_holds_the_responses_of_its_own_endpoints(spark, sf0001, scratch_dir):
+    transport = RecordedResponses(read_table(spark, sf0001, HANDSHAKES))
+    run = ResumableProbe(spark, f"{scratch_dir}/probe", slices=3)
+    done = run.run(stream_path(sf0001, ENDPOINTS), transport)
+    staged = spark.read.parquet(run.staged)
+    assert staged.columns == ["hostname", "port", "_a1", "_a2"]
+    assert staged.count() == done.count()
+    assert staged.where("_a1.error IS NULL AND _a1 IS NOT NULL").count() == done.where("attempts = 1").count() > 0
