@@ -130,13 +130,21 @@ class Texts:
         data = self.data
         inside = IS_WORD[data]
         cuts = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
-        last, second, third = data[cuts - 1], data[np.maximum(cuts - 2, 0)], data[np.maximum(cuts - 3, 0)]
-        wide = (third >= 0xE1) & (third <= 0xE3) & ((second == 0x9A) | (second == 0x80) | (second == 0x81) | (second == 0xA0))
-        cuts = cuts[(last >= 0x20) & (second != 0xC2) & ~wide]
-        starts = np.union1d(cuts, self.offsets[:-1][np.diff(self.offsets) > 0])
+        cuts = cuts[ends_plainly(data, cuts)]
+        begins = np.zeros(len(data), bool)
+        begins[cuts] = True
+        begins[self.offsets[:-1][np.diff(self.offsets) > 0]] = True
+        starts = np.flatnonzero(begins)
         return starts, np.append(starts[1:], len(data)) if len(starts) else starts, np.searchsorted(starts, self.offsets)
 
 
+def ends_plainly(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the byte before each end closes a word that white space may be cut from."""
+    last, second, third = data[ends - 1], data[np.maximum(ends - 2, 0)], data[np.maximum(ends - 3, 0)]
+    wide = (third >= 0xE1) & (third <= 0xE3) & ((second == 0x9A) | (second == 0x80) | (second == 0x81) | (second == 0xA0))
+    return IS_WORD[last] & (last >= 0x20) & (second != 0xC2) & ~wide
+
+
 def per_group(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(flags) + 1, np.int64)
     np.cumsum(flags, out=sums[1:])

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certwatch.llm.textbytes import Texts, pieces, range_hash, spread
+from certwatch.llm.textbytes import IS_WORD, Texts, ends_plainly, pieces, range_hash, spread
 
 #: Bytes of a row group and of a page; a page is the least that a selective read decodes.
 ROW_GROUP, PAGE = 32 << 20, 256 << 10
@@ -37,6 +37,8 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Byte-level tokens are written with one character for each byte.
+        self.lengths = np.array([len(self.tokenizer.id_to_token(k) or "") for k in range(self.tokenizer.get_vocab_size())], np.int64)
         self.forget()
 
     def forget(self) -> None:
@@ -45,12 +47,35 @@ class Encoder:
         self.offsets = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.int32)
 
-    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        entries = len(self.offsets) - 1 + np.arange(len(words))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.offsets = np.append(self.offsets, self.offsets[-1] + np.cumsum(sizes))
-        self.ids = np.append(self.ids, np.fromiter((i for ids in found for i in ids), np.int32, sizes.sum()))
+    def together(self, text: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of adjoining words, encoded as one text, and their number for each word; None if a token crosses a word's end."""
+        ids = np.array(self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)[0].ids, np.int64)
+        if len(ids) == 0 or ids.max() >= len(self.lengths):
+            return None
+        reached, ends = np.cumsum(self.lengths[ids]), np.cumsum(sizes)
+        last = np.searchsorted(reached, ends)
+        if reached[-1] != ends[-1] or (reached[last] != ends).any():
+            return None
+        return ids.astype(np.int32), np.diff(last, prepend=-1)
+
+    def learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        # Words that start with white space and end plainly have the same tokens side by side as alone.
+        plain = ~IS_WORD[data[starts]] & ends_plainly(data, ends)
+        sizes = (ends - starts)[plain]
+        joined = self.together(data[spread(starts[plain], sizes)].tobytes(), sizes) if plain.any() else None
+        if joined:
+            self.remember(hashes[plain], *joined)
+            hashes, starts, ends = hashes[~plain], starts[~plain], ends[~plain]
+        if len(hashes):
+            words = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts, ends, strict=True)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            counts = np.fromiter(map(len, found), np.int64, len(found))
+            self.remember(hashes, np.fromiter((i for ids in found for i in ids), np.int32, counts.sum()), counts)
+
+    def remember(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        entries = len(self.offsets) - 1 + np.arange(len(hashes))
+        self.offsets = np.append(self.offsets, self.offsets[-1] + np.cumsum(counts))
+        self.ids = np.append(self.ids, ids)
         merged = np.append(self.hashes, hashes)
         order = np.argsort(merged, kind="stable")
         self.hashes, self.entries = merged[order], np.append(self.entries, entries)[order]
@@ -64,8 +89,7 @@ class Encoder:
         place = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
         new = self.hashes[place] != hashes if len(self.hashes) else np.ones(len(hashes), bool)
         if new.any():
-            data = texts.data.tobytes()
-            self.learn(hashes[new], [data[starts[k] : ends[k]].decode("utf-8", "replace") for k in first[new]])
+            self.learn(hashes[new], texts.data, starts[first[new]], ends[first[new]])
             place = np.searchsorted(self.hashes, hashes)
         entries = self.entries[place[inverse]] if len(hashes) else np.zeros(0, np.int64)
         begins = self.offsets[entries]
