@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certwatch.llm.components import connected_components
+from certwatch.llm.components import links_to_smallest
 from certwatch.llm.staging import staged
 from certwatch.llm.textbytes import FOLDED_VALUES, Texts, mix, pieces, range_hash, spread, whole_groups, whole_windows, window_hash
 
@@ -249,22 +249,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     same = ["n_shingles", "digest", "digest2"]
     first = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
-    members = signed.drop("signature").join(first, same, "left")
-    signed = signed.join(first.select("id").dropna(), F.col("doc_id") == F.col("id"), "left_semi").where("n_shingles > 0").select(F.col("doc_id").alias("id"), "signature")
+    members = staged(signed.join(first, same, "left").select("doc_id", "n_shingles", "id", F.when(F.col("doc_id") == F.col("id"), F.col("signature")).alias("signature")), "members")
+    signed = members.where("doc_id = id").select("id", "signature")
 
     buckets = staged(_buckets(signed), "buckets")
     met = buckets.select(F.col("id").alias("doc_id")).distinct()
     sets = staged(docs.join(met, "doc_id", "left_semi").mapInArrow(_listed, f"id {id_type}, shingles array<long>"), "sets")
     nearest = buckets.where("id <> center").groupBy(F.col("id").alias("a")).agg(F.min("center").alias("b"))
-    links = staged(_links(nearest, sets), "links")
+    links = links_to_smallest(_links(nearest, sets))
 
-    mixed = staged(_mixed(buckets, connected_components(links)).select("key", "id"), "mixed")
+    mixed = staged(_mixed(buckets, links.toDF("id", "component")).select("key", "id"), "mixed")
     sizes = staged(_own_shingles(sets.join(mixed.select("id").distinct(), "id", "left_semi")), "sizes")
     mixed = mixed.join(sizes, "id")
     plainest = mixed.groupBy("key").agg(F.min(F.struct(F.col("own") / F.col("size"), "id")).alias("center"))
     nearest = mixed.join(plainest, "key").where("id <> center.id").groupBy(F.col("id").alias("a")).agg(F.min("center").alias("center"))
     differences = staged(_differences(nearest.select("a", F.col("center.id").alias("b")), sets), "differences")
-    links = staged(links.union(differences.where("similar").select("a", "b")), "links")
+    links = links_to_smallest(links.union(differences.where("similar").select("a", "b")))
 
     # A set without marks is its own measure.
     marked = differences.where("marks is not null").select(F.col("a").alias("id"), F.col("b").alias("other"), "apart", "marks")
@@ -272,13 +272,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "id", "size", "own", "signature", F.coalesce("other", "id").alias("other"), F.coalesce("apart", F.lit(0)).alias("apart"),
         F.coalesce("marks", F.array().cast("array<short>")).alias("marks"),
     )
-    mixed = _mixed(mixed, connected_components(links)).join(traits, "id")
+    mixed = _mixed(mixed, links.toDF("id", "component")).join(traits, "id")
     rest = _in_blocks(mixed).repartition("block").sortWithinPartitions("block").mapInArrow(_across, f"a {id_type}, b {id_type}").distinct()
     links = links.union(_links(rest, sets))
     # Equal sets under several ids also hold a group together.
     equal = members.where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    groups = connected_components(links.union(equal))
-    return members.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    groups = links_to_smallest(links.union(equal)).toDF("doc_id", "component")
+    return members.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
